@@ -1,0 +1,26 @@
+"""Small lookup tables turned into literal expressions.
+
+Lookups such as transliteration rules or a subject taxonomy are a few dozen rows whatever the
+size of the catalogue. Their size is checked before they are read, and beyond the bound the
+caller gets an error rather than a silent driver-memory problem.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+
+DEFAULT_MAX_LOOKUP_ROWS = 10_000
+
+
+def read_small(df: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> list[Row]:
+    """All rows of a lookup that is known to be small; raises when it has more than
+    ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"lookup has more than {max_rows} rows; pass it as a joined table")
+    return rows
+
+
+def is_small(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, reading no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
