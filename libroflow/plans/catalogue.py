@@ -33,6 +33,7 @@ from libroflow.functions.text import (
     strip_brackets,
 )
 from libroflow.functions.vectors import cosine, mean_of, unit
+from libroflow.operators.components import connected_components
 from libroflow.operators.keys import dense_ids, first_by, number_rows
 from libroflow.operators.langdetect import LanguageProfiles, detect_language, fit_language_profiles
 from libroflow.operators.lookups import read_small
@@ -263,7 +264,7 @@ class CatalogueJob:
         reason = (
             F.when(F.coalesce(F.col("title"), F.lit("")) == "", F.lit("no_title"))
             .when(F.col("language_id").isNull(), F.lit("no_language"))
-            .when(F.size("isbn_list") == 0, F.lit("no_isbn"))
+            .when(F.coalesce(F.size("isbn_list"), F.lit(0)) == 0, F.lit("no_isbn"))
         )
         return self.editions.join(langs, "line_no").select("line_no", "edition_key", reason.alias("reject_reason"))
 
@@ -685,3 +686,29 @@ class CatalogueJob:
             .select("work_id", "isbn")
             .distinct()
         )
+
+    @cached_property
+    def shared_isbn_work_groups(self) -> DataFrame:
+        """Works whose editions share ISBNs, grouped transitively. Each ISBN links its works
+        as a star around the smallest one (never all pairs), then connected components
+        follow the chains."""
+        def build():
+            claims = self.edition_isbn_links
+            star = claims.groupBy("isbn").agg(F.min("work_id").alias("hub"))
+            edges = claims.join(star, "isbn").where(F.col("work_id") != F.col("hub")).select(
+                F.col("work_id").alias("src"), F.col("hub").alias("dst")
+            )
+            comp = connected_components(edges)
+            sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+            return comp.join(sizes, "component").where(F.col("group_size") > 1).select(
+                F.col("node").alias("work_id"), F.col("component").alias("group_id"), "group_size"
+            )
+        return self._get("shared_isbn_work_groups", build)
+
+    @cached_property
+    def language_profile_table(self) -> DataFrame:
+        """``label, gram, log_prob``: smoothed log-probability of each seen n-gram per label."""
+        p = self.language_profiles
+        return p.grams.join(p.labels, "label").select(
+            "label", "gram", (F.col("delta") + F.col("unseen")).alias("log_prob")
+        )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -42,3 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
     return root.rstrip("/")
+
+
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """:func:`checkpoint_root`, or, on a session that names no checkpoint folder (a local
+    session or a test), a new temporary folder set as the context's checkpoint directory.
+    Clusters must set ``spark.checkpoint.dir`` to shared storage."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="libroflow-"))
+        return checkpoint_root(spark)

@@ -89,12 +89,11 @@ def _fields(line: Column) -> Column:
 
 
 def parse_dump_lines(lines: DataFrame) -> DataFrame:
-    """Parse every line: ``line_no, line, n_fields, rec`` and ``reason`` (null for good lines,
-    else 'too_few_fields' or 'bad_json')."""
+    """Parse every line: the input columns plus ``n_fields, rec`` and ``reason`` (null for
+    good lines, else 'too_few_fields' or 'bad_json')."""
     parts = _fields(F.col("line"))
     parsed = lines.select(
-        "line_no",
-        "line",
+        "*",
         F.size(parts).cast("int").alias("n_fields"),
         F.from_json(F.get(parts, 4), RECORD_SCHEMA).alias("rec"),
     )
