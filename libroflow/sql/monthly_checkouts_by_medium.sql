@@ -2,14 +2,17 @@ WITH t AS (
     SELECT line_no,
            trim(regexp_replace(regexp_replace(trim(line), '^[\[,]', ''), '\]$', '')) AS j
     FROM checkout_lines
-), p AS (
-    SELECT json_extract_string(j, '$.materialtype') AS mt,
-           json_extract_string(j, '$.checkoutmonth') AS m,
-           json_extract_string(j, '$.checkoutyear') AS y,
-           json_extract_string(j, '$.checkouts') AS c,
-           json_extract_string(j, '$.isbn') AS isbn
+), o AS (
+    SELECT j, starts_with(j, '{') AND coalesce(CASE WHEN json_valid(j) THEN json_type(j) END = 'OBJECT', false) AS ok
     FROM t
-    WHERE starts_with(j, '{') AND CASE WHEN json_valid(j) THEN json_type(j) END = 'OBJECT'
+), p AS (
+    SELECT CASE WHEN ok THEN json_extract_string(j, '$.materialtype') END AS mt,
+           CASE WHEN ok THEN json_extract_string(j, '$.checkoutmonth') END AS m,
+           CASE WHEN ok THEN json_extract_string(j, '$.checkoutyear') END AS y,
+           CASE WHEN ok THEN json_extract_string(j, '$.checkouts') END AS c,
+           CASE WHEN ok THEN json_extract_string(j, '$.isbn') END AS isbn
+    FROM o
+    WHERE ok
 ), v AS (
     SELECT CASE WHEN upper(mt) = 'BOOK, ER' THEN 'BOOK' ELSE upper(mt) END AS medium,
            CASE WHEN regexp_full_match(m, '[+-]?\d{1,9}') THEN CAST(m AS INTEGER) END AS month,
