@@ -4,7 +4,8 @@ Training counts (label, n-gram) pairs with a grouped aggregate; scoring explodes
 n-grams, joins them to the profile on the n-gram and sums log-probabilities per (text,
 label): a multinomial naive Bayes classifier expressed as joins and aggregates, so both
 steps scale with the data. A text is left undecided (null) when none of its n-grams is
-known, or when the best label does not beat the runner-up by ``min_margin`` nats per n-gram.
+known, or when the best label does not beat the runner-up by ``min_margin`` nats per known
+n-gram. Runner-up scores come from a second grouped maximum, never from a collected list.
 """
 
 from __future__ import annotations
@@ -34,66 +35,99 @@ def char_ngrams(text: Column, sizes: tuple[int, ...] = DEFAULT_SIZES) -> Column:
 
 @dataclass
 class LanguageProfiles:
-    """``grams``: (label, gram, delta) with delta = log p(gram|label) - log p(unseen|label);
-    ``labels``: (label, unseen, prior)."""
+    """``grams``: (label, gram, delta) with delta = log p(gram|label) - log(lambda * p(gram)),
+    the gain of the label's model over the floor every label shares; ``labels``: (label,
+    unseen, prior), where unseen is the per-n-gram term of a label's n-grams it never saw (0
+    under interpolation); ``vocab``: every n-gram seen in training."""
 
     grams: DataFrame
     labels: DataFrame
+    vocab: DataFrame
     sizes: tuple[int, ...] = DEFAULT_SIZES
 
 
 def fit_language_profiles(
-    labelled: DataFrame, text_col: str, label_col: str, sizes: tuple[int, ...] = DEFAULT_SIZES, alpha: float = 0.5
+    labelled: DataFrame,
+    text_col: str,
+    label_col: str,
+    sizes: tuple[int, ...] = DEFAULT_SIZES,
+    mix: float = 0.95,
+    min_label_docs: int = 500,
 ) -> LanguageProfiles:
-    """Train additive-smoothed n-gram profiles from (text, label) rows."""
+    """Train n-gram profiles from (text, label) rows.
+
+    Each label's n-gram distribution is interpolated with the global one (Jelinek-Mercer):
+    p(g|l) = (1 - mix) * n_lg / n_l + mix * p(g). Every label gives an n-gram it never saw the
+    same probability, so rare n-grams (names, invented words) do not decide the language, as
+    they do under additive smoothing, where the smallest label wins them all. Labels with fewer
+    than ``min_label_docs`` training texts are too sparse to learn and are never predicted;
+    their texts still shape the global distribution."""
     docs = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(label_col).alias("label"), char_ngrams(F.col(text_col), sizes).alias("grams")
     )
     counts = docs.select("label", F.explode("grams").alias("gram")).groupBy("label", "gram").agg(
         F.count(F.lit(1)).alias("n")
     )
-    vocab = counts.select("gram").distinct().count()
+    vocab = counts.groupBy("gram").agg(F.sum("n").alias("n_gram"))
     per_label = docs.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum(F.size("grams")).alias("n_grams")
     )
-    # One row per label: the total over labels is a small single-task window.
+    # One row per label: small single-task windows for the totals. The global totals count
+    # every label; only labels with enough texts keep a profile.
     total_docs = F.sum("n_docs").over(Window.partitionBy())
-    denom = F.col("n_grams") + F.lit(alpha * vocab)
+    total_grams = F.sum("n_grams").over(Window.partitionBy())
     labels = per_label.select(
         "label",
-        F.log(F.lit(alpha) / denom).alias("unseen"),
+        F.lit(0.0).alias("unseen"),
         F.log(F.col("n_docs") / total_docs).alias("prior"),
-        denom.alias("__denom"),
+        F.col("n_grams").alias("__n_label"),
+        total_grams.alias("__total"),
+        F.col("n_docs").alias("__n_docs"),
+    ).where(F.col("__n_docs") >= min_label_docs).drop("__n_docs")
+    floor = F.lit(mix) * F.col("n_gram") / F.col("__total")
+    own = F.lit(1.0 - mix) * F.col("n") / F.col("__n_label")
+    grams = (
+        counts.join(vocab, "gram")
+        .join(labels.select("label", "__n_label", "__total"), "label")
+        .select("label", "gram", (F.log(own + floor) - F.log(floor)).alias("delta"))
     )
-    grams = counts.join(labels.select("label", "__denom"), "label").select(
-        "label", "gram", (F.log(F.col("n") + F.lit(alpha)) - F.log(F.lit(alpha))).alias("delta")
+    return LanguageProfiles(
+        grams=grams, labels=labels.drop("__n_label", "__total"), vocab=vocab.select("gram"), sizes=sizes
     )
-    return LanguageProfiles(grams=grams, labels=labels.drop("__denom"), sizes=sizes)
 
 
 def detect_language(
     df: DataFrame, id_col: str, text_col: str, profiles: LanguageProfiles, min_margin: float = 0.0
 ) -> DataFrame:
-    """One row per input id: ``id_col`` and ``language_id`` (null when undecided)."""
+    """One row per input id: ``id_col`` and ``language_id`` (null when undecided).
+
+    n-grams never seen in training carry no evidence and are skipped; the terms every label
+    shares (the global probability of each known n-gram) cancel out of the comparison."""
     texts = df.select(F.col(id_col).alias("__id"), char_ngrams(F.col(text_col), profiles.sizes).alias("__g"))
-    texts = texts.withColumn("__n", F.size("__g"))
-    grams = texts.select("__id", "__n", F.explode("__g").alias("gram"))
+    grams = texts.select("__id", F.explode("__g").alias("gram")).join(profiles.vocab, "gram")
+    known = grams.groupBy("__id").agg(F.count(F.lit(1)).alias("__n"))
     scored = (
         grams.join(profiles.grams, "gram")
-        .groupBy("__id", "__n", "label")
+        .groupBy("__id", "label")
         .agg(F.sum("delta").alias("__delta"))
+        .join(known, "__id")
         .join(profiles.labels, "label")
         .select("__id", "__n", "label", (F.col("__delta") + F.col("__n") * F.col("unseen") + F.col("prior")).alias("score"))
     )
+    ranked = F.struct(F.col("score"), F.col("label"))
     best = scored.groupBy("__id", "__n").agg(
-        F.max_by("label", "score").alias("label"),
+        F.max_by("label", ranked).alias("label"),
         F.max("score").alias("__best"),
         F.count(F.lit(1)).alias("__k"),
-        F.sort_array(F.collect_list("score"), asc=False).alias("__scores"),
     )
-    runner_up = F.get(F.col("__scores"), 1)
-    margin_ok = (F.col("__k") < 2) | ((F.col("__best") - runner_up) >= F.lit(min_margin) * F.col("__n"))
-    decided = best.select("__id", F.when(margin_ok, F.col("label")).alias("language_id"))
+    second = (
+        scored.join(best.select("__id", F.col("label").alias("__winner")), "__id")
+        .where(F.col("label") != F.col("__winner"))
+        .groupBy("__id")
+        .agg(F.max("score").alias("__second"))
+    )
+    margin_ok = F.col("__second").isNull() | ((F.col("__best") - F.col("__second")) >= F.lit(min_margin) * F.col("__n"))
+    decided = best.join(second, "__id", "left").select("__id", F.when(margin_ok, F.col("label")).alias("language_id"))
     return (
         df.select(F.col(id_col).alias("__id"))
         .join(decided, "__id", "left")

@@ -80,7 +80,7 @@ class CatalogueJob:
         max_publisher_len: int = 50,
         weight_cap: float = 1.0,
         weight_offset: float = 0.0,
-        detect_min_margin: float = 0.0,
+        detect_min_margin: float = 0.02,
         stages: StageStore | None = None,
     ):
         self.lines = lines
