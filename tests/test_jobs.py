@@ -193,3 +193,27 @@ def test_language_detection_recovers_clean_labels(spark):
     pred = detect_language(test, "key", "title", model).join(test, "key")
     n = pred.count()
     assert pred.where(F.col("language_id") == F.col("label")).count() >= 0.95 * n
+
+
+def test_csv_roundtrip_equals_work_table(spark, sf001, scratch):
+    from libroflow.sources.csv_io import read_table_csv, write_table_csv
+
+    works = library.work_table(spark, sf001)
+    # Made-up rows with quotes, commas, newlines, Cyrillic and a null title.
+    extra = spark.createDataFrame(
+        [(10**9, 1, "9780000000002", "ukr", 'Say "hi", friend\nnext line', 1, 0.5, 2000),
+         (10**9 + 1, 1, "9780000000019", None, None, None, None, None)],
+        "work_id long, publisher_id long, isbn string, language_id string, title string, pages int, weight double, release_year int",
+    ).withColumn("modified_at", F.lit("2026-01-01 12:34:56.123456").cast("timestamp_ntz"))
+    table = works.unionByName(extra)
+    write_table_csv(table, scratch + "/csv")
+    back = read_table_csv(spark, scratch + "/csv", table.schema)
+    fill = {c: "" for c, t in table.dtypes if t == "string"}
+    assert sorted(back.fillna(fill).collect()) == sorted(table.fillna(fill).collect())
+
+
+def test_rebuild_replaces_outputs(spark, sf001, scratch):
+    first = {r.table_name: r.row_count for r in jobs.catalogue_build(spark, sf001, target=scratch).collect()}
+    again = {r.table_name: r.row_count for r in jobs.catalogue_build(spark, sf001, target=scratch).collect()}
+    assert first == again and len(first) == 7
+    assert spark.read.parquet(scratch + "/work_table").count() == library.work_table(spark, sf001).count()
