@@ -109,17 +109,29 @@ def empty_to_null(col: Column) -> Column:
     return F.when(col == "", F.lit(None).cast("string")).otherwise(col)
 
 
-def build_title(prefix: Column, title: Column, subtitle: Column) -> Column:
-    """``'{prefix}. {title}: {subtitle}'`` with absent parts empty, cleaned, brackets removed,
-    whitespace collapsed and the first character upper-cased; empty results are null."""
-    joined = F.concat(
+def joined_title(prefix: Column, title: Column, subtitle: Column) -> Column:
+    """``'{prefix}. {title}: {subtitle}'`` with absent parts empty."""
+    return F.concat(
         F.coalesce(prefix, F.lit("")),
         F.lit(". "),
         F.coalesce(title, F.lit("")),
         F.lit(": "),
         F.coalesce(subtitle, F.lit("")),
     )
-    return empty_to_null(capitalize_first(strip_brackets(clean_text(joined))))
+
+
+def finish_title(cleaned: Column) -> Column:
+    """A :func:`clean_text` result with brackets removed, whitespace collapsed and the first
+    character upper-cased; empty results are null.
+
+    This reads its input several times, so jobs select ``clean_text`` into a column first
+    and apply this to the column: the entity-decoding UDF then runs once per row."""
+    return empty_to_null(capitalize_first(strip_brackets(cleaned)))
+
+
+def build_title(prefix: Column, title: Column, subtitle: Column) -> Column:
+    """:func:`finish_title` of the cleaned :func:`joined_title`, as one expression."""
+    return finish_title(clean_text(joined_title(prefix, title, subtitle)))
 
 
 def normalize_phrase(col: Column) -> Column:

@@ -26,7 +26,8 @@ def _file_status(spark: SparkSession, path: str) -> tuple[int, int]:
 
 
 def fingerprint(spark: SparkSession, inputs: Iterable[DataFrame | None], params: dict) -> str:
-    """Hash of every input file (path, size, modification time) and the parameters."""
+    """Hash of every input file (path, size, modification time), the parameters and the
+    library version."""
     files = []
     for df in inputs:
         if df is None:
@@ -37,7 +38,10 @@ def fingerprint(spark: SparkSession, inputs: Iterable[DataFrame | None], params:
             except Exception:
                 size, mtime = -1, -1
             files.append([f, size, mtime])
-    blob = json.dumps({"files": files, "params": params}, sort_keys=True, default=str)
+    # The library version is part of the fingerprint: stages written by other code are rebuilt.
+    from libroflow import __version__
+
+    blob = json.dumps({"files": files, "params": params, "version": __version__}, sort_keys=True, default=str)
     return hashlib.sha256(blob.encode("utf-8")).hexdigest()[:32]
 
 

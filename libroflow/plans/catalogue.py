@@ -24,11 +24,12 @@ from libroflow.functions import measures
 from libroflow.functions.hashing import uniform
 from libroflow.functions.names import DEFAULT_STOPWORDS, display_name, name_fingerprint, shorten_name
 from libroflow.functions.text import (
-    build_title,
     capitalize_first,
     capitalize_words,
     clean_text,
     empty_to_null,
+    finish_title,
+    joined_title,
     normalize_phrase,
     strip_brackets,
 )
@@ -45,6 +46,7 @@ from libroflow.sources.catalogue import (
     latest_dump_lines,
     parse_dump_lines,
 )
+from libroflow.sources.tables import spread
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 DEFAULT_SEED = 42
@@ -140,7 +142,7 @@ class CatalogueJob:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse_dump_lines(self.latest_lines)
+        return parse_dump_lines(spread(self.latest_lines, "line_no"))
 
     @cached_property
     def records(self) -> DataFrame:
@@ -168,16 +170,34 @@ class CatalogueJob:
         def build():
             e = self.records.where(F.col("record_type") == "edition")
             first_lang = F.get(F.col("languages"), 0)["key"]
-            return e.select(
+            # Entity decoding (the one Python UDF) runs in this projection, once per text;
+            # the next projection finishes the texts from its output columns.
+            cleaned = e.select(
                 "line_no",
                 F.col("key").alias("edition_key"),
                 F.coalesce(F.get(F.col("works"), 0)["key"], F.col("key")).alias("work_key"),
-                build_title(F.col("title_prefix"), F.col("title"), F.col("subtitle")).alias("title"),
+                clean_text(joined_title(F.col("title_prefix"), F.col("title"), F.col("subtitle"))).alias("__title"),
                 F.when(first_lang.isNotNull(), F.substring_index(first_lang, "/", -1)).alias("declared"),
                 isbn_fn.isbn_candidates(
                     isbn_fn.isbn_source_list(F.col("isbn_13"), F.col("isbn_10"))
                 ).alias("isbn_list"),
-                F.get(F.col("publishers"), 0).alias("publisher_raw"),
+                clean_text(F.get(F.col("publishers"), 0)).alias("__publisher"),
+                "number_of_pages",
+                "publish_date",
+                "weight",
+                "authors",
+                "created",
+                "last_modified",
+            )
+            publisher = F.coalesce(empty_to_null(capitalize_words(F.col("__publisher"))), F.lit(OTHER_PUBLISHER))
+            return cleaned.select(
+                "line_no",
+                "edition_key",
+                "work_key",
+                finish_title(F.col("__title")).alias("title"),
+                "declared",
+                "isbn_list",
+                publisher.alias("publisher_clean"),
                 "number_of_pages",
                 "publish_date",
                 "weight",
@@ -307,8 +327,8 @@ class CatalogueJob:
 
     @cached_property
     def _publisher_clean(self) -> Column:
-        cleaned = empty_to_null(capitalize_words(clean_text(F.col("publisher_raw"))))
-        return F.coalesce(cleaned, F.lit(OTHER_PUBLISHER))
+        """The first publisher cleaned like a title part, words capitalised, or 'Other'."""
+        return F.col("publisher_clean")
 
     @cached_property
     def title_transliterate(self) -> DataFrame:
@@ -490,13 +510,16 @@ class CatalogueJob:
     # -- authors ----------------------------------------------------------------------------------
     @cached_property
     def author_records(self) -> DataFrame:
-        full = empty_to_null(strip_brackets(clean_text(F.col("name"))))
-        return self.records.where(F.col("record_type") == "author").select(
+        cleaned = self.records.where(F.col("record_type") == "author").select(
             "line_no",
             F.col("key").alias("author_key"),
-            full.alias("full_name"),
+            clean_text(F.col("name")).alias("__name"),
             measures.record_timestamp(F.col("created"), F.col("last_modified"), self.as_of).alias("modified_at"),
-        ).where(F.col("full_name").isNotNull())
+        )
+        full = empty_to_null(strip_brackets(F.col("__name")))
+        return cleaned.select("line_no", "author_key", full.alias("full_name"), "modified_at").where(
+            F.col("full_name").isNotNull()
+        )
 
     @cached_property
     def author_winners(self) -> DataFrame:
@@ -570,9 +593,10 @@ class CatalogueJob:
             works = works.join(self._ids("work", "work_key", "work_id"), "work_key").join(
                 self.work_table.select("work_id"), "work_id", "left_semi"
             )
-            term = capitalize_first(clean_text(F.col("s")))
+            term = capitalize_first(F.col("__s"))
             return (
                 works.select("work_id", F.explode("subjects").alias("s"))
+                .select("work_id", clean_text(F.col("s")).alias("__s"))
                 .select("work_id", term.alias("subject_term"))
                 .where(F.col("subject_term").isNotNull() & (F.col("subject_term") != ""))
                 .distinct()

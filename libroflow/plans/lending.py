@@ -29,6 +29,7 @@ from libroflow.operators.stages import StageStore, fingerprint
 from libroflow.plans.catalogue import CatalogueJob
 from libroflow.sources.activity import RATING, READING_LOG, parse_activity_lines
 from libroflow.sources.checkouts import book_rows, checkout_reasons, parse_checkout_lines
+from libroflow.sources.tables import spread
 
 # Reading-log statuses and their enum names.
 STATUS_NAMES = {
@@ -126,9 +127,9 @@ class LendingJob:
     def activity_lines_parse(self) -> DataFrame:
         parts = []
         if self.rating_lines is not None:
-            parts.append(parse_activity_lines(self.rating_lines, RATING))
+            parts.append(parse_activity_lines(spread(self.rating_lines, "line_no"), RATING))
         if self.reading_log_lines is not None:
-            parts.append(parse_activity_lines(self.reading_log_lines, READING_LOG))
+            parts.append(parse_activity_lines(spread(self.reading_log_lines, "line_no"), READING_LOG))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -170,7 +171,7 @@ class LendingJob:
     # -- checkouts ---------------------------------------------------------------------------------
     @cached_property
     def checkout_checked(self) -> DataFrame:
-        return self._get("checkout_checked", lambda: checkout_reasons(parse_checkout_lines(self.checkout_lines)))
+        return self._get("checkout_checked", lambda: checkout_reasons(parse_checkout_lines(spread(self.checkout_lines, "line_no"))))
 
     @cached_property
     def checkout_records(self) -> DataFrame:

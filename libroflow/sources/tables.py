@@ -21,3 +21,14 @@ class TableFolder:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` across the cluster's default parallelism when its
+    scan yields fewer partitions than that (a single large file or row group), so parsing and
+    cleaning use every core; a scan that is already split that finely is left as it is, and no
+    shuffle is added."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
