@@ -1,17 +1,15 @@
 """Text cleaning for titles, names, publishers and subjects.
 
-All functions are Catalyst expressions except HTML entity decoding, which runs Python's
-``html.unescape`` in an Arrow-batched pandas UDF and only receives strings holding ``&``.
+Every function is a Catalyst expression. HTML entities are decoded on the JVM by the HTML 4
+decoder that ships with Spark (commons-text), called through Spark's ``reflect`` function, and
+only for strings holding ``&``; ``&apos;``, which HTML 4 lacks, is mapped first. Legacy
+entities written without their semicolon (``&amp`` alone) are left as they are.
 """
 
 from __future__ import annotations
 
-import html
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Deleted before decoding, as one alternation: the line-break entities &NewLine; &#13; &#10;
 # (whole, with their semicolon), the double quote, the quote entity &quot; and the backslash.
@@ -22,17 +20,13 @@ _DELETE_RE = r'&NewLine;|&#13;|&#10;|"|&quot;|\\'
 _TRIM_CLASS = r"[\s!\"#$%&'*+,\-./:;<=>?@\\^_`|~]"
 _TRIM_RE = f"^{_TRIM_CLASS}+|{_TRIM_CLASS}+$"
 
-
-@F.pandas_udf(T.StringType())
-def _unescape_html(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
+_DECODER = "org.apache.commons.text.StringEscapeUtils"
 
 
 def decode_entities(col: Column) -> Column:
-    """Decode HTML entities (named, decimal and hex). Strings without ``&`` bypass the UDF:
-    they are sent as nulls, so the Arrow batches carry almost nothing for them."""
-    needs = F.when(col.contains("&"), col)
-    return F.coalesce(_unescape_html(needs), col)
+    """Decode HTML entities (named, decimal and hex)."""
+    decoded = F.reflect(F.lit(_DECODER), F.lit("unescapeHtml4"), F.replace(col, F.lit("&apos;"), F.lit("'")))
+    return F.when(col.contains("&"), decoded).otherwise(col)
 
 
 def clean_text(col: Column) -> Column:

@@ -109,3 +109,9 @@ def test_title_case_and_phrase(spark):
 def test_trigram_set(spark):
     got = sorted(one(spark, trigram_set(F.col("s")), "Cat")[0])
     assert got == sorted(["  c", " ca", "cat", "at "])
+
+
+def test_entity_decoding(spark):
+    got = one(spark, text.clean_text(F.col("s")), "rock &apos;n&#x27; roll", "caf&eacute; &lt;b&gt;", "plain", None)
+    # The trailing ">" is punctuation and is trimmed like any other.
+    assert got == ["rock 'n' roll", "café <b", "plain", None]
