@@ -43,11 +43,22 @@ def default_target(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_root(spark)}/{name}"
 
 
-def write_tables(spark: SparkSession, tables: list[tuple[str, DataFrame]], target: str) -> DataFrame:
+def write_tables(
+    spark: SparkSession, tables: list[tuple[str, DataFrame]], target: str, jdbc_properties: dict | None = None
+) -> DataFrame:
     """Write each table whole to ``{target}/{name}`` in the given order and return
-    ``table_name, row_count`` as read back from the written files."""
+    ``table_name, row_count`` as read back from what was written.
+
+    A ``target`` starting with ``jdbc:`` is a database URL: each table replaces the database
+    table of the same name (truncated, so its definition and grants stay), with
+    ``jdbc_properties`` (user, password, driver) passed to the connection."""
     counts = []
+    props = dict(jdbc_properties or {})
     for name, df in tables:
+        if target.startswith("jdbc:"):
+            df.write.option("truncate", "true").jdbc(target, name, mode="overwrite", properties=props)
+            counts.append((name, spark.read.jdbc(target, name, properties=props).count()))
+            continue
         path = f"{target.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))

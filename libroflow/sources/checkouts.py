@@ -77,3 +77,12 @@ def book_rows(checked: DataFrame) -> DataFrame:
         "isbn",
         split_isbn_list(F.col("isbn")).alias("isbns"),
     )
+
+
+def order_checkouts(rows: DataFrame, limit: int | None = None) -> DataFrame:
+    """Checkout rows by title, then raw ISBN, both descending with nulls last: the order
+    that defines peak demand. With ``limit``, only the first rows (a top-k, never a full
+    sort in one task). Jobs that need the order as data number the rows instead (see
+    ``LendingJob.book_checkouts``)."""
+    ordered = rows.orderBy(F.col("title").desc_nulls_last(), F.col("isbn").desc_nulls_last(), F.col("line_no"))
+    return ordered.limit(limit) if limit is not None else ordered

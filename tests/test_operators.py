@@ -120,3 +120,13 @@ def test_approx_distinct_and_quantiles(spark, sf001):
             assert v in vals
             lo, hi = vals.index(v), n - 1 - vals[::-1].index(v)
             assert lo - 0.01 * n <= p * n <= hi + 1 + 0.01 * n
+
+
+def test_order_checkouts(spark):
+    from libroflow.sources.checkouts import order_checkouts
+
+    df = spark.createDataFrame(
+        [(1, "B", "1"), (2, None, "9"), (3, "B", "2"), (4, "A", None), (5, "B", "2")], "line_no long, title string, isbn string"
+    )
+    assert [r.line_no for r in order_checkouts(df).collect()] == [3, 5, 1, 4, 2]
+    assert [r.line_no for r in order_checkouts(df, limit=2).collect()] == [3, 5]
