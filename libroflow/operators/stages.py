@@ -1,10 +1,11 @@
 """Materialised stages: shared intermediates written once, reused while inputs are unchanged.
 
-A stage is a Parquet folder ``{root}/{name}/data`` plus a marker ``{root}/{name}/_stage`` that
-holds the fingerprint of the inputs and parameters it was built from. The marker is written
-after the data, so a stage interrupted part way is rebuilt on the next run, and a stage built
-from other inputs or parameters is never reused. Writing a stage also cuts the lineage, which
-keeps plans small and lets lost executors recompute from the stage instead of from raw dumps.
+A stage is a Parquet folder ``{root}/{name}/data`` plus an empty marker ``{root}/{name}/_stage``,
+where ``root`` names the fingerprint of the inputs, parameters and library version it was
+built from. The marker is created after the data is committed, so a stage interrupted part way
+is rebuilt on the next run, and a stage built from other inputs or parameters is never reused.
+Writing a stage also cuts the lineage, which keeps plans small and lets lost executors
+recompute from the stage instead of from raw dumps.
 """
 
 from __future__ import annotations
@@ -14,15 +15,34 @@ import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
-def _file_status(spark: SparkSession, path: str) -> tuple[int, int]:
+def hadoop_path(spark: SparkSession, path: str):
+    """``(FileSystem, Path)`` for ``path`` under the session's Hadoop configuration."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    st = p.getFileSystem(conf).getFileStatus(p)
-    return int(st.getLen()), int(st.getModificationTime())
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _statuses(spark: SparkSession, files: Iterable[str]) -> list[list]:
+    """(path, size, modification time) of every file, listing each parent folder once: a
+    table of many thousand files costs one listing per folder, not one call per file."""
+    by_parent: dict[str, set[str]] = {}
+    for f in files:
+        by_parent.setdefault(f.rsplit("/", 1)[0], set()).add(f)
+    out = []
+    for parent, wanted in sorted(by_parent.items()):
+        try:
+            fs, p = hadoop_path(spark, parent)
+            # Listed paths and input paths may spell the scheme differently (file:/ and
+            # file:///), so files are matched by name within their folder.
+            seen = {st.getPath().getName(): (int(st.getLen()), int(st.getModificationTime())) for st in fs.listStatus(p)}
+        except Exception:
+            seen = {}
+        for f in sorted(wanted):
+            size, mtime = seen.get(hadoop_path(spark, f)[1].getName(), (-1, -1))
+            out.append([f, size, mtime])
+    return out
 
 
 def fingerprint(spark: SparkSession, inputs: Iterable[DataFrame | None], params: dict) -> str:
@@ -30,18 +50,14 @@ def fingerprint(spark: SparkSession, inputs: Iterable[DataFrame | None], params:
     library version."""
     files = []
     for df in inputs:
-        if df is None:
-            continue
-        for f in sorted(df.inputFiles()):
-            try:
-                size, mtime = _file_status(spark, f)
-            except Exception:
-                size, mtime = -1, -1
-            files.append([f, size, mtime])
+        if df is not None:
+            files.extend(df.inputFiles())
     # The library version is part of the fingerprint: stages written by other code are rebuilt.
     from libroflow import __version__
 
-    blob = json.dumps({"files": files, "params": params, "version": __version__}, sort_keys=True, default=str)
+    blob = json.dumps(
+        {"files": _statuses(spark, files), "params": params, "version": __version__}, sort_keys=True, default=str
+    )
     return hashlib.sha256(blob.encode("utf-8")).hexdigest()[:32]
 
 
@@ -56,12 +72,12 @@ class StageStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _marker(self, name: str):
+        return hadoop_path(self.spark, f"{self.path(name)}/_stage")
+
     def is_done(self, name: str) -> bool:
-        try:
-            row = self.spark.read.text(f"{self.path(name)}/_stage").first()
-        except AnalysisException:
-            return False
-        return row is not None and row[0] == self.fp
+        fs, marker = self._marker(name)
+        return bool(fs.exists(marker))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path(name)}/data")
@@ -71,7 +87,8 @@ class StageStore:
         same fingerprint exists."""
         if not self.is_done(name):
             build().write.mode("overwrite").parquet(f"{self.path(name)}/data")
-            self.spark.createDataFrame([(self.fp,)], "value string").coalesce(1).write.mode("overwrite").text(
-                f"{self.path(name)}/_stage"
-            )
+            # The marker is created only after the data is committed: an interrupted write
+            # leaves no marker, so the next run rebuilds the stage.
+            fs, marker = self._marker(name)
+            fs.create(marker, True).close()
         return self.read(name)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from libroflow.operators.keys import next_ids
+from libroflow.operators.stages import hadoop_path
 
 
 def get_or_create(
@@ -147,15 +148,9 @@ def deletion_counts(before: dict[str, DataFrame], doomed: DataFrame, blocked: Da
 
 # -- versioned summaries ------------------------------------------------------------------
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write committed (``v=N/_SUCCESS`` exists)."""
-    fs, p = _fs(spark, root)
+    fs, p = hadoop_path(spark, root)
     if not fs.exists(p):
         return []
     out = []
