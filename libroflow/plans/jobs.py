@@ -73,6 +73,18 @@ def author_work_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.author_work_counts(cat.author_table, cat.work_author_table, cat.work_table)
 
 
+def reader_loan_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans, distinct works, open loans and average loan length per reader."""
+    lend = lending_job(spark, folder)
+    return reports.reader_loan_history(lend.loan_table, lend.loan_return_table, lend.inventory_items)
+
+
+def overdue_loans(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, max_days: int = 14) -> DataFrame:
+    """Loans out for more than ``max_days`` as of ``as_of``."""
+    lend = lending_job(spark, folder)
+    return reports.overdue_loans(lend.loan_table, lend.loan_return_table, as_of, max_days)
+
+
 def language_table_build(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """The language table, written to ``target`` (``lang``) and returned."""
     t = TableFolder(spark, folder)

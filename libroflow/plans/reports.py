@@ -121,3 +121,39 @@ def language_table(languages: DataFrame, speakers: DataFrame, as_of: str) -> Dat
         F.lit(as_of).cast("timestamp_ntz").alias("modified_at"),
     )
 
+
+
+def reader_loan_history(loans: DataFrame, returns: DataFrame, items: DataFrame) -> DataFrame:
+    """Per reader with loans: ``user_id, n_loans, n_works`` (distinct works borrowed),
+    ``n_open`` (loans without a return) and ``avg_loan_days`` over returned loans.
+
+    Distinct works come from (reader, work) pairs reduced by a first aggregate, so a reader
+    who borrows one popular work a thousand times adds one pair, not a thousand rows."""
+    days = (F.unix_timestamp("returned_at") - F.unix_timestamp("loaned_at")) / F.lit(86400.0)
+    j = loans.join(returns, "loan_id", "left").join(items.select("item_id", "work_id"), "item_id")
+    per_work = j.groupBy("user_id", "work_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("returned_at").isNull()).alias("open"),
+        F.sum(days).alias("days"),
+        F.count("returned_at").alias("n_returned"),
+    )
+    return per_work.groupBy("user_id").agg(
+        F.sum("n").cast("long").alias("n_loans"),
+        F.count(F.lit(1)).alias("n_works"),
+        F.sum("open").cast("long").alias("n_open"),
+        F.round(F.try_divide(F.sum("days"), F.sum("n_returned")), 4).alias("avg_loan_days"),
+    )
+
+
+def overdue_loans(loans: DataFrame, returns: DataFrame, as_of: str, max_days: int = 14) -> DataFrame:
+    """Loans that were out longer than ``max_days``: returned later than that, or still open
+    ``max_days`` after the loan as of ``as_of``: ``loan_id, user_id, item_id, loaned_at,
+    returned_at, days_out`` (to ``as_of`` for open loans)."""
+    end = F.coalesce(F.col("returned_at"), F.lit(as_of).cast("timestamp_ntz"))
+    days = (F.unix_timestamp(end) - F.unix_timestamp("loaned_at")) / F.lit(86400.0)
+    return (
+        loans.join(returns, "loan_id", "left")
+        .where(F.col("loaned_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        .select("loan_id", "user_id", "item_id", "loaned_at", "returned_at", F.round(days, 4).alias("days_out"))
+        .where(F.col("days_out") > max_days)
+    )

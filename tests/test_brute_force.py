@@ -99,3 +99,43 @@ def test_publisher_clusters_pick_shortest(lend):
         members[fp].add(name)
     got = {r.fingerprint: (r.representative, r.n_names) for r in cat.publisher_clusters.collect()}
     assert got == {fp: (min(ns, key=lambda n: (len(n), n)), len(ns)) for fp, ns in members.items()}
+
+
+def test_reader_loan_history(spark, sf001, lend):
+    work_of = {r.item_id: r.work_id for r in lend.inventory_items.collect()}
+    back = {r.loan_id: r.returned_at for r in lend.loan_return_table.collect()}
+    acc = defaultdict(lambda: [0, set(), 0, 0.0, 0])
+    for r in lend.loan_table.collect():
+        a = acc[r.user_id]
+        a[0] += 1
+        a[1].add(work_of[r.item_id])
+        if r.loan_id in back:
+            a[3] += (back[r.loan_id] - r.loaned_at).total_seconds() / 86400.0
+            a[4] += 1
+        else:
+            a[2] += 1
+    got = {r.user_id: r for r in jobs.reader_loan_history(spark, sf001).collect()}
+    assert got.keys() == acc.keys()
+    for u, (n, works, n_open, days, n_ret) in acc.items():
+        r = got[u]
+        assert (r.n_loans, r.n_works, r.n_open) == (n, len(works), n_open)
+        if n_ret:
+            assert abs(r.avg_loan_days - days / n_ret) < 1e-3
+        else:
+            assert r.avg_loan_days is None
+
+
+def test_overdue_loans(spark, sf001, lend):
+    from datetime import datetime
+
+    as_of = datetime(2026, 1, 1)
+    back = {r.loan_id: r.returned_at for r in lend.loan_return_table.collect()}
+    want = set()
+    for r in lend.loan_table.collect():
+        if r.loaned_at > as_of:
+            continue
+        end = back.get(r.loan_id) or as_of
+        if (end - r.loaned_at).total_seconds() / 86400.0 > 14:
+            want.add(r.loan_id)
+    got = {r.loan_id for r in jobs.overdue_loans(spark, sf001).collect()}
+    assert got == want
