@@ -148,8 +148,7 @@ def deletion_counts(before: dict[str, DataFrame], doomed: DataFrame, blocked: Da
 
 # -- versioned summaries ------------------------------------------------------------------
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write committed (``v=N/_SUCCESS`` exists)."""
+def _versions(spark: SparkSession, root: str, committed: bool) -> list[int]:
     fs, p = hadoop_path(spark, root)
     if not fs.exists(p):
         return []
@@ -157,11 +156,17 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if not committed or fs.exists(marker):
                 out.append(int(name[2:]))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write committed (``v=N/_SUCCESS`` exists)."""
+    return _versions(spark, root, committed=True)
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed version of a versioned table."""
     versions = committed_versions(spark, root)
@@ -178,7 +183,9 @@ def write_new_version(df: DataFrame, root: str, view: str | None = None) -> Data
     the commit and the new one in full after it; the old version is kept. With ``view``, the
     session's temporary view of that name is switched to the new version as well."""
     spark = df.sparkSession
-    versions = committed_versions(spark, root)
+    # Numbered past every folder, committed or not: a write that died before its commit
+    # left a folder that must be neither reused nor read.
+    versions = _versions(spark, root, committed=False)
     nxt = (versions[-1] + 1) if versions else 1
     path = f"{root.rstrip('/')}/v={nxt}"
     df.write.mode("errorifexists").parquet(path)

@@ -217,3 +217,15 @@ def test_rebuild_replaces_outputs(spark, sf001, scratch):
     again = {r.table_name: r.row_count for r in jobs.catalogue_build(spark, sf001, target=scratch).collect()}
     assert first == again and len(first) == 7
     assert spark.read.parquet(scratch + "/work_table").count() == library.work_table(spark, sf001).count()
+
+
+def test_uncommitted_version_is_skipped(spark, sf001, scratch):
+    import os
+
+    root = scratch + "/avail2"
+    maintenance.write_new_version(jobs.available_copies(spark, sf001), root)
+    # A made-up folder of a write that died before committing.
+    os.makedirs(root + "/v=2")
+    new = maintenance.write_new_version(jobs.available_copies(spark, sf001).limit(2), root)
+    assert maintenance.committed_versions(spark, root) == [1, 3]
+    assert maintenance.read_current(spark, root).count() == new.count() == 2
