@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from libroflow.functions.hashing import uniform, uniform_int
+from libroflow.operators.joins import hot_key_join
 from libroflow.operators.keys import number_rows, number_rows_sorted
 from libroflow.operators.stages import StageStore, fingerprint
 from libroflow.plans.catalogue import CatalogueJob
@@ -147,7 +148,8 @@ class LendingJob:
                 .when(F.col("date").isNull(), F.lit("bad_date"))
                 .when(F.col("work_id").isNull(), F.lit("unknown_work"))
             )
-            return self.activity_lines_parse.join(self.survivors, "work_key", "left").withColumn("reason", reason)
+            # One work may hold a large share of all lines: its rows meet a broadcast lookup.
+            return hot_key_join(self.activity_lines_parse, self.survivors, "work_key", "left").withColumn("reason", reason)
         return self._get("activity_checked", build)
 
     @cached_property
@@ -199,7 +201,7 @@ class LendingJob:
             exploded = self.book_checkouts.select(
                 "line_no", "seq", "medium", "year", "month", "checkouts", F.posexplode("isbns").alias("pos", "isbn")
             )
-            hits = exploded.join(self.cat.isbn_index.select("isbn", "work_id"), "isbn")
+            hits = hot_key_join(exploded, self.cat.isbn_index.select("isbn", "work_id"), "isbn")
             best = hits.groupBy("line_no").agg(
                 F.min_by(F.struct("seq", "work_id", "isbn", "medium", "year", "month", "checkouts"), "pos").alias("m")
             )
@@ -277,8 +279,8 @@ class LendingJob:
         Each matched row owns a contiguous range of loan ids (a prefix sum of counts in
         ``seq`` order); a row's count is expanded locally, so no group is ever collected."""
         def build():
-            rows = self.checkout_work_match.join(
-                self.copies_per_work.select("work_id", "n_copies", "first_item_id"), "work_id"
+            rows = hot_key_join(
+                self.checkout_work_match, self.copies_per_work.select("work_id", "n_copies", "first_item_id"), "work_id"
             )
             ranged = number_rows(rows, "seq", "first_loan_id", weight=F.col("checkouts"))
             loans = ranged.select(

@@ -130,3 +130,18 @@ def test_order_checkouts(spark):
     )
     assert [r.line_no for r in order_checkouts(df).collect()] == [3, 5, 1, 4, 2]
     assert [r.line_no for r in order_checkouts(df, limit=2).collect()] == [3, 5]
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from libroflow.operators.joins import hot_key_join
+
+    # Made-up facts: key "a" holds half of all rows, some keys have no lookup row, some are null.
+    facts = spark.createDataFrame(
+        [("a", i) for i in range(500)] + [(f"k{i % 50}", i) for i in range(450)] + [(None, 1), ("zz", 2)],
+        "key string, v long",
+    )
+    lookup = spark.createDataFrame([("a", 1)] + [(f"k{i}", i + 2) for i in range(0, 50, 2)], "key string, id long")
+    for how in ("inner", "left"):
+        got = sorted(hot_key_join(facts, lookup, "key", how).collect(), key=str)
+        want = sorted(facts.join(lookup, "key", how).collect(), key=str)
+        assert got == want
