@@ -2,9 +2,11 @@
 
 ``folder`` holds the raw inputs as ``{name}.parquet``. Each function builds the catalogue and
 lending jobs over those inputs with default parameters and returns one table or report as a
-lazy DataFrame. Shared intermediates are written once under the session's checkpoint folder
-(``spark.checkpoint.dir``), keyed by a fingerprint of the inputs and parameters, so a second
-table over the same inputs reads the stages the first one wrote instead of re-parsing dumps.
+DataFrame. The shared intermediates a table depends on are written when it is first asked for,
+once, under the session's checkpoint folder (``spark.checkpoint.dir``), keyed by a fingerprint
+of the inputs, parameters and library version; a second table over the same inputs reads the
+stages the first one wrote instead of re-parsing dumps, and the returned DataFrame itself is
+lazy over those stages.
 """
 
 from __future__ import annotations
