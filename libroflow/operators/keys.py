@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from libroflow.session import ensure_checkpoint_root
+
 DEFAULT_BUCKET_WIDTH = 1 << 17
 
 
@@ -64,9 +66,13 @@ def number_rows_sorted(
 
     Rows are range-partitioned on the sort key, sorted inside each partition, and each
     partition's ids are shifted by the row count of the partitions before it. Range bounds
-    are sampled once per shuffle, so recomputed tasks see the same partitions.
+    are sampled per shuffle, so the partition and position of every row are computed once and
+    checkpointed to the checkpoint folder: the counts and the positions then come from the
+    same partitions, and a lost executor re-reads them instead of re-sampling.
     """
-    n = n_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    ensure_checkpoint_root(spark)
+    n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -74,7 +80,9 @@ def number_rows_sorted(
         .withColumn("__mid", F.monotonically_increasing_id())
     )
     # monotonically_increasing_id is (partition << 33) + position within the partition.
-    ranged = ranged.withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
+    ranged = ranged.withColumn(
+        "__pos", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    ).checkpoint()
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",

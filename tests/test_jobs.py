@@ -229,3 +229,8 @@ def test_uncommitted_version_is_skipped(spark, sf001, scratch):
     new = maintenance.write_new_version(jobs.available_copies(spark, sf001).limit(2), root)
     assert maintenance.committed_versions(spark, root) == [1, 3]
     assert maintenance.read_current(spark, root).count() == new.count() == 2
+
+
+def test_checkout_sequence_is_dense(spark, folder):
+    seqs = sorted(r.seq for r in library.book_checkouts(spark, folder).select("seq").collect())
+    assert seqs == list(range(1, len(seqs) + 1))
