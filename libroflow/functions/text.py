@@ -119,7 +119,7 @@ def finish_title(cleaned: Column) -> Column:
     character upper-cased; empty results are null.
 
     This reads its input several times, so jobs select ``clean_text`` into a column first
-    and apply this to the column: the entity-decoding UDF then runs once per row."""
+    and apply this to the column: cleaning and entity decoding then run once per row."""
     return empty_to_null(capitalize_first(strip_brackets(cleaned)))
 
 

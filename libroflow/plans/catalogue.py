@@ -170,8 +170,9 @@ class CatalogueJob:
         def build():
             e = self.records.where(F.col("record_type") == "edition")
             first_lang = F.get(F.col("languages"), 0)["key"]
-            # Entity decoding (the one Python UDF) runs in this projection, once per text;
-            # the next projection finishes the texts from its output columns.
+            # Cleaning (with entity decoding) runs in this projection, once per text; the
+            # next projection finishes the texts from its output columns, which it reads
+            # several times.
             cleaned = e.select(
                 "line_no",
                 F.col("key").alias("edition_key"),
