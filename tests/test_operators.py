@@ -145,3 +145,15 @@ def test_hot_key_join_equals_plain_join(spark):
         got = sorted(hot_key_join(facts, lookup, "key", how).collect(), key=str)
         want = sorted(facts.join(lookup, "key", how).collect(), key=str)
         assert got == want
+
+
+def test_sample_blocks_keeps_last_of_every_n(spark):
+    from libroflow.sources.catalogue import sample_blocks
+
+    # Made-up line numbers with gaps: blocks count lines, not line numbers.
+    nos = [i * 3 + (i % 7) for i in range(5200)]
+    df = spark.createDataFrame([(n, "f", str(n)) for n in nos], "line_no long, dump_file string, line string")
+    for n in (1, 2, 3):
+        got = sorted(r.line_no for r in sample_blocks(df, n, block_size=1000).collect())
+        want = [no for i, no in enumerate(sorted(nos)) if (i // 1000) % n == n - 1]
+        assert got == want
