@@ -1,9 +1,10 @@
 """Materialised stages: shared intermediates written once, reused while inputs are unchanged.
 
-A stage is a Parquet folder ``{root}/{name}/data`` plus an empty marker ``{root}/{name}/_stage``,
-where ``root`` names the fingerprint of the inputs, parameters and library version it was
-built from. The marker is created after the data is committed, so a stage interrupted part way
-is rebuilt on the next run, and a stage built from other inputs or parameters is never reused.
+A stage is a Parquet folder ``{root}/{name}/data-{attempt}`` plus an empty marker
+``{root}/{name}/_stage-{attempt}``, where ``root`` names the fingerprint of the inputs,
+parameters and library version it was built from. The marker is created after the data is
+committed, so a stage interrupted part way is rebuilt (in a new attempt folder) on the next
+run, and a stage built from other inputs or parameters is never reused.
 Writing a stage also cuts the lineage, which keeps plans small and lets lost executors
 recompute from the stage instead of from raw dumps.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,23 +74,30 @@ class StageStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _marker(self, name: str):
-        return hadoop_path(self.spark, f"{self.path(name)}/_stage")
+    def _done_attempt(self, name: str) -> str | None:
+        """The attempt whose marker exists, if any: ``{path}/_stage-{attempt}``."""
+        fs, p = hadoop_path(self.spark, f"{self.path(name)}/_stage-*")
+        found = fs.globStatus(p)
+        if not found:
+            return None
+        return sorted(st.getPath().getName() for st in found)[0][len("_stage-"):]
 
     def is_done(self, name: str) -> bool:
-        fs, marker = self._marker(name)
-        return bool(fs.exists(marker))
+        return self._done_attempt(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path(name)}/data")
+        return self.spark.read.parquet(f"{self.path(name)}/data-{self._done_attempt(name)}")
 
     def get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's data, building and writing it first unless a finished copy with the
-        same fingerprint exists."""
+        same fingerprint exists.
+
+        Every attempt writes to a new folder and nothing is overwritten or deleted; the marker
+        naming the attempt is created only after its data is committed, so an interrupted
+        attempt is never read and the next run starts a fresh one."""
         if not self.is_done(name):
-            build().write.mode("overwrite").parquet(f"{self.path(name)}/data")
-            # The marker is created only after the data is committed: an interrupted write
-            # leaves no marker, so the next run rebuilds the stage.
-            fs, marker = self._marker(name)
-            fs.create(marker, True).close()
+            attempt = uuid.uuid4().hex
+            build().write.mode("errorifexists").parquet(f"{self.path(name)}/data-{attempt}")
+            fs, marker = hadoop_path(self.spark, f"{self.path(name)}/_stage-{attempt}")
+            fs.create(marker, False).close()
         return self.read(name)

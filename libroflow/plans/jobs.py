@@ -86,12 +86,10 @@ def overdue_loans(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
 
 
 def language_table_build(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
-    """The language table, written to ``target`` (``lang``) and returned."""
+    """The language table, written as the next version of ``{target}/lang`` and returned."""
     t = TableFolder(spark, folder)
     lang = reports.language_table(t.language_list, t.language_speakers, as_of)
-    path = f"{(target or default_target(spark, 'library'))}/lang"
-    lang.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return maintenance.write_new_version(lang, f"{(target or default_target(spark, 'library'))}/lang")
 
 
 # -- sketches ---------------------------------------------------------------------------------

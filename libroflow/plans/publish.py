@@ -19,6 +19,7 @@ from libroflow.plans import integrity, reports
 from libroflow.plans.catalogue import DEFAULT_AS_OF, DEFAULT_SEED
 from libroflow.plans.lending import DEFAULT_OPEN_RATE
 from libroflow.plans.library import catalogue_job, lending_job
+from libroflow.plans.maintenance import read_current, write_new_version
 from libroflow.session import ensure_checkpoint_root
 from libroflow.sources.tables import TableFolder
 
@@ -46,8 +47,10 @@ def default_target(spark: SparkSession, name: str) -> str:
 def write_tables(
     spark: SparkSession, tables: list[tuple[str, DataFrame]], target: str, jdbc_properties: dict | None = None
 ) -> DataFrame:
-    """Write each table whole to ``{target}/{name}`` in the given order and return
-    ``table_name, row_count`` as read back from what was written.
+    """Write each table whole, in the given order, as the next version of ``{target}/{name}``
+    (read it with :func:`libroflow.plans.maintenance.read_current`) and return
+    ``table_name, row_count`` as read back from what was written. Earlier versions stay until
+    their owner removes them; readers switch to a table's new version when it commits.
 
     A ``target`` starting with ``jdbc:`` is a database URL: each table replaces the database
     table of the same name (truncated, so its definition and grants stay), with
@@ -59,9 +62,8 @@ def write_tables(
             df.write.option("truncate", "true").jdbc(target, name, mode="overwrite", properties=props)
             counts.append((name, spark.read.jdbc(target, name, properties=props).count()))
             continue
-        path = f"{target.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        written = write_new_version(df, f"{target.rstrip('/')}/{name}")
+        counts.append((name, written.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -197,7 +199,7 @@ class Library:
         published = self.publish(f"{base}/tables")
 
         def read(name: str) -> DataFrame:
-            return self.spark.read.parquet(f"{base}/tables/{name}")
+            return read_current(self.spark, f"{base}/tables/{name}")
 
         summaries = write_tables(
             self.spark,

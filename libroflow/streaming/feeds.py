@@ -5,7 +5,7 @@ running result in Spark's state store under a checkpoint folder, and publishes t
 result after every micro-batch as a new committed version (see
 :func:`libroflow.plans.maintenance.write_new_version`). Progress and state live in the
 checkpoint, so a stopped stream restarted on the same checkpoint neither repeats nor skips a
-file; a micro-batch that is replayed after a failure rewrites the same version number.
+file; a micro-batch that is replayed after a failure publishes the same result again.
 
 No watermark is set: late lines (earlier dates or months) are part of the result, never
 dropped, and the state holds one row per output key, which grows with the number of keys,
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from libroflow.plans.lending import STATUS_NAMES
-from libroflow.plans.maintenance import read_current
+from libroflow.plans.maintenance import read_current, write_new_version
 from libroflow.sources.activity import READING_LOG, parse_activity_lines
 from libroflow.sources.catalogue import parse_dump_lines
 from libroflow.sources.checkouts import book_rows, checkout_reasons, parse_checkout_lines
@@ -33,8 +33,9 @@ def _lines(spark: SparkSession, source: str, schema: str, files_per_batch: int)
 
 def _publish_each_batch(result_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Version = batch id: a replayed batch overwrites its own version, never another one.
-        batch.write.mode("overwrite").parquet(f"{result_root.rstrip('/')}/v={batch_id + 1}")
+        # Each micro-batch's complete result is the next version; a batch replayed after a
+        # failure writes the same rows again as a newer version, and nothing is overwritten.
+        write_new_version(batch, result_root)
 
     return write
 

@@ -216,7 +216,8 @@ def test_rebuild_replaces_outputs(spark, sf001, scratch):
     first = {r.table_name: r.row_count for r in jobs.catalogue_build(spark, sf001, target=scratch).collect()}
     again = {r.table_name: r.row_count for r in jobs.catalogue_build(spark, sf001, target=scratch).collect()}
     assert first == again and len(first) == 7
-    assert spark.read.parquet(scratch + "/work_table").count() == library.work_table(spark, sf001).count()
+    assert maintenance.committed_versions(spark, scratch + "/work_table") == [1, 2]
+    assert maintenance.read_current(spark, scratch + "/work_table").count() == library.work_table(spark, sf001).count()
 
 
 def test_uncommitted_version_is_skipped(spark, sf001, scratch):
