@@ -3,10 +3,11 @@
 A suffix array of a shard puts equal strings side by side: where neighbours share ``length`` bytes,
 all but the earliest are repeats. A corpus does not fit one array, and strings that repeat must meet in
 one shard. Every window of ``length`` bytes has an anchor, and equal windows have the same, so windows
-are dealt to shards by their anchors, with the text that they cover; those with an anchor that
-occurs once in the corpus repeat nowhere and stay at home. A very frequent anchor is split over
-several shards, each of which lists the strings that it saw first; merging these sorted lists by
-binary search finds the earliest of all. Exact copies of a whole text need no search.
+are dealt to shards by their anchors, as stretches of text. Copies are counted before they are dealt: of equal texts
+and of equal stretches, only the earliest takes part, and the others are repeats as a whole. A stretch whose
+anchor has no other reading repeats nowhere else. A very frequent anchor is split over several shards,
+each of which lists the strings that it saw first; merging these sorted lists by binary search
+finds the earliest of all.
 """
 
 from __future__ import annotations
@@ -18,42 +19,36 @@ from pyspark.sql import functions as F
 
 from libroflow.llm.columns import column_function, with_result
 from libroflow.llm.suffixes import common_prefixes, repeat_groups, suffix_array
-from libroflow.llm.windows import Runs, anchor_runs, lists
+from libroflow.llm.tables import saved, saved_lookup
+from libroflow.llm.windows import anchor_runs, lists, span_keys
 from libroflow.llm.words import blocks, byte_keys, window_keys
 
 LENGTH = 100
-SEED = 16
+SEED = 32
 SHARD_BYTES = 1 << 22
 
 REPEATS = "k1 long, k2 long, start int, stop int, key long, shard long, id long"
 
 
-def byte_runs(texts: list[bytes], length: int) -> tuple[Runs, np.ndarray]:
-    """The anchored runs of windows of the joined texts, and where each text begins and ends."""
-    bounds = np.append(0, np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))))
-    return anchor_runs(byte_keys(b"".join(texts)), bounds, length, SEED), bounds
-
-
-def anchors_of(texts: list[str | None], length: int) -> list[pa.Array]:
-    """The anchors of each text's windows, once for each place."""
+def stretches_of(texts: list[str | None], length: int) -> list[pa.Array]:
+    """Per text and run of windows with one anchor: the anchor, a key of all bytes that the windows cover, the
+    first window and their number."""
     parts = []
     for block in list(blocks([(t or "").encode() for t in texts])) or [[]]:
-        runs, bounds = byte_runs(block, length)
-        parts.append(lists(runs.anchor, runs.first, bounds))
-    return [pa.concat_arrays(parts)]
+        bounds = np.append(0, np.cumsum(np.fromiter(map(len, block), np.int64, len(block))))
+        keys = byte_keys(b"".join(block))
+        runs = anchor_runs(keys, bounds, length, SEED)
+        spans = span_keys(keys, runs.first, runs.first + runs.count + length - 1)
+        start = bounds[np.searchsorted(bounds, runs.first, side="right") - 1]
+        values = runs.anchor, spans, (runs.first - start).astype(np.int32), runs.count.astype(np.int32)
+        parts.append([lists(v, runs.first, bounds) for v in values])
+    return [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
 
 
-def stretches(rows: list[dict], length: int) -> list[list]:
-    """Of each text, the stretches whose windows have one of ``anchors``."""
-    out = []
-    for row in rows:
-        data = row["text"].encode()
-        runs, _ = byte_runs([data], length)
-        chosen = np.isin(runs.anchor, np.array(row["anchors"], np.int64))
-        out.append([
-            {"anchor": a, "start": i, "bytes": data[i:i + n + length - 1]}
-            for a, i, n in zip(runs.anchor[chosen].tolist(), runs.first[chosen].tolist(), runs.count[chosen].tolist(), strict=True)])
-    return [out]
+def cut_out(rows: list[dict]) -> list[list]:
+    """The bytes from each ``start`` to its ``stop``."""
+    data = [row["text"].encode() for row in rows]
+    return [[[d[a:b] for a, b in zip(row["start"], row["stop"], strict=True)] for d, row in zip(data, rows, strict=True)]]
 
 
 def ranks(*columns: np.ndarray) -> np.ndarray:
@@ -84,7 +79,7 @@ def repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     order, rank = suffix_array(codes, length, 8)
     piece = np.repeat(np.arange(len(pieces)), size)
     room = first[piece] + size[piece] - np.arange(n)
-    groups = repeat_groups(common_prefixes(data[:n], order, rank, length), length)
+    groups = repeat_groups(common_prefixes(codes, order, rank, length, 8), length)
 
     # Earliest first: by text, then by place in it.
     columns = {c: shard[c].to_numpy() for c in ("id", "k1", "k2", "start", "split", "shard")}
@@ -168,33 +163,41 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str, length: int, shard
 
     whole = texts.where(F.octet_length("text") >= length).select(*keys, "id", F.md5(F.col("text").cast("binary")).alias("digest"))
     firsts = whole.groupBy("digest").agg(F.min(F.struct("id", "k2")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = whole.join(firsts, "digest").where(F.struct("id", "k2") > F.col("first")).select(*keys).distinct().checkpoint()
+    copies = whole.join(firsts, "digest").where(F.struct("id", "k2") > F.col("first")).select(*keys).distinct()
+    copies = saved(copies)
+
+    find = column_function(lambda t: stretches_of(t, length), "anchor array<long>, span array<long>, start array<int>, count array<int>")
+    found, name = with_result(texts.select(*keys, "id", "text"), find, "text")
+    runs = found.select(*keys, "id", F.inline(F.arrays_zip(*[F.col(name)[c].alias(c) for c in ("anchor", "span", "start", "count")])))
+    frequent = runs.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
+    likely = saved(runs.join(frequent, "anchor").withColumn("stop", F.expr(f"start + count + {length - 1}")).drop("count").join(copies, keys, "left_anti"))
 
-    found, name = with_result(texts.select(*keys, "text"), column_function(lambda t: anchors_of(t, length), "anchors array<long>"), "text")
-    anchors = found.select(*keys, F.explode(F.col(name)["anchors"]).alias("anchor"))
-    frequent = anchors.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
-    wanted = (
-        anchors.join(frequent, "anchor").join(copies, keys, "left_anti").groupBy(*keys)
-        .agg(F.collect_set(F.struct("anchor", "places")).alias("anchors"), F.count("*").alias("n")).checkpoint())
+    # Of equal stretches, the earliest is searched, and the others are repeats.
+    place = F.struct("id", "k2", "start")
+    readings = saved(likely.groupBy("anchor", "span").agg(F.min(F.struct("id", "k2", "start", "stop", "k1")).alias("lead"), F.count("*").alias("n")))
+    again = likely.join(readings.where("n > 1"), ["anchor", "span"]).where(place > F.struct("lead.id", "lead.k2", "lead.start")).select(*keys, "start", "stop")
 
-    # A stretch holds about 1.5 times ``length`` bytes.
+    # Anchors with several readings; one whose readings fill more than a shard is split.
     stretch = 3 * length // 2
-    shards = 1 + stretch * (wanted.agg(F.sum("n")).first()[0] or 0) // shard_bytes
-    cut = column_function(lambda rows: stretches(rows, length), "stretches array<struct<anchor: long, start: int, bytes: binary>>")
-    chosen = texts.join(wanted.hint("shuffle_hash"), keys).withColumn("row", F.struct("text", F.col("anchors.anchor").alias("anchors")))
-    chosen, name = with_result(chosen, cut, "row")
-    splits = F.map_from_entries(F.filter("anchors", lambda a: a["places"] * stretch > shard_bytes))
-    dealt = chosen.select(*keys, "id", splits.alias("splits"), F.inline(F.col(name)["stretches"]))
-    parts = F.coalesce(F.ceil(F.try_element_at("splits", "anchor") * stretch / shard_bytes), F.lit(1))
-    dealt = dealt.select(
-        *keys, "id", "start", "bytes", (parts > 1).alias("split"),
-        F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("k1", "k2", "start"), parts)), F.lit(shards)).alias("shard"))
-    repeats = dealt.groupBy("shard").applyInArrow(lambda t: repeats_in_shard(t, length), REPEATS).checkpoint()
+    several = saved(readings.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    shards = 1 + stretch * (several.agg(F.sum("n")).first()[0] or 0) // shard_bytes
+    parts = F.ceil(F.col("n") * stretch / shard_bytes)
+    shard = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("k1", "k2", "start"), parts)), F.lit(shards)).cast("int")
+    searched = (
+        readings.select("anchor", "lead.*").join(several, "anchor")
+        .select(*keys, F.struct("start", "stop", shard.alias("shard"), (parts > 1).alias("split")).alias("s"))
+        .groupBy(*keys).agg(F.collect_list("s").alias("s")))
+    chosen = texts.join(saved_lookup(searched), keys)
+    chosen = chosen.select(*keys, "id", "s", F.struct("text", F.col("s.start").alias("start"), F.col("s.stop").alias("stop")).alias("row"))
+    chosen, name = with_result(chosen, column_function(cut_out, "bytes array<binary>"), "row")
+    dealt = chosen.select(*keys, "id", F.inline(F.arrays_zip("s", F.col(name)["bytes"].alias("bytes")))).select(*keys, "id", "s.*", "bytes").drop("stop")
+    repeats = saved(dealt.groupBy("shard").applyInArrow(lambda t: repeats_in_shard(t, length), REPEATS))
 
     across = repeats.where("key >= 0").groupBy(F.pmod("key", F.lit(shards))).applyInArrow(merge_shards, REPEATS)
-    removed = repeats.where("key < 0").unionByName(across).groupBy(*keys).agg(F.collect_set(F.struct("start", "stop")).alias("removed"))
-    removed = removed.withColumn("copy", F.lit(False)).unionByName(copies.withColumns({"removed": F.lit(None), "copy": F.lit(True)}))
-    return texts.join(removed.hint("shuffle_hash"), keys, "left").select(
+    removed = repeats.where("key < 0").unionByName(across).select(*keys, "start", "stop").unionByName(again)
+    removed = removed.groupBy(*keys).agg(F.collect_set(F.struct("start", "stop")).alias("removed")).withColumn("copy", F.lit(False))
+    removed = saved_lookup(removed.unionByName(copies.withColumns({"removed": F.lit(None), "copy": F.lit(True)})))
+    return texts.join(removed, keys, "left").select(
         "own", F.struct("text", "copy", F.col("removed.start").alias("start"), F.col("removed.stop").alias("stop")).alias("row"))
 
 

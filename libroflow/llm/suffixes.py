@@ -40,8 +40,9 @@ def suffix_array(codes: np.ndarray, depth: int, width: int = 1) -> tuple[np.ndar
     return order, rank
 
 
-def common_prefixes(codes: np.ndarray, order: np.ndarray, rank: np.ndarray, most: int) -> np.ndarray:
-    """For each place in ``order``, how many items its suffix shares with the one before, up to ``most``.
+def common_prefixes(codes: np.ndarray, order: np.ndarray, rank: np.ndarray, most: int, width: int = 1) -> np.ndarray:
+    """For each place in ``order``, how many items its suffix shares with the one before, up to ``most``. ``codes``
+    hold ``width`` items each, as for :func:`suffix_array`.
 
     Kasai's rule, that a suffix shares at most one item less than the suffix one item earlier did, lets
     each comparison go on where the last one ended. Stretches of the text take their steps side by side."""
@@ -49,10 +50,11 @@ def common_prefixes(codes: np.ndarray, order: np.ndarray, rank: np.ndarray, most
     shared = np.zeros(n, np.int64)
     if n < 2:
         return shared
-    width = max(1, min(n, 4 * most))
-    lanes = np.arange(0, n, width)
+    steps = min(n, 4 * most)
+    lanes = np.arange(0, n, steps)
     h, before = np.zeros(len(lanes), np.int64), np.full(len(lanes), n - 1)
-    for step in range(width):
+    one = np.uint64(8 * (width - 1))  # leaves the first item of a code
+    for step in range(steps):
         at = lanes + step
         if at[-1] >= n:
             at = at[:-1]
@@ -65,11 +67,13 @@ def common_prefixes(codes: np.ndarray, order: np.ndarray, rank: np.ndarray, most
         # Suffixes equal in all that was sorted may stand in any order; then the rule says nothing.
         holds = rank[np.minimum(before + 1, n - 1)] < place
         h = np.where(holds, np.minimum(np.maximum(h - 1, 0), limit), 0)
-        going = np.flatnonzero(h < limit)
-        while len(going):
-            going = going[codes[at[going] + h[going]] == codes[other[going] + h[going]]]
-            h[going] += 1
-            going = going[h[going] < limit[going]]
+        for jump in (width, 1) if width > 1 else (1,):
+            going = np.flatnonzero(h + jump <= limit)
+            while len(going):
+                differ = codes[at[going] + h[going]] ^ codes[other[going] + h[going]]
+                going = going[(differ >> one if jump < width else differ) == 0]
+                h[going] += jump
+                going = going[h[going] + jump <= limit[going]]
         shared[place], before = h, other
     return shared
 
