@@ -64,6 +64,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, id_col: str = "ve
     usable = vectors.select(F.col(id_col).alias("id"), scaled_integers(F.col(vector_col), scale).alias("v"), is_query.alias("is_query"))
     data = usable.where("id is not null and v is not null").groupBy("id").agg(F.min("v").alias("v"), F.max("is_query").alias("is_query"))
     pivot_rows = data.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
+    if not pivot_rows:
+        return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score long")
     longest = data.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, c: s + c.cast("double") * c))).first()[0] or 0.0
     pivots = np.array([r["v"] for r in pivot_rows], np.int64).reshape(len(pivot_rows), -1)
     pivot_ids = np.array([r["id"] for r in pivot_rows], np.int64)

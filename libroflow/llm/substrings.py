@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from libroflow.llm.columns import column_function, with_result
-from libroflow.llm.tables import saved, saved_lookup
+from libroflow.llm.tables import saved
 from libroflow.llm.windows import anchor_runs, lists, span_keys
 from libroflow.llm.words import blocks, find_words, window_keys
 
@@ -87,7 +87,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     parts = candidates.where("not alike").groupBy("k1", "k2").agg(F.collect_list(F.struct("first", "count", "anchor")).alias("runs"))
     extend = column_function(lambda rows: windows_at(rows, length), "keys array<array<long>>")
-    opened = texts.join(saved_lookup(parts), ["k1", "k2"]).withColumn("row", F.struct("text", F.col("runs.first").alias("first"), F.col("runs.count").alias("count")))
+    opened = texts.join(parts.hint("shuffle_hash"), ["k1", "k2"]).withColumn("row", F.struct("text", F.col("runs.first").alias("first"), F.col("runs.count").alias("count")))
     opened, name = with_result(opened, extend, "row")
     windows = saved(
         opened.select("k1", "k2", F.inline(F.arrays_zip("runs", F.col(name)["keys"].alias("keys"))))
@@ -97,7 +97,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     single = windows.join(twice, ["anchor", "window"]).select("k1", "k2", "first", (F.col("first") + length).alias("stop"))
 
     repeats = whole.unionByName(single).groupBy("k1", "k2").agg(F.collect_set(F.struct("first", "stop")).alias("repeats"))
-    joined = texts.join(saved_lookup(repeats), ["k1", "k2"], "left")
+    joined = texts.join(repeats.hint("shuffle_hash"), ["k1", "k2"], "left")
     joined = joined.select("id", F.struct("text", F.col("repeats.first").alias("first"), F.col("repeats.stop").alias("stop")).alias("row"))
     stripped, name = with_result(joined, column_function(strip_words, "n_words long, n_removed long, kept string"), "row")
     return stripped.select(F.col("id").alias(id_col), f"{name}.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from libroflow.llm.columns import column_function, with_result
 from libroflow.llm.suffixes import common_prefixes, repeat_groups, suffix_array
-from libroflow.llm.tables import saved, saved_lookup
+from libroflow.llm.tables import saved
 from libroflow.llm.windows import anchor_runs, lists, span_keys
 from libroflow.llm.words import blocks, byte_keys, window_keys
 
@@ -30,6 +30,16 @@ SHARD_BYTES = 1 << 22
 REPEATS = "k1 long, k2 long, start int, stop int, key long, shard long, id long"
 
 
+def anchors_of(texts: list[str | None], length: int) -> list[pa.Array]:
+    """The anchors of each text, once for each run of windows."""
+    parts = []
+    for block in list(blocks([(t or "").encode() for t in texts])) or [[]]:
+        bounds = np.append(0, np.cumsum(np.fromiter(map(len, block), np.int64, len(block))))
+        runs = anchor_runs(byte_keys(b"".join(block)), bounds, length, SEED)
+        parts.append(lists(runs.anchor, runs.first, bounds))
+    return [pa.concat_arrays(parts)]
+
+
 def stretches_of(texts: list[str | None], length: int) -> list[pa.Array]:
     """Per text and run of windows with one anchor: the anchor, a key of all bytes that the windows cover, the
     first window and their number."""
@@ -169,7 +179,9 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str, length: int, shard
     find = column_function(lambda t: stretches_of(t, length), "anchor array<long>, span array<long>, start array<int>, count array<int>")
     found, name = with_result(texts.select(*keys, "id", "text"), find, "text")
     runs = found.select(*keys, "id", F.inline(F.arrays_zip(*[F.col(name)[c].alias(c) for c in ("anchor", "span", "start", "count")])))
-    frequent = runs.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
+    anchors, only = with_result(texts.select("text"), column_function(lambda t: anchors_of(t, length), "anchor array<long>"), "text")
+    anchors = anchors.select(F.explode(F.col(only)["anchor"]).alias("anchor"))
+    frequent = anchors.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
     likely = saved(runs.join(frequent, "anchor").withColumn("stop", F.expr(f"start + count + {length - 1}")).drop("count").join(copies, keys, "left_anti"))
 
     # Of equal stretches, the earliest is searched, and the others are repeats.
@@ -187,7 +199,7 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str, length: int, shard
         readings.select("anchor", "lead.*").join(several, "anchor")
         .select(*keys, F.struct("start", "stop", shard.alias("shard"), (parts > 1).alias("split")).alias("s"))
         .groupBy(*keys).agg(F.collect_list("s").alias("s")))
-    chosen = texts.join(saved_lookup(searched), keys)
+    chosen = texts.join(searched.hint("shuffle_hash"), keys)
     chosen = chosen.select(*keys, "id", "s", F.struct("text", F.col("s.start").alias("start"), F.col("s.stop").alias("stop")).alias("row"))
     chosen, name = with_result(chosen, column_function(cut_out, "bytes array<binary>"), "row")
     dealt = chosen.select(*keys, "id", F.inline(F.arrays_zip("s", F.col(name)["bytes"].alias("bytes")))).select(*keys, "id", "s.*", "bytes").drop("stop")
@@ -196,7 +208,7 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str, length: int, shard
     across = repeats.where("key >= 0").groupBy(F.pmod("key", F.lit(shards))).applyInArrow(merge_shards, REPEATS)
     removed = repeats.where("key < 0").unionByName(across).select(*keys, "start", "stop").unionByName(again)
     removed = removed.groupBy(*keys).agg(F.collect_set(F.struct("start", "stop")).alias("removed")).withColumn("copy", F.lit(False))
-    removed = saved_lookup(removed.unionByName(copies.withColumns({"removed": F.lit(None), "copy": F.lit(True)})))
+    removed = removed.unionByName(copies.withColumns({"removed": F.lit(None), "copy": F.lit(True)})).hint("shuffle_hash")
     return texts.join(removed, keys, "left").select(
         "own", F.struct("text", "copy", F.col("removed.start").alias("start"), F.col("removed.stop").alias("stop")).alias("row"))
 

@@ -6,26 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from libroflow.operators.stages import hadoop_path
 from libroflow.session import ensure_checkpoint_root
 
-BROADCAST_BYTES = 1 << 23  # of Parquet files
-
-
-def _save(df: DataFrame) -> tuple[DataFrame, str]:
-    path = f"{ensure_checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), path
-
 
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written once and read back: its plan ends there, and no lost executor makes it run again."""
-    return _save(df)[0]
-
-
-def saved_lookup(df: DataFrame) -> DataFrame:
-    """``df`` written, for the right side of a join with a much larger table: sent to all executors if its files
-    hold at most ``BROADCAST_BYTES``, so that the large table stays in place; else both are shuffled."""
-    table, path = _save(df)
-    fs, folder = hadoop_path(df.sparkSession, path)
-    return table.hint("broadcast" if fs.getContentSummary(folder).getLength() <= BROADCAST_BYTES else "shuffle_hash")
+    path = f"{ensure_checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

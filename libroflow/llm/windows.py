@@ -8,6 +8,7 @@ windows whose anchor occurs once in the corpus repeat nowhere.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -58,11 +59,16 @@ def anchor_runs(keys: np.ndarray, bounds: np.ndarray, length: int, seed: int) ->
     return Runs(first, ends - first + 1, least[first].astype(np.int64))
 
 
+@lru_cache(maxsize=2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the base and of its inverse, ``2**bits`` of each."""
+    return np.cumprod(np.full(1 << bits, _BASE)), np.cumprod(np.full(1 << bits, _INVERSE))
+
+
 def span_keys(keys: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """A signed key for the items ``first`` to ``stop`` (exclusive) of each span."""
-    powers = np.cumprod(np.full(len(keys) + 1, _BASE))
-    inverse = np.cumprod(np.full(len(keys) + 1, _INVERSE))
-    sums = np.append(np.uint64(0), np.cumsum(keys * powers[:-1]))
+    powers, inverse = _powers((len(keys) + 1).bit_length())
+    sums = np.append(np.uint64(0), np.cumsum(keys * powers[:len(keys)]))
     return mix((sums[stop] - sums[first]) * inverse[first] + (stop - first).astype(np.uint64)).view(np.int64)
 
 
