@@ -50,7 +50,7 @@ def weight_from_pages(pages: Column, offset: float = 0.0) -> Column:
 
 def parse_pages(col: Column) -> Column:
     """Absolute value of an integer or signed digit string; null otherwise."""
-    return F.when(col.rlike(r"^[+-]?\d+$"), F.abs(col.try_cast("int")))
+    return F.when(col.rlike(r"^[+-]?\d+$"), F.abs(col.try_cast("decimal(38,0)")).try_cast("int"))
 
 
 def impute_pages(pages: Column, seed: int, key: Column) -> Column:

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from libroflow.session import ensure_checkpoint_root
 
-DEFAULT_MAX_ROUNDS = 64
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -42,7 +40,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return relinked.unionByName(centre).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node that has an edge; ``component`` is the smallest
     node of its component. Node ids must be integral and non-null; self-loops and repeated
     edges are allowed."""
@@ -53,15 +51,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     )
     nodes = _both_ways(current).select(F.col("src").alias("node")).distinct()
     current = current.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         # The edge sets are distinct, so equal sizes and no new edge mean nothing changed.
         if nxt.count() == current.count() and nxt.exceptAll(current).isEmpty():
-            current = nxt
             break
         current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     star = _both_ways(current).groupBy("src").agg(F.min("dst").alias("m"))
     return (
         nodes.join(star, nodes["node"] == star["src"], "left")

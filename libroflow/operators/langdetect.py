@@ -22,14 +22,12 @@ def char_ngrams(text: Column, sizes: tuple[int, ...] = DEFAULT_SIZES) -> Column:
     """Character n-grams (with repeats) of the lower-cased text padded by one space on each
     side, whitespace runs collapsed."""
     padded = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " ")), F.lit(" "))
-    per_size = [
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(padded) - (n - 1), F.lit(1))),
-            lambda i, n=n: F.substr(padded, i, F.lit(n)),
-        )
-        for n in sizes
-    ]
-    grams = F.flatten(F.array(*per_size))
+
+    def of_size(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - (n - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.substr(padded, i, F.lit(n)))
+
+    grams = F.flatten(F.array(*map(of_size, sizes)))
     return F.filter(grams, lambda g: F.length(g) > 0)
 
 
@@ -52,16 +50,13 @@ def fit_language_profiles(
     label_col: str,
     sizes: tuple[int, ...] = DEFAULT_SIZES,
     mix: float = 0.95,
-    min_label_docs: int = 500,
 ) -> LanguageProfiles:
     """Train n-gram profiles from (text, label) rows.
 
     Each label's n-gram distribution is interpolated with the global one (Jelinek-Mercer):
     p(g|l) = (1 - mix) * n_lg / n_l + mix * p(g). Every label gives an n-gram it never saw the
     same probability, so rare n-grams (names, invented words) do not decide the language, as
-    they do under additive smoothing, where the smallest label wins them all. Labels with fewer
-    than ``min_label_docs`` training texts are too sparse to learn and are never predicted;
-    their texts still shape the global distribution."""
+    they do under additive smoothing, where the smallest label wins them all."""
     docs = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(label_col).alias("label"), char_ngrams(F.col(text_col), sizes).alias("grams")
     )
@@ -72,8 +67,7 @@ def fit_language_profiles(
     per_label = docs.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum(F.size("grams")).alias("n_grams")
     )
-    # One row per label: small single-task windows for the totals. The global totals count
-    # every label; only labels with enough texts keep a profile.
+    # One row per label: small single-task windows for the totals.
     total_docs = F.sum("n_docs").over(Window.partitionBy())
     total_grams = F.sum("n_grams").over(Window.partitionBy())
     labels = per_label.select(
@@ -82,8 +76,7 @@ def fit_language_profiles(
         F.log(F.col("n_docs") / total_docs).alias("prior"),
         F.col("n_grams").alias("__n_label"),
         total_grams.alias("__total"),
-        F.col("n_docs").alias("__n_docs"),
-    ).where(F.col("__n_docs") >= min_label_docs).drop("__n_docs")
+    )
     floor = F.lit(mix) * F.col("n_gram") / F.col("__total")
     own = F.lit(1.0 - mix) * F.col("n") / F.col("__n_label")
     grams = (

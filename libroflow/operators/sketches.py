@@ -1,44 +1,26 @@
 """Approximate aggregates with bounded memory: distinct counts, quantiles, heavy hitters.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), exact-counted again
-  for groups whose estimate is small, where a relative error would be a visible miscount.
+* Distinct counts use Spark's theta sketches, which are exact for small groups.
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``), which return
   values that occur in the data.
-* Heavy hitters use Misra-Gries summaries: each partition keeps at most ``k`` counters while
-  streaming its rows in Arrow batches, and the summaries are merged by a grouped sum. A
-  partition's counts are under-estimated by at most its row count / (k + 1), so the merged
-  counts are under-estimated by at most N / (k + 1) in total.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups whose HLL estimate is at most this are counted exactly as well.
-EXACT_BELOW = 1000
+# A sketch keeps 2**14 values: exact up to that many, within about 2% beyond.
+THETA_LOG_SIZE = 14
 
 
-def approx_distinct_by(df: DataFrame, group: str, value: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """``group, distinct_count``: HLL++ estimates, replaced by exact counts for groups whose
-    estimate is at most ``exact_below`` (their exact count costs at most a few thousand
-    (group, value) pairs each)."""
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("__est"))
-    small = est.where(F.col("__est") <= exact_below).select(group)
-    exact = (
-        df.join(small, group, "left_semi")
-        .select(group, value)
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    return est.join(exact, group, "left").select(
-        group, F.coalesce(F.col("__exact"), F.col("__est")).cast("long").alias("distinct_count")
-    )
+def approx_distinct_by(df: DataFrame, group: str, value: str) -> DataFrame:
+    """``group, distinct_count``: the estimated number of distinct values per group."""
+    sketch = F.theta_sketch_agg(value, THETA_LOG_SIZE)
+    return df.groupBy(group).agg(F.theta_sketch_estimate(sketch).cast("long").alias("distinct_count"))
 
 
 def approx_quantiles_by(df: DataFrame, group: str, value: str, probs: list[float], accuracy: int = 10_000) -> DataFrame:
@@ -49,46 +31,14 @@ def approx_quantiles_by(df: DataFrame, group: str, value: str, probs: list[float
     return out.select(group, "n_rows", *[F.get(F.col("__q"), i).alias(f"q{i}") for i in range(len(probs))])
 
 
-def _misra_gries(k: int, key: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        n = 0
-        for b in batches:
-            keys = b[key].dropna()
-            n += len(keys)
-            for k_, c in keys.value_counts(sort=False).items():
-                counters[k_] = counters.get(k_, 0) + int(c)
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count from every counter and drop the ones
-                # that reach zero: at most k counters remain.
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {a: c - cut for a, c in counters.items() if c > cut}
-        yield pd.DataFrame(
-            {
-                key: list(counters.keys()) + [None],
-                "cnt": list(counters.values()) + [0],
-                "n": [0] * len(counters) + [n],
-            }
-        )
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, key: str, share: float, k: int | None = None) -> DataFrame:
-    """``key, est_count`` for every key with at least ``share`` of the non-null keys, in one
-    pass. Keys with fewer than ``share - 1/(k+1)`` of the rows may also appear; ``est_count``
-    is at most ``N/(k+1)`` below the exact count. The default ``k`` keeps that error under
-    both 0.05% of N and 5% of ``share * N``."""
-    k = k or int(math.ceil(max(2000.0, 20.0 / share)))
-    summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
-        _misra_gries(k, key), f"{key} string, cnt long, n long"
-    )
-    merged = summaries.groupBy(key).agg(F.sum("cnt").alias("cnt"), F.sum("n").alias("n"))
-    total = merged.agg(F.sum("n").alias("__total"))
-    slack: Column = F.col("__total") / F.lit(k + 1)
+def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
+    """``key, est_count`` for every key with at least ``share`` of the non-null keys, in one pass. The
+    sketch tracks many times more keys than can hold such a share, so that counts are close."""
+    tracked = max(20_000, math.ceil(200 / share))
+    top = F.expr(f"approx_top_k({key}, {math.ceil(2 / share)}, {tracked})")
+    found = df.where(F.col(key).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
     return (
-        merged.where(F.col(key).isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("cnt") >= F.lit(share) * F.col("__total") - slack)
-        .select(key, F.col("cnt").cast("long").alias("est_count"))
+        found.select("total", F.inline("top"))
+        .where(F.col("count") >= F.lit(share) * F.col("total"))
+        .select(F.col("item").alias(key), F.col("count").alias("est_count"))
     )

@@ -89,7 +89,7 @@ def language_table_build(spark: SparkSession, folder: str, as_of: str = DEFAULT_
     """The language table, written as the next version of ``{target}/lang`` and returned."""
     t = TableFolder(spark, folder)
     lang = reports.language_table(t.language_list, t.language_speakers, as_of)
-    return maintenance.write_new_version(lang, f"{(target or default_target(spark, 'library'))}/lang")
+    return maintenance.write_new_version(lang, f"{(target or default_target(spark, 'languages'))}/lang")
 
 
 # -- sketches ---------------------------------------------------------------------------------
@@ -204,7 +204,7 @@ def work_upsert_apply(spark: SparkSession, folder: str, target: str | None = Non
     )
     base = f"{target or default_target(spark, 'upserts')}/{uuid.uuid4().hex}"
     write_tables(spark, [(name, new[name]) for name in ("publisher", "author", "work", "work_author", "work_subject")], base)
-    return spark.read.parquet(f"{base}/work")
+    return maintenance.read_current(spark, f"{base}/work")
 
 
 def cascade_delete_works(

@@ -43,6 +43,7 @@ DEFAULT_EMAIL_DOMAIN = "example.org"
 # Gender shares f : m : n = 4 : 4 : 1.
 GENDER_SHARES = (("f", 4.0 / 9.0), ("m", 8.0 / 9.0), ("n", 1.0))
 _US_PER_DAY = 86_400_000_000
+LOANS_PER_BLOCK = 10_000
 
 
 def default_pool_size(n_facts: int) -> int:
@@ -283,13 +284,20 @@ class LendingJob:
                 self.checkout_work_match, self.copies_per_work.select("work_id", "n_copies", "first_item_id"), "work_id"
             )
             ranged = number_rows(rows, "seq", "first_loan_id", weight=F.col("checkouts"))
-            loans = ranged.select(
+            # A large count is spread over tasks in blocks before any row of it is made.
+            blocks = ranged.withColumn(
+                "block", F.explode(F.sequence(F.lit(0), F.floor((F.col("checkouts") - 1) / LOANS_PER_BLOCK).cast("int")))
+            ).repartition("first_loan_id", "block")
+            start_of = F.col("block") * LOANS_PER_BLOCK
+            loans = blocks.select(
                 "work_id", "year", "month", "n_copies", "first_item_id", "first_loan_id",
-                F.explode(F.sequence(F.lit(0), F.col("checkouts") - 1)).alias("k"),
+                F.explode(F.sequence(start_of, F.least(start_of + LOANS_PER_BLOCK, F.col("checkouts")) - 1)).alias("k"),
             ).withColumn("loan_id", F.col("first_loan_id") + F.col("k"))
             lid = F.col("loan_id")
             copy_no = uniform_int(self.seed, "loan_copy", 1, F.col("n_copies"), lid)
-            start = F.try_make_timestamp_ntz(F.col("year"), F.col("month"), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+            # Years that a timestamp cannot hold give loans without a time.
+            year = F.when(F.col("year").between(1, 9999), F.col("year"))
+            start = F.try_make_timestamp_ntz(year, F.col("month"), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
             days = F.dayofmonth(F.last_day(start.cast("date")))
             offset = F.floor(uniform(self.seed, "loaned_at", lid) * days.cast("double") * F.lit(float(_US_PER_DAY)))
             return loans.select(

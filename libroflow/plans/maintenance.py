@@ -81,12 +81,12 @@ def apply_work_upserts(
             ts.alias("modified_at"),
         )
     )
-    touched = per_isbn.select("isbn", "__title")
+    touched = per_isbn.select("isbn", "__title", F.lit(True).alias("__touched"))
     updated = works.join(touched, "isbn", "left").select(
         "work_id", "publisher_id", "isbn", "language_id",
         F.coalesce(F.col("__title"), F.col("title")).alias("title"),
         "pages", "weight", "release_year", "medium",
-        F.when(F.col("__title").isNotNull(), ts).otherwise(F.col("modified_at")).alias("modified_at"),
+        F.when(F.col("__touched"), ts).otherwise(F.col("modified_at")).alias("modified_at"),
     )
     new_works = updated.unionByName(new_rows)
 

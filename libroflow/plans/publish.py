@@ -10,6 +10,7 @@ same inputs and parameters ends with the same tables and reuses the finished sta
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,9 @@ DEFAULT_PFP_URL = "https://example.org/pictures/default.png"
 
 
 class ValidationError(RuntimeError):
-    """Raised by :func:`publish` with the broken rules; nothing has been written."""
+    """Raised by :func:`publish` with the rows that break rules; no table has been written."""
 
-    def __init__(self, message: str, problems: list):
+    def __init__(self, message: str, problems: DataFrame):
         super().__init__(message)
         self.problems = problems
 
@@ -177,12 +178,15 @@ class Library:
             target,
         )
 
-    def publish(self, target: str, max_problems: int = 20) -> DataFrame:
-        """Validate, then replace the fourteen tables under ``target`` parents first."""
-        problems = self.row_checks().limit(max_problems).collect()
-        problems += self.key_checks().limit(max_problems).collect()
-        if problems:
-            raise ValidationError(f"{len(problems)}+ rule violations; nothing was written: {problems[:5]}", problems)
+    def publish(self, target: str) -> DataFrame:
+        """Validate, then replace the fourteen tables under ``target`` parents first. Rows that break a
+        rule are all written beside the checkpoints, and the error names the folder."""
+        folder = f"{default_target(self.spark, 'problems')}/{uuid.uuid4().hex}"
+        for name, found in (("row_checks", self.row_checks()), ("key_checks", self.key_checks())):
+            found.write.parquet(f"{folder}/{name}")
+            problems = self.spark.read.parquet(f"{folder}/{name}")
+            if n := problems.count():
+                raise ValidationError(f"{n} rows break rules, listed in {folder}/{name}; no table was written", problems)
         tables = self.tables()
         return write_tables(self.spark, [(name, tables[name]) for name in TABLE_ORDER], target)
 

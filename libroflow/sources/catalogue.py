@@ -88,6 +88,13 @@ def _fields(line: Column) -> Column:
     return F.split(line, "\t")
 
 
+def only_object(text: Column, schema: T.StructType) -> Column:
+    """The JSON object that ``text`` holds; null when it is malformed, or when anything follows the
+    object. Read as the only element of an array, a second value shows."""
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(found) == 1, F.get(found, 0))
+
+
 def parse_dump_lines(lines: DataFrame) -> DataFrame:
     """Parse every line: the input columns plus ``n_fields, rec`` and ``reason`` (null for
     good lines, else 'too_few_fields' or 'bad_json')."""
@@ -95,7 +102,7 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.select(
         "*",
         F.size(parts).cast("int").alias("n_fields"),
-        F.from_json(F.get(parts, 4), RECORD_SCHEMA).alias("rec"),
+        only_object(F.get(parts, 4), RECORD_SCHEMA).alias("rec"),
     )
     reason = (
         F.when(F.col("n_fields") < 5, F.lit("too_few_fields"))

@@ -11,38 +11,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from libroflow.functions.isbn import split_isbn_list
+from libroflow.sources.catalogue import only_object
 
 CHECKOUT_FIELDS = ("materialtype", "checkoutyear", "checkoutmonth", "checkouts", "title", "isbn")
 
-_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in CHECKOUT_FIELDS]
-    + [T.StructField("_corrupt", T.StringType())]
-)
+_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in CHECKOUT_FIELDS])
 
 # Material types that count as books, compared upper-cased; 'BOOK, ER' is a book.
 BOOK_MEDIA = ("BOOK", "BOOK, ER", "AUDIOBOOK", "EBOOK")
 
 
 def _element_text(line: Column) -> Column:
-    trimmed = F.trim(line)
-    no_lead = F.regexp_replace(trimmed, r"^[\[,]", "")
-    return F.trim(F.regexp_replace(no_lead, r"\]$", ""))
+    space = F.lit(" \t\n\r\f\v")
+    no_lead = F.regexp_replace(F.btrim(line, space), r"^[\[,]", "")
+    return F.btrim(F.regexp_replace(no_lead, r"\]$", ""), space)
 
 
 def parse_checkout_lines(lines: DataFrame) -> DataFrame:
     """``line_no``, the six string fields and ``parsed`` (whether the element is a JSON
     object)."""
     text = _element_text(F.col("line"))
-    rec = F.from_json(text, _SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    rec = only_object(text, _SCHEMA)
     parsed = lines.select("line_no", text.alias("__text"), rec.alias("__rec"))
-    ok = F.col("__text").startswith("{") & F.col("__rec").isNotNull() & F.col("__rec._corrupt").isNull()
+    ok = F.col("__text").startswith("{") & F.col("__rec").isNotNull()
     return parsed.select(
         "line_no", *[F.col("__rec")[f].alias(f) for f in CHECKOUT_FIELDS], ok.alias("parsed")
     )
 
 
 def _int_text(col: Column) -> Column:
-    return F.when(col.rlike(r"^[+-]?\d{1,9}$"), col.cast("int"))
+    return F.when(col.rlike(r"^[+-]?\d+$"), col.try_cast("int"))
 
 
 def checkout_reasons(parsed: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def catalogue_change_feed(
         F.substring_index(F.col("rec.type.key"), "/", -1).alias("record_type"),
         "dump_file",
         "line_no",
-        F.when(F.get(F.split("line", "\t"), 2).rlike(r"^[+-]?\d{1,9}$"), F.get(F.split("line", "\t"), 2).cast("int")).alias("revision"),
+        F.when(F.get(F.split("line", "\t"), 2).rlike(r"^[+-]?\d+$"), F.get(F.split("line", "\t"), 2).try_cast("int")).alias("revision"),
     ).where(F.col("record_key").isNotNull())
     newest = good.groupBy("record_key").agg(
         F.max_by(F.struct("record_type", "dump_file", "line_no", "revision"), F.struct("dump_file", "line_no")).alias("r")

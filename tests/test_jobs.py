@@ -188,7 +188,7 @@ def test_language_detection_recovers_clean_labels(spark):
             rows.append((f"{label}{i}", title, label))
     df = spark.createDataFrame(rows, "key string, title string, label string")
     held = F.abs(F.xxhash64("key")) % 5 == 0
-    model = fit_language_profiles(df.where(~held), "title", "label", min_label_docs=100)
+    model = fit_language_profiles(df.where(~held), "title", "label")
     test = df.where(held)
     pred = detect_language(test, "key", "title", model).join(test, "key")
     n = pred.count()
