@@ -25,9 +25,9 @@ from libroflow.llm.words import blocks, byte_keys, window_keys
 
 LENGTH = 100
 SEED = 32
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 20
 
-REPEATS = "k1 long, k2 long, start int, stop int, key long, shard long, id long"
+REPEATS = "id long, version int, start int, stop int, key long, shard long"
 
 
 def anchors_of(texts: list[str | None], length: int) -> list[pa.Array]:
@@ -92,8 +92,8 @@ def repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     groups = repeat_groups(common_prefixes(codes, order, rank, length, 8), length)
 
     # Earliest first: by text, then by place in it.
-    columns = {c: shard[c].to_numpy() for c in ("id", "k1", "k2", "start", "split", "shard")}
-    text = text_ranks(columns["id"], columns["k2"])
+    columns = {c: shard[c].to_numpy() for c in ("id", "version", "start", "split", "shard")}
+    text = text_ranks(columns["id"], columns["version"])
     place = columns["start"][piece] + np.arange(n) - first[piece]
     when = (text[piece] << 32) + place
     window = room[order] >= length
@@ -104,15 +104,15 @@ def repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
 
     later = np.sort(suffix[again])
     a, b = runs_of(later, piece[later])
-    rows = {c: columns[c][piece[later[a]]] for c in ("k1", "k2", "shard", "id")}
+    rows = {c: columns[c][piece[later[a]]] for c in ("id", "version", "shard")}
     rows |= {"start": place[later[a]], "stop": place[later[b]] + length, "key": np.full(len(a), -1)}
 
     open_ = suffix[~again & columns["split"][piece[suffix]]]
     keys = window_keys(byte_keys(data[:n].tobytes()), length) if len(open_) else np.zeros(0, np.uint64)
-    more = {c: columns[c][piece[open_]] for c in ("k1", "k2", "shard", "id")}
+    more = {c: columns[c][piece[open_]] for c in ("id", "version", "shard")}
     more |= {"start": place[open_], "stop": place[open_] + length, "key": (keys[open_] >> np.uint64(1)).astype(np.int64)}
-    names = ("k1", "k2", "start", "stop", "key", "shard", "id")
-    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+    names = ("id", "version", "start", "stop", "key", "shard")
+    types = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
     return pa.table({c: pa.array(np.append(rows[c], more[c]).astype(t.to_pandas_dtype())) for c, t in zip(names, types, strict=True)})
 
 
@@ -129,7 +129,7 @@ def merge_shards(found: pa.Table) -> pa.Table:
     """Of windows that several shards saw, all but the earliest. Each shard's sorted list is
     looked up in the merged list of those before it."""
     columns = {c: found[c].to_numpy() for c in found.column_names}
-    when = ranks(columns["id"], columns["k2"], columns["start"])
+    when = ranks(columns["id"], columns["version"], columns["start"])
     merged = np.zeros(0, np.int64)  # rows, by key
     repeated = []
     for shard in np.unique(columns["shard"]):
@@ -165,44 +165,44 @@ def strip_bytes(rows: list[dict]) -> list[list]:
 
 
 def with_repeats(docs: DataFrame, id_col: str, text_col: str, length: int, shard_bytes: int) -> DataFrame:
-    """Each row of ``docs`` as ``own``, and as ``row`` its ``text`` with the byte ranges (``start``, ``stop``) that occurred
+    """The other columns of each row of ``docs`` as ``own``, and as ``row`` its ``text`` with the byte ranges (``start``, ``stop``) that occurred
     earlier, or ``copy`` for a text that is a copy of an earlier one."""
     id_ = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63)))
-    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"), id_.alias("id"), F.xxhash64(id_col).alias("k1"), F.xxhash64(text_col, id_col).alias("k2"), F.col(text_col).alias("text"))
-    keys = ["k1", "k2"]
+    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("own"), id_.alias("id"), F.hash(text_col).alias("version"), F.col(text_col).alias("text"))
+    keys = ["id", "version"]  # the second only matters where an id repeats
 
-    whole = texts.where(F.octet_length("text") >= length).select(*keys, "id", F.md5(F.col("text").cast("binary")).alias("digest"))
-    firsts = whole.groupBy("digest").agg(F.min(F.struct("id", "k2")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = whole.join(firsts, "digest").where(F.struct("id", "k2") > F.col("first")).select(*keys).distinct()
+    whole = texts.where(F.octet_length("text") >= length).select(*keys, F.md5(F.col("text").cast("binary")).alias("digest"))
+    firsts = whole.groupBy("digest").agg(F.min(F.struct(*keys)).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = whole.join(firsts, "digest").where(F.struct(*keys) > F.col("first")).select(*keys).distinct()
     copies = saved(copies)
 
     find = column_function(lambda t: stretches_of(t, length), "anchor array<long>, span array<long>, start array<int>, count array<int>")
-    found, name = with_result(texts.select(*keys, "id", "text"), find, "text")
-    runs = found.select(*keys, "id", F.inline(F.arrays_zip(*[F.col(name)[c].alias(c) for c in ("anchor", "span", "start", "count")])))
+    found, name = with_result(texts.select(*keys, "text"), find, "text")
+    runs = found.select(*keys, F.inline(F.arrays_zip(*[F.col(name)[c].alias(c) for c in ("anchor", "span", "start", "count")])))
     anchors, only = with_result(texts.select("text"), column_function(lambda t: anchors_of(t, length), "anchor array<long>"), "text")
     anchors = anchors.select(F.explode(F.col(only)["anchor"]).alias("anchor"))
     frequent = anchors.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
     likely = saved(runs.join(frequent, "anchor").withColumn("stop", F.expr(f"start + count + {length - 1}")).drop("count").join(copies, keys, "left_anti"))
 
     # Of equal stretches, the earliest is searched, and the others are repeats.
-    place = F.struct("id", "k2", "start")
-    readings = saved(likely.groupBy("anchor", "span").agg(F.min(F.struct("id", "k2", "start", "stop", "k1")).alias("lead"), F.count("*").alias("n")))
-    again = likely.join(readings.where("n > 1"), ["anchor", "span"]).where(place > F.struct("lead.id", "lead.k2", "lead.start")).select(*keys, "start", "stop")
+    place = F.struct(*keys, "start")
+    readings = saved(likely.groupBy("anchor", "span").agg(F.min(F.struct(*keys, "start", "stop")).alias("lead"), F.count("*").alias("n")))
+    again = likely.join(readings.where("n > 1"), ["anchor", "span"]).where(place > F.struct("lead.id", "lead.version", "lead.start")).select(*keys, "start", "stop")
 
     # Anchors with several readings; one whose readings fill more than a shard is split.
     stretch = 3 * length // 2
     several = saved(readings.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
     shards = 1 + stretch * (several.agg(F.sum("n")).first()[0] or 0) // shard_bytes
     parts = F.ceil(F.col("n") * stretch / shard_bytes)
-    shard = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("k1", "k2", "start"), parts)), F.lit(shards)).cast("int")
+    shard = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64(*keys, "start"), parts)), F.lit(shards)).cast("int")
     searched = (
         readings.select("anchor", "lead.*").join(several, "anchor")
         .select(*keys, F.struct("start", "stop", shard.alias("shard"), (parts > 1).alias("split")).alias("s"))
         .groupBy(*keys).agg(F.collect_list("s").alias("s")))
     chosen = texts.join(searched.hint("shuffle_hash"), keys)
-    chosen = chosen.select(*keys, "id", "s", F.struct("text", F.col("s.start").alias("start"), F.col("s.stop").alias("stop")).alias("row"))
+    chosen = chosen.select(*keys, "s", F.struct("text", F.col("s.start").alias("start"), F.col("s.stop").alias("stop")).alias("row"))
     chosen, name = with_result(chosen, column_function(cut_out, "bytes array<binary>"), "row")
-    dealt = chosen.select(*keys, "id", F.inline(F.arrays_zip("s", F.col(name)["bytes"].alias("bytes")))).select(*keys, "id", "s.*", "bytes").drop("stop")
+    dealt = chosen.select(*keys, F.inline(F.arrays_zip("s", F.col(name)["bytes"].alias("bytes")))).select(*keys, "s.*", "bytes").drop("stop")
     repeats = saved(dealt.groupBy("shard").applyInArrow(lambda t: repeats_in_shard(t, length), REPEATS))
 
     across = repeats.where("key >= 0").groupBy(F.pmod("key", F.lit(shards))).applyInArrow(merge_shards, REPEATS)
