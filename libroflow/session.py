@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings the jobs are designed for: adaptive execution (runtime broadcast, partition
-# coalescing and skew-join splitting), zone-free timestamps, and Arrow for the heavy-hitter
-# summary, the one step that runs Python over Arrow batches.
+# coalescing and skew-join splitting), zone-free timestamps, and Arrow for steps that run Python.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
