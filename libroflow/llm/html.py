@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from libroflow.llm.columns import column_function, with_result
 from libroflow.llm.suffixes import common_prefixes, repeat_groups, suffix_array
+from libroflow.llm.tables import saved
 from libroflow.llm.words import covered, find_words
-from libroflow.session import ensure_checkpoint_root
 
 MIN_RUN = 5  # words
 PAGES_PER_SHARD = 5000
@@ -141,11 +141,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     A host with more than ``pages_per_shard`` pages is read in shards; what thousands of its pages
     share recurs in each."""
-    ensure_checkpoint_root(pages.sparkSession)
     cut = column_function(lambda texts: [[page_blocks(t) for t in texts]], "blocks array<struct<text: string, main: boolean, aside: boolean>>")
     found, name = with_result(pages.select(id_col, url_col, html_col), cut, html_col)
-    rows = found.select(
-        F.expr("uuid()").alias("row"), F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(name)["blocks"].alias("blocks")).checkpoint()
+    rows = saved(found.select(
+        F.expr("uuid()").alias("row"), F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(name)["blocks"].alias("blocks")))
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     outside = rows.where(F.exists("blocks", lambda b: ~b["main"])).select(
@@ -165,4 +164,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     text = F.expr("""array_join(filter(transform(blocks, (b, i) -> case
         when b.main and not b.aside then b.text
         when not b.aside and not exists(blocks, c -> c.main) then kept[i] end), t -> t is not null), '\\n')""")
-    return rows.join(kept, "row", "left").select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
+    # Pages with an article need nothing from the others and stay where they are.
+    article = F.exists("blocks", lambda b: b["main"])
+    with_article = rows.where(article).withColumn("kept", F.lit(None).cast("map<int, string>"))
+    return with_article.unionByName(rows.where(~article).join(kept, "row", "left")).select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
