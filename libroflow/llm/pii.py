@@ -8,6 +8,7 @@ without a country code counts only near a word such as "phone".
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,21 +16,23 @@ from pyspark.sql import functions as F
 
 from libroflow.llm.columns import column_function, with_result
 
-KINDS = ("email", "ip", "card", "phone", "iban")
+KINDS = ("email", "ip", "card", "phone", "local_phone", "iban")
 # Those that their form alone makes certain.
 FORMS = ("email", "ip", "card", "phone")
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.3
-SCORES = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.7}
-LOCAL_PHONE_SCORE = 0.3
+SCORES = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "local_phone": 0.3, "iban": 0.7}
+PLACEHOLDERS = {kind: f"<{kind.upper()}>" for kind in KINDS} | {"local_phone": "<PHONE>"}
 
+PHONE_WORDS = re.compile(r"\b(?:phone|tel|telephone|telefon|teléfono|téléphone|mobile|call|fax)\b", re.I)
 # Words that make a span nearby more likely to be of the kind.
 CONTEXT = {
     "email": re.compile(r"\b(?:e-?mail|mail|contact)\b", re.I),
     "ip": re.compile(r"\b(?:ip|address|host|server)\b", re.I),
     "card": re.compile(r"\b(?:card|credit|debit|visa|mastercard|payment)\b", re.I),
-    "phone": re.compile(r"\b(?:phone|tel|telephone|telefon|teléfono|téléphone|mobile|call|fax)\b", re.I),
+    "phone": PHONE_WORDS,
+    "local_phone": PHONE_WORDS,
     "iban": re.compile(r"\b(?:iban|bank|account|konto|compte|cuenta)\b", re.I),
 }
 # Length of an IBAN by country.
@@ -111,6 +114,17 @@ def ibans(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def outside(matches: Iterable[re.Match], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans of those ``matches`` (in order) that overlap none of ``taken``."""
+    found, reach, i, taken = [], 0, 0, sorted(taken)
+    for m in matches:
+        while i < len(taken) and taken[i][0] < m.end():
+            reach, i = max(reach, taken[i][1]), i + 1
+        if reach <= m.start():
+            found.append(m.span())
+    return found
+
+
 def find_spans(text: str | None, min_score: float = MIN_SCORE) -> list[Span]:
     """All spans of personal data that score ``min_score`` or more, by kind and then start. Spans
     of one kind don't overlap. A null text counts as empty."""
@@ -123,9 +137,8 @@ def find_spans(text: str | None, min_score: float = MIN_SCORE) -> list[Span]:
         phones = [m.span() for m in PHONE.finditer(text) if 9 <= len(digits_of(m.group())) <= 15] if "+" in text else []
         proposed += [("phone", *span, SCORES["phone"]) for span in phones]
         accounts = ibans(text)
-        taken = sorted([(a, b) for _, a, b, _ in proposed] + accounts)
-        proposed += [("phone", *m.span(), LOCAL_PHONE_SCORE) for m in LOCAL_PHONE.finditer(text)
-                     if not any(a < m.end() and m.start() < b for a, b in taken)]
+        taken = [(a, b) for _, a, b, _ in proposed] + accounts
+        proposed += [("local_phone", *span, SCORES["local_phone"]) for span in outside(LOCAL_PHONE.finditer(text), taken)]
         proposed += [("iban", a, b, SCORES["iban"]) for a, b in accounts]
     spans = []
     for kind, start, end, score in proposed:
@@ -137,14 +150,14 @@ def find_spans(text: str | None, min_score: float = MIN_SCORE) -> list[Span]:
 
 
 def redact(text: str | None, spans: list[Span]) -> str | None:
-    """``text`` with each span replaced by its kind in angle brackets; of overlapping spans,
+    """``text`` with each span replaced by its kind's placeholder; of overlapping spans,
     the one that starts first names them all."""
     if not text or not spans:
         return text
     out, done = [], 0
     for s in sorted(spans, key=lambda s: (s.start, -s.end)):
         if s.start >= done:
-            out += [text[done:s.start], f"<{s.kind.upper()}>"]
+            out += [text[done:s.start], PLACEHOLDERS[s.kind]]
         done = max(done, s.end)
     return "".join([*out, text[done:]])
 

@@ -83,10 +83,11 @@ def test_personal_data(spark):
     spans = pii.find_spans(text)
     assert [(s.kind, text[s.start:s.end]) for s in spans] == [
         ("email", ".b+c@d-e.org.uk"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+49 (30) 1234-5678"),
-        ("phone", "030 123 4567"), ("iban", "DE89 3704 0044 0532 0130 00")]
+        ("local_phone", "030 123 4567"), ("iban", "DE89 3704 0044 0532 0130 00")]
     assert pii.redact(text, spans).startswith("Mail é<EMAIL>, ip <IP> or 1.2.3.999, card <CARD>, <PHONE>; IBAN <IBAN>. Tel <PHONE>")
     assert not pii.find_spans("4111 1111 1111 1112 and DE88 3704 0044 0532 0130 00 and 030 123 4567")
     assert [s.kind for s in pii.find_spans("a@b.c+d@e.f")] == ["email", "email"]
+    assert len(pii.find_spans("Tel 030 123 4567, " * 30_000)) == 30_000
     for long in ("1" * 300_000, "a" * 300_000, "+1" + " " * 300_000, "1." * 200_000, "@" * 300_000):
         pii.find_spans(long)  # linear time
     rows = spark.createDataFrame([(1, text, "x", "y"), (2, None, "x", "y")], DOCS)
