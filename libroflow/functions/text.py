@@ -1,13 +1,14 @@
 """Text cleaning for titles, names, publishers and subjects.
 
-Every function is a Catalyst expression. HTML entities are decoded on the JVM by the HTML 4
-decoder that ships with Spark (commons-text), called through Spark's ``reflect`` function, and
-only for strings holding ``&``; ``&apos;``, which HTML 4 lacks, is mapped first. Legacy
-entities written without their semicolon (``&amp`` alone) are left as they are.
+Every function is a Catalyst expression, but for HTML entities: Spark has no decoder for HTML 5, so
+texts that hold ``&`` pass through Python's in Arrow batches.
 """
 
 from __future__ import annotations
 
+import html
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,13 +21,16 @@ _DELETE_RE = r'&NewLine;|&#13;|&#10;|"|&quot;|\\'
 _TRIM_CLASS = r"[\s!\"#$%&'*+,\-./:;<=>?@\\^_`|~]"
 _TRIM_RE = f"^{_TRIM_CLASS}+|{_TRIM_CLASS}+$"
 
-_DECODER = "org.apache.commons.text.StringEscapeUtils"
+
+def _unescape(texts: pa.Array) -> pa.Array:
+    return pa.array([None if t is None else html.unescape(t) for t in texts.to_pylist()], pa.string())
 
 
 def decode_entities(col: Column) -> Column:
-    """Decode HTML entities (named, decimal and hex)."""
-    decoded = F.reflect(F.lit(_DECODER), F.lit("unescapeHtml4"), F.replace(col, F.lit("&apos;"), F.lit("'")))
-    return F.when(col.contains("&"), decoded).otherwise(col)
+    """Decode HTML entities (named, decimal and hex) as browsers do, with or without semicolon."""
+    # Marked as non-deterministic, it runs once for each row however often the result is read.
+    decode = F.arrow_udf(_unescape, "string").asNondeterministic()
+    return F.coalesce(decode(F.when(col.contains("&"), col)), col)
 
 
 def clean_text(col: Column) -> Column:

@@ -6,7 +6,8 @@ Kaushik, ICDE 2006; Bayardo, Ma and Srikant, WWW 2007) is exact for a Jaccard th
 ``t``: order all tokens by document frequency, rarest first; two sets with Jaccard at least
 ``t`` must share a token among the first ``|x| - ceil(t * |x|) + 1`` tokens of each. Only
 those prefix tokens are joined, which keeps frequent tokens out of the join, and every
-candidate pair is then verified on its full sets.
+candidate pair is then verified on its full sets. Of these pairs, most are ruled out before that by
+their sizes and by where the shared token stands: what follows it is all they can still share.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 
 
 def _prefixes(sets: DataFrame, id_col: str, freq: DataFrame, threshold: float) -> DataFrame:
-    """``id_col, token`` for the prefix tokens of every set."""
+    """``id_col, token`` for the prefix tokens of every set, with its size as ``n`` and the number of its
+    tokens from this one on as ``left``."""
     n = F.size("tokens")
     # The small epsilon keeps 0.3 * 10 from rounding up to 4 in binary floating point.
     keep = n - F.ceil(F.lit(threshold) * n - F.lit(1e-9)) + 1
-    toks = sets.select(id_col, keep.alias("__keep"), F.explode("tokens").alias("token")).join(freq, "token")
+    toks = sets.select(id_col, n.alias("n"), keep.alias("__keep"), F.explode("tokens").alias("token")).join(freq, "token")
     rank = F.row_number().over(Window.partitionBy(id_col).orderBy("__df", "token"))
-    return toks.withColumn("__rn", rank).where(F.col("__rn") <= F.col("__keep")).select(id_col, "token")
+    return toks.withColumn("__rn", rank).where(F.col("__rn") <= F.col("__keep")).select(
+        id_col, "token", "n", (F.col("n") - F.col("__rn") + 1).alias("left")
+    )
 
 
 def jaccard_join(left: DataFrame, left_id: str, right: DataFrame, right_id: str, threshold: float) -> DataFrame:
@@ -38,9 +42,12 @@ def jaccard_join(left: DataFrame, left_id: str, right: DataFrame, right_id: str,
         .groupBy("token")
         .agg(F.count(F.lit(1)).alias("__df"))
     )
+    # Similar sets share at least this many tokens, all of them from their first shared one on.
+    needed = F.lit(threshold / (1 + threshold)) * (F.col("l.n") + F.col("r.n")) - F.lit(1e-9)
     cand = (
-        _prefixes(lsets, left_id, freq, threshold)
-        .join(_prefixes(rsets, right_id, freq, threshold), "token")
+        _prefixes(lsets, left_id, freq, threshold).alias("l")
+        .join(_prefixes(rsets, right_id, freq, threshold).alias("r"), "token")
+        .where(F.least("l.left", "r.left") >= needed)
         .select(left_id, right_id)
         .distinct()
     )

@@ -34,16 +34,11 @@ def _statuses(spark: SparkSession, files: Iterable[str]) -> list[list]:
         by_parent.setdefault(f.rsplit("/", 1)[0], set()).add(f)
     out = []
     for parent, wanted in sorted(by_parent.items()):
-        try:
-            fs, p = hadoop_path(spark, parent)
-            # Listed paths and input paths may spell the scheme differently (file:/ and
-            # file:///), so files are matched by name within their folder.
-            seen = {st.getPath().getName(): (int(st.getLen()), int(st.getModificationTime())) for st in fs.listStatus(p)}
-        except Exception:
-            seen = {}
-        for f in sorted(wanted):
-            size, mtime = seen.get(hadoop_path(spark, f)[1].getName(), (-1, -1))
-            out.append([f, size, mtime])
+        fs, p = hadoop_path(spark, parent)
+        # Listed paths and input paths may spell the scheme differently (file:/ and
+        # file:///), so files are matched by name within their folder.
+        seen = {st.getPath().getName(): (int(st.getLen()), int(st.getModificationTime())) for st in fs.listStatus(p)}
+        out += [[f, *seen[hadoop_path(spark, f)[1].getName()]] for f in sorted(wanted)]
     return out
 
 

@@ -34,13 +34,15 @@ from libroflow.functions.text import (
     strip_brackets,
 )
 from libroflow.functions.vectors import cosine, mean_of, unit
+from libroflow.operators.chains import follow_chains
 from libroflow.operators.components import connected_components
+from libroflow.operators.joins import hot_key_join
 from libroflow.operators.keys import dense_ids, first_by, number_rows
 from libroflow.operators.langdetect import LanguageProfiles, detect_language, fit_language_profiles
-from libroflow.operators.lookups import read_small
 from libroflow.operators.stages import StageStore, fingerprint
 from libroflow.sources.catalogue import (
     DEFAULT_DUMP_PATTERN,
+    author_key,
     catalogue_rejects,
     good_records,
     latest_dump_lines,
@@ -56,12 +58,9 @@ UKRAINIAN = "ukr"
 _LAST = 1 << 62
 
 
-def transliterate(col: Column, rules: list[tuple[str, str]]) -> Column:
-    """Apply literal replacements in order, each to the text produced so far."""
-    if not rules:
-        return col
-    lit_rules = F.array(*[F.struct(F.lit(s).alias("s"), F.lit(t).alias("t")) for s, t in rules])
-    return F.aggregate(lit_rules, col, lambda acc, r: F.replace(acc, r["s"], r["t"]))
+def transliterate(col: Column, rules: Column) -> Column:
+    """Apply ``rules``, an array of literal replacements, in order, each to the text produced so far."""
+    return F.aggregate(rules, col, lambda acc, r: F.replace(acc, r["source"], r["target"]))
 
 
 class CatalogueJob:
@@ -213,11 +212,12 @@ class CatalogueJob:
         return self.editions.select("line_no", "title")
 
     @cached_property
-    def isbn_normalize(self) -> DataFrame:
-        exploded = self.editions.select("line_no", F.posexplode("isbn_list").alias("position", "c"))
+    def _edition_isbns(self) -> DataFrame:
+        exploded = self.editions.select("line_no", "work_key", F.posexplode("isbn_list").alias("position", "c"))
         cleaned = F.col("c.cleaned")
         return exploded.select(
             "line_no",
+            "work_key",
             F.col("position").cast("int").alias("position"),
             F.col("c.raw").alias("raw"),
             isbn_fn.to_isbn13(cleaned).alias("isbn"),
@@ -225,6 +225,10 @@ class CatalogueJob:
             (F.col("position") == 0).alias("is_primary"),
         )
 
+    @cached_property
+    def isbn_normalize(self) -> DataFrame:
+        return self._edition_isbns.drop("work_key")
+
     @cached_property
     def publish_year_extract(self) -> DataFrame:
         return self.editions.where(F.col("publish_date").isNotNull()).select(
@@ -234,26 +238,23 @@ class CatalogueJob:
         )
 
     # -- languages ----------------------------------------------------------------------------
-    @cached_property
-    def _code_rows(self) -> list[tuple[str, str | None]]:
-        return [(r["old_code"], r["new_code"]) for r in read_small(self.code_map.select("old_code", "new_code"))]
-
-    def map_language(self, code: Column) -> Column:
-        """Old codes become current ones; codes mapped to null are excluded (null); unknown
-        codes pass unchanged."""
-        rows = self._code_rows
-        if not rows:
-            return code
-        mapping = F.create_map(*[x for o, n in rows for x in (F.lit(o), F.lit(n).cast("string"))])
-        known = F.map_contains_key(mapping, code)
-        return F.when(code.isNull(), F.lit(None).cast("string")).when(known, F.try_element_at(mapping, code)).otherwise(code)
+    def _with_language(self, rows: DataFrame, code: Column, name: str) -> DataFrame:
+        """``rows`` with the current code for ``code`` as ``name``: old codes are replaced, those mapped to
+        null are excluded (null), and unknown ones pass unchanged."""
+        known = self.code_map.where(F.col("old_code").isNotNull()).groupBy(F.col("old_code").alias("__code")).agg(
+            F.min("new_code").alias("__current"), F.lit(True).alias("__known")
+        )
+        current = F.when(F.col("__known"), F.col("__current")).otherwise(F.col("__code"))
+        return rows.withColumn("__code", code).join(known, "__code", "left").withColumn(name, current).drop(
+            "__code", "__current", "__known"
+        )
 
     @cached_property
     def language_training(self) -> DataFrame:
         """Editions whose declared language maps to a code: (line_no, edition_key, title, label)."""
-        label = self.map_language(F.col("declared"))
-        return self.editions.where(F.col("declared").isNotNull() & F.col("title").isNotNull()).select(
-            "line_no", "edition_key", "title", label.alias("label")
+        rows = self.editions.where(F.col("declared").isNotNull() & F.col("title").isNotNull())
+        return self._with_language(rows, F.col("declared"), "label").select(
+            "line_no", "edition_key", "title", "label"
         ).where(F.col("label").isNotNull())
 
     @cached_property
@@ -268,45 +269,67 @@ class CatalogueJob:
             lambda: detect_language(undeclared, "line_no", "title", self.language_profiles, self.detect_min_margin),
         )
 
+    # -- admission and candidate rows ---------------------------------------------------------------
+    @cached_property
+    def judged_editions(self) -> DataFrame:
+        """Edition records with their ``language_id`` and ``reject_reason``: the first rule that keeps them
+        from becoming works."""
+        def build():
+            detected = self.title_language_detect.withColumnRenamed("language_id", "__detected")
+            rows = self.editions.join(detected, "line_no", "left")
+            rows = self._with_language(rows, F.coalesce("declared", "__detected"), "language_id")
+            reason = (
+                F.when(F.coalesce(F.col("title"), F.lit("")) == "", F.lit("no_title"))
+                .when(F.col("language_id").isNull(), F.lit("no_language"))
+                .when(F.coalesce(F.size("isbn_list"), F.lit(0)) == 0, F.lit("no_isbn"))
+            )
+            return rows.drop("__detected").withColumn("reject_reason", reason)
+        return self._get("judged_editions", build)
+
     @cached_property
     def edition_languages(self) -> DataFrame:
-        detected = self.title_language_detect.withColumnRenamed("language_id", "__detected")
-        code = F.coalesce(F.col("declared"), F.col("__detected"))
-        return (
-            self.editions.select("line_no", "declared")
-            .join(detected, "line_no", "left")
-            .select("line_no", "declared", self.map_language(code).alias("language_id"))
-        )
+        return self.judged_editions.select("line_no", "declared", "language_id")
 
-    # -- admission and candidate rows ---------------------------------------------------------------
     @cached_property
     def edition_admission(self) -> DataFrame:
-        langs = self.edition_languages.select("line_no", "language_id")
-        reason = (
-            F.when(F.coalesce(F.col("title"), F.lit("")) == "", F.lit("no_title"))
-            .when(F.col("language_id").isNull(), F.lit("no_language"))
-            .when(F.coalesce(F.size("isbn_list"), F.lit(0)) == 0, F.lit("no_isbn"))
-        )
-        return self.editions.join(langs, "line_no").select("line_no", "edition_key", reason.alias("reject_reason"))
+        return self.judged_editions.select("line_no", "edition_key", "reject_reason")
+
+    @cached_property
+    def _translit(self) -> Column:
+        """All transliteration rules in order, as one array."""
+        if self.translit_rules is None:
+            return F.array().cast("array<struct<pos: int, source: string, target: string>>")
+        return self.translit_rules.agg(F.array_sort(F.collect_list(F.struct("pos", "source", "target")))).scalar()
 
     @cached_property
     def admitted(self) -> DataFrame:
-        """Admitted editions with their language, pages and year filled."""
-        def build():
-            ok = self.edition_admission.where(F.col("reject_reason").isNull()).select("line_no")
-            langs = self.edition_languages.select("line_no", "language_id")
-            e = self.editions.join(ok, "line_no", "left_semi").join(langs, "line_no")
-            pages = measures.parse_pages(F.col("number_of_pages"))
-            year = measures.extract_year(F.col("publish_date"), self.as_of_year)
-            return e.select(
+        """Admitted editions with their pages, year and weight filled and their texts transliterated."""
+        pages = measures.parse_pages(F.col("number_of_pages"))
+        year = measures.extract_year(F.col("publish_date"), self.as_of_year)
+        parsed = F.col("parsed_kg")
+        estimated = parsed.isNull() | (parsed > F.lit(self.weight_cap))
+        ukrainian, publisher = F.col("language_id") == UKRAINIAN, F.col("publisher_clean")
+        return (
+            self.judged_editions.where(F.col("reject_reason").isNull())
+            .select(
                 "*",
                 measures.impute_pages(pages, self.seed, F.col("edition_key")).alias("pages"),
                 pages.isNull().alias("pages_imputed"),
                 measures.impute_year(year, self.seed, F.col("edition_key")).alias("release_year"),
                 year.isNull().alias("year_imputed"),
                 measures.parse_weight_kg(F.col("weight")).alias("parsed_kg"),
+                self._translit.alias("__rules"),
             )
-        return self._get("admitted", build)
+            .withColumns({
+                "estimated": estimated,
+                "weight": F.when(estimated, measures.weight_from_pages(F.col("pages"), self.weight_offset)).otherwise(parsed),
+                "title_out": F.when(ukrainian, transliterate(F.col("title"), F.col("__rules"))).otherwise(F.col("title")),
+                "publisher_out": F.when(
+                    ukrainian & (publisher != OTHER_PUBLISHER), transliterate(publisher, F.col("__rules"))
+                ).otherwise(publisher),
+            })
+            .drop("__rules")
+        )
 
     @cached_property
     def impute_pages_years(self) -> DataFrame:
@@ -314,33 +337,16 @@ class CatalogueJob:
 
     @cached_property
     def edition_weights(self) -> DataFrame:
-        parsed = F.col("parsed_kg")
-        estimated = parsed.isNull() | (parsed > F.lit(self.weight_cap))
-        weight = F.when(estimated, measures.weight_from_pages(F.col("pages"), self.weight_offset)).otherwise(parsed)
-        return self.admitted.select("line_no", "parsed_kg", weight.alias("weight"), estimated.alias("estimated"))
-
-    @cached_property
-    def _translit(self) -> list[tuple[str, str]]:
-        if self.translit_rules is None:
-            return []
-        rows = read_small(self.translit_rules.select("pos", "source", "target"))
-        return [(r["source"], r["target"]) for r in sorted(rows, key=lambda r: r["pos"])]
-
-    @cached_property
-    def _publisher_clean(self) -> Column:
-        """The first publisher cleaned like a title part, words capitalised, or 'Other'."""
-        return F.col("publisher_clean")
+        return self.admitted.select("line_no", "parsed_kg", "weight", "estimated")
 
     @cached_property
     def title_transliterate(self) -> DataFrame:
-        pub = self._publisher_clean
-        rows = self.admitted.where(F.col("language_id") == UKRAINIAN)
-        return rows.select(
+        return self.admitted.where(F.col("language_id") == UKRAINIAN).select(
             "line_no",
             F.col("title").alias("title_in"),
-            transliterate(F.col("title"), self._translit).alias("title_out"),
-            pub.alias("publisher_in"),
-            F.when(pub == OTHER_PUBLISHER, pub).otherwise(transliterate(pub, self._translit)).alias("publisher_out"),
+            "title_out",
+            F.col("publisher_clean").alias("publisher_in"),
+            "publisher_out",
         )
 
     @cached_property
@@ -374,12 +380,7 @@ class CatalogueJob:
     @cached_property
     def edition_rows(self) -> DataFrame:
         def build():
-            a = self.admitted.drop("weight").join(self.edition_weights.select("line_no", "weight"), "line_no")
-            a = a.join(self._ids("work", "work_key", "work_id"), "work_key")
-            ukr = F.col("language_id") == UKRAINIAN
-            pub = self._publisher_clean
-            title = F.when(ukr, transliterate(F.col("title"), self._translit)).otherwise(F.col("title"))
-            pub_out = F.when(ukr & (pub != OTHER_PUBLISHER), transliterate(pub, self._translit)).otherwise(pub)
+            a = self.admitted.join(self._ids("work", "work_key", "work_id"), "work_key")
             return a.select(
                 "line_no",
                 "edition_key",
@@ -387,8 +388,8 @@ class CatalogueJob:
                 "work_id",
                 isbn_fn.to_isbn13(F.get(F.col("isbn_list"), 0)["cleaned"]).alias("isbn"),
                 "language_id",
-                title.alias("title"),
-                pub_out.alias("publisher_name"),
+                F.col("title_out").alias("title"),
+                F.col("publisher_out").alias("publisher_name"),
                 F.col("pages").cast("int").alias("pages"),
                 F.col("weight").cast("double").alias("weight"),
                 F.col("release_year").cast("int").alias("release_year"),
@@ -545,8 +546,7 @@ class CatalogueJob:
 
     @cached_property
     def author_refs(self) -> DataFrame:
-        ok = self.edition_admission.where(F.col("reject_reason").isNull()).select("line_no")
-        editions = self.editions.join(ok, "line_no", "left_semi").select(
+        editions = self.judged_editions.where(F.col("reject_reason").isNull()).select(
             "line_no", "work_key", "authors", F.lit("edition").alias("source")
         )
         works = self.records.where(F.col("record_type") == "work").select(
@@ -555,14 +555,8 @@ class CatalogueJob:
         refs = editions.unionByName(works).select(
             "line_no", "work_key", "source", F.posexplode("authors").alias("position", "a")
         )
-        author = F.col("a.author")
-        key = (
-            F.when(author.startswith("{"), F.get_json_object(author, "$.key"))
-            .when(author.isNotNull(), author)
-            .otherwise(F.col("a.key"))
-        )
         return (
-            refs.select("line_no", F.col("position").cast("int").alias("position"), "work_key", key.alias("author_key"), "source")
+            refs.select("line_no", F.col("position").cast("int").alias("position"), "work_key", author_key(F.col("a")).alias("author_key"), "source")
             .where(F.col("author_key").isNotNull())
             .join(self._ids("work", "work_key", "work_id"), "work_key")
             .select("line_no", "position", "work_id", "author_key", "source")
@@ -614,43 +608,28 @@ class CatalogueJob:
         return tokens.join(vecs, "token").groupBy(text_col).agg(mean_of(F.collect_list("u")).alias("vec"))
 
     @cached_property
-    def _theme_rows(self) -> list:
-        themes = self.subject_themes
-        per_theme = themes.groupBy("theme").agg(
+    def _themes(self) -> DataFrame:
+        """One row: all themes with a vector, as an array."""
+        per_theme = self.subject_themes.groupBy("theme").agg(
             F.min("pos").alias("pos"), F.max_by("subject", "pos").alias("subject")
         )
         vecs = self._phrase_vectors(per_theme.select("theme"), "theme")
-        return read_small(per_theme.join(vecs, "theme").select("theme", "pos", "subject", "vec"))
+        return per_theme.join(vecs, "theme").agg(F.collect_list(F.struct("pos", "theme", "subject", "vec")))
 
     @cached_property
     def subject_theme_match(self) -> DataFrame:
         terms = self.work_subject_terms.select("subject_term").distinct()
-        rows = self._theme_rows
-        vecs = self._phrase_vectors(terms, "subject_term")
-        if rows:
-            themes = F.array(
-                *[
-                    F.struct(
-                        F.lit(r["pos"]).alias("pos"),
-                        F.lit(r["theme"]).alias("theme"),
-                        F.lit(r["subject"]).alias("subject"),
-                        F.array(*[F.lit(float(v)) for v in r["vec"]]).alias("vec"),
-                    )
-                    for r in rows
-                ]
-            )
-            scored = F.transform(
-                themes,
-                lambda t: F.struct(
-                    cosine(F.col("vec"), t["vec"]).alias("sim"),
-                    (-t["pos"]).alias("neg_pos"),
-                    t["theme"].alias("theme"),
-                    t["subject"].alias("subject"),
-                ),
-            )
-            best = vecs.select("subject_term", F.array_max(scored).alias("b"))
-        else:
-            best = vecs.select("subject_term", F.lit(None).cast("struct<sim:double,neg_pos:int,theme:string,subject:string>").alias("b"))
+        vecs = self._phrase_vectors(terms, "subject_term").withColumn("__themes", self._themes.scalar())
+        scored = F.transform(
+            "__themes",
+            lambda t: F.struct(
+                cosine(F.col("vec"), t["vec"]).alias("sim"),
+                (-t["pos"]).alias("neg_pos"),
+                t["theme"].alias("theme"),
+                t["subject"].alias("subject"),
+            ),
+        )
+        best = vecs.select("subject_term", F.array_max(scored).alias("b"))
         return terms.join(best, "subject_term", "left").select(
             "subject_term",
             F.col("b.theme").alias("theme"),
@@ -668,15 +647,18 @@ class CatalogueJob:
         )
 
     @cached_property
-    def work_subject_table(self) -> DataFrame:
+    def classified_works(self) -> DataFrame:
+        """``work_id, subject_id`` for every subject that a term of the work belongs to."""
         def build():
             subjects = self.subject_table.select(F.col("subject_name").alias("subject"), "subject_id")
-            matched = (
-                self.work_subject_terms.join(self.subject_theme_match.where(F.col("subject").isNotNull()), "subject_term")
-                .join(subjects, "subject")
-                .select("work_id", "subject_id")
-                .distinct()
-            )
+            terms = self.subject_theme_match.where(F.col("subject").isNotNull()).join(subjects, "subject")
+            return hot_key_join(self.work_subject_terms, terms, "subject_term").select("work_id", "subject_id").distinct()
+        return self._get("classified_works", build)
+
+    @cached_property
+    def work_subject_table(self) -> DataFrame:
+        def build():
+            matched = self.classified_works
             n_subjects = self.subject_table.count()
             unmatched = self.work_table.select("work_id").join(matched, "work_id", "left_anti")
             fallback = unmatched.select(
@@ -686,13 +668,31 @@ class CatalogueJob:
             return matched.unionByName(fallback)
         return self._get("work_subject_table", build)
 
+    # -- redirects ----------------------------------------------------------------------------------
+    @cached_property
+    def redirect_targets(self) -> DataFrame:
+        """Where the redirects of merged records lead: ``source_key, target_key, n_steps, status``."""
+        keyed = self.records.where(F.col("key").isNotNull())
+        newest = keyed.where(F.col("record_type") == "redirect").groupBy(F.col("key").alias("source")).agg(
+            F.max_by("location", "line_no").alias("target")
+        )
+        live = keyed.where(F.col("record_type").isin("edition", "work", "author")).select(
+            F.col("key").alias("target"), F.lit(True).alias("live")
+        ).distinct()
+        status = F.when(F.col("loop"), "loop").when(F.col("live"), "found").otherwise("missing")
+        return hot_key_join(follow_chains(newest), live, "target", "left").select(
+            F.col("source").alias("source_key"),
+            F.col("target").alias("target_key"),
+            F.when(F.col("target").isNotNull(), F.col("steps")).alias("n_steps"),
+            status.alias("status"),
+        )
+
     # -- ISBN index and duplicate groups ------------------------------------------------------------------
     @cached_property
     def isbn_index(self) -> DataFrame:
         surviving = self.work_table.select("work_id")
         claims = (
-            self.isbn_normalize.join(self.editions.select("line_no", "work_key"), "line_no")
-            .join(self._ids("work", "work_key", "work_id"), "work_key")
+            self._edition_isbns.join(self._ids("work", "work_key", "work_id"), "work_key")
             .join(surviving, "work_id", "left_semi")
             .select("isbn", "work_id", "is_primary")
         )
@@ -706,8 +706,7 @@ class CatalogueJob:
         """(work_id, isbn) for every ISBN of every candidate work row's work."""
         works = self.edition_rows.select("work_key", "work_id").distinct()
         return (
-            self.isbn_normalize.join(self.editions.select("line_no", "work_key"), "line_no")
-            .join(works, "work_key")
+            self._edition_isbns.join(works, "work_key")
             .select("work_id", "isbn")
             .distinct()
         )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,17 @@ from pyspark.sql import functions as F
 from libroflow.functions.trigrams import trigram_set
 from libroflow.operators import sketches
 from libroflow.operators.similarity import jaccard_join
-from libroflow.plans import maintenance, reports
+from libroflow.plans import maintenance, reports, warehouse
 from libroflow.plans.catalogue import DEFAULT_AS_OF
 from libroflow.plans.library import catalogue_job, lending_job
 from libroflow.plans.publish import Library, default_target, write_tables
 from libroflow.sources.csv_io import read_table_csv, write_table_csv
+from libroflow.sources.raw_files import newest_files, read_feed
 from libroflow.sources.tables import TableFolder
 
 DEFAULT_DELETE_LANGUAGES = ("lat",)
+# Later than any row of a build with default parameters, so that the edits count as changes.
+DEFAULT_EDITED_AT = "2026-01-02 00:00:00"
 
 
 # -- reports ------------------------------------------------------------------------------------
@@ -85,6 +89,27 @@ def overdue_loans(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
     return reports.overdue_loans(lend.loan_table, lend.loan_return_table, as_of, max_days)
 
 
+def redirect_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """The record that each merged record's redirects lead to."""
+    return catalogue_job(spark, folder).redirect_targets
+
+
+def subject_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subject's share of checkouts compared with its share of the collection."""
+    lend = lending_job(spark, folder)
+    return reports.subject_use(lend.cat.subject_table, lend.cat.classified_works, lend.checkout_work_match)
+
+
+def work_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One document per work for the web catalogue's search and filters."""
+    lib = Library(spark, folder)
+    cat, lend = lib.cat, lib.lend
+    return reports.work_documents(
+        lib.work, lib.inputs.language_list, cat.publisher_table, cat.author_table, cat.work_author_table, cat.subject_table,
+        cat.work_subject_table, lend.rating_table, lend.listing_table,
+        reports.available_copies(lend.inventory_items, lend.loan_table, lend.loan_return_table))
+
+
 def language_table_build(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """The language table, written as the next version of ``{target}/lang`` and returned."""
     t = TableFolder(spark, folder)
@@ -139,6 +164,40 @@ def trigram_search(spark: SparkSession, folder: str, threshold: float = 0.3) ->
     return trigram_search_titles(catalogue_job(spark, folder).work_table, edits, threshold)
 
 
+def search_names(entries: DataFrame, queries: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """``query, kind, entity_id, name, similarity`` for every ``query`` and entry (``kind, entity_id, name``)
+    whose trigram sets have Jaccard similarity at least ``threshold``."""
+    asked = queries.where(F.col("query").isNotNull()).distinct().select("query", trigram_set(F.col("query")).alias("tokens"))
+    named = entries.select(F.struct("kind", "entity_id", "name").alias("entry"), trigram_set(F.col("name")).alias("tokens"))
+    return jaccard_join(asked, "query", named, "entry", threshold).select("query", "entry.*", "similarity")
+
+
+def name_search(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Authors, publishers, languages and subjects with names like those in the pending catalogue
+    edits: what an editor looks up before adding an entry."""
+    cat, inputs = catalogue_job(spark, folder), TableFolder(spark, folder)
+    kinds = [
+        ("author", cat.author_table, "author_id", "full_name"), ("publisher", cat.publisher_table, "publisher_id", "publisher_name"),
+        ("language", inputs.language_list, "lang_code", "lang_name"), ("subject", cat.subject_table, "subject_id", "subject_name"),
+    ]
+    parts = [t.select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("entity_id"), F.col(name).alias("name")) for kind, t, key, name in kinds]
+    names = F.explode(F.array("author_name", "publisher_name")).alias("query")
+    return search_names(reduce(DataFrame.unionByName, parts), inputs.work_upserts.select(names), threshold)
+
+
+def load_raw_dumps(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the newest rating, reading-log and checkout file of ``folder`` into the line tables that the other
+    jobs read, written as the next version of ``target``; returns ``feed, line_no, line``.
+
+    A gzip file is unpacked by one task, as the format demands; its lines are spread after that."""
+    found = {feed: read_feed(spark, path) for feed, path in newest_files(spark, folder).items()}
+    target = target or default_target(spark, "raw")
+    write_tables(spark, [(f"{feed}_lines.parquet", lines) for feed, lines in found.items()], target)
+    loaded = TableFolder(spark, maintenance.current_version(spark, target))
+    none = spark.createDataFrame([], "feed string, line_no long, line string")
+    return reduce(DataFrame.unionByName, [getattr(loaded, f"{feed}_lines").select(F.lit(feed).alias("feed"), "line_no", "line") for feed in found], none)
+
+
 def work_csv_roundtrip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The work table written as quoted CSV to a new folder and read back with its schema."""
     works = catalogue_job(spark, folder).work_table
@@ -204,7 +263,7 @@ def work_upsert_apply(spark: SparkSession, folder: str, target: str | None = Non
     )
     base = f"{target or default_target(spark, 'upserts')}/{uuid.uuid4().hex}"
     write_tables(spark, [(name, new[name]) for name in ("publisher", "author", "work", "work_author", "work_subject")], base)
-    return maintenance.read_current(spark, f"{base}/work")
+    return maintenance.read_current(spark, base, "work")
 
 
 def cascade_delete_works(
@@ -228,3 +287,18 @@ def available_copies_refresh(spark: SparkSession, folder: str, root: str | None
     switch readers (and the session view ``available_copies``) to it."""
     summary = available_copies(spark, folder)
     return maintenance.write_new_version(summary, root or default_target(spark, "available_copies"), view="available_copies")
+
+
+def warehouse_sync(spark: SparkSession, folder: str, target: str | None = None, edited_at: str = DEFAULT_EDITED_AT) -> DataFrame:
+    """Copy the library tables to an empty warehouse under ``target``, apply the edit batch to the library, and
+    bring the warehouse up to date: ``table_name, n_loaded, n_inserted, n_updated, n_rows``."""
+    lib = Library(spark, folder)
+    cat, tables = lib.cat, lib.published_tables()
+    base = f"{target or default_target(spark, 'warehouse')}/{uuid.uuid4().hex}"
+    first = warehouse.sync(spark, tables, base)
+    edited = maintenance.apply_work_upserts(
+        lib.work, cat.publisher_table, cat.author_table, cat.work_author_table, cat.work_subject_table,
+        lib.inputs.work_upserts, edited_at,
+    )
+    second = warehouse.sync(spark, tables | edited, base)
+    return first.select("table_name", F.col("n_rows").alias("n_loaded")).join(second, "table_name")

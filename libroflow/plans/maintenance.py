@@ -148,6 +148,10 @@ def deletion_counts(before: dict[str, DataFrame], doomed: DataFrame, blocked: Da
 
 # -- versioned summaries ------------------------------------------------------------------
 
+# Not of the form key=value, which Spark would read as a partition: all versions at once.
+VERSION = "version-"
+
+
 def _versions(spark: SparkSession, root: str, committed: bool) -> list[int]:
     fs, p = hadoop_path(spark, root)
     if not fs.exists(p):
@@ -155,24 +159,42 @@ def _versions(spark: SparkSession, root: str, committed: bool) -> list[int]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+        if st.isDirectory() and name.startswith(VERSION) and name[len(VERSION):].isdigit():
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
             if not committed or fs.exists(marker):
-                out.append(int(name[2:]))
+                out.append(int(name[len(VERSION):]))
     return sorted(out)
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write committed (``v=N/_SUCCESS`` exists)."""
+    """Version numbers under ``root`` whose write committed (``version-N/_SUCCESS`` exists)."""
     return _versions(spark, root, committed=True)
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed version of a versioned table."""
+def current_version(spark: SparkSession, root: str) -> str:
+    """The folder of the newest committed version under ``root``."""
     versions = committed_versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/v={versions[-1]}")
+    return f"{root.rstrip('/')}/{VERSION}{versions[-1]}"
+
+
+def read_current(spark: SparkSession, root: str, table: str = "") -> DataFrame:
+    """The newest committed version of a table, or of one ``table`` of a set."""
+    return spark.read.parquet(f"{current_version(spark, root)}/{table}")
+
+
+def next_version(spark: SparkSession, root: str) -> str:
+    """The folder for the next version. Numbered past every folder, committed or not: a write that died
+    before its commit left a folder that must be neither reused nor read."""
+    versions = _versions(spark, root, committed=False)
+    return f"{root.rstrip('/')}/{VERSION}{versions[-1] + 1 if versions else 1}"
+
+
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Switch readers to a version whose tables are all written."""
+    fs, marker = hadoop_path(spark, f"{path}/_SUCCESS")
+    fs.create(marker, False).close()
 
 
 def write_new_version(df: DataFrame, root: str, view: str | None = None) -> DataFrame:
@@ -183,11 +205,7 @@ def write_new_version(df: DataFrame, root: str, view: str | None = None) -> Data
     the commit and the new one in full after it; the old version is kept. With ``view``, the
     session's temporary view of that name is switched to the new version as well."""
     spark = df.sparkSession
-    # Numbered past every folder, committed or not: a write that died before its commit
-    # left a folder that must be neither reused nor read.
-    versions = _versions(spark, root, committed=False)
-    nxt = (versions[-1] + 1) if versions else 1
-    path = f"{root.rstrip('/')}/v={nxt}"
+    path = next_version(spark, root)
     df.write.mode("errorifexists").parquet(path)
     out = spark.read.parquet(path)
     if view:

@@ -20,7 +20,7 @@ from libroflow.plans import integrity, reports
 from libroflow.plans.catalogue import DEFAULT_AS_OF, DEFAULT_SEED
 from libroflow.plans.lending import DEFAULT_OPEN_RATE
 from libroflow.plans.library import catalogue_job, lending_job
-from libroflow.plans.maintenance import read_current, write_new_version
+from libroflow.plans.maintenance import commit_version, next_version, read_current
 from libroflow.session import ensure_checkpoint_root
 from libroflow.sources.tables import TableFolder
 
@@ -33,9 +33,9 @@ DEFAULT_PFP_URL = "https://example.org/pictures/default.png"
 
 
 class ValidationError(RuntimeError):
-    """Raised by :func:`publish` with the rows that break rules; no table has been written."""
+    """Raised by :func:`publish` with the rows that break rules, by check; no table has been written."""
 
-    def __init__(self, message: str, problems: DataFrame):
+    def __init__(self, message: str, problems: dict[str, DataFrame]):
         super().__init__(message)
         self.problems = problems
 
@@ -48,23 +48,28 @@ def default_target(spark: SparkSession, name: str) -> str:
 def write_tables(
     spark: SparkSession, tables: list[tuple[str, DataFrame]], target: str, jdbc_properties: dict | None = None
 ) -> DataFrame:
-    """Write each table whole, in the given order, as the next version of ``{target}/{name}``
-    (read it with :func:`libroflow.plans.maintenance.read_current`) and return
-    ``table_name, row_count`` as read back from what was written. Earlier versions stay until
-    their owner removes them; readers switch to a table's new version when it commits.
+    """Write each table whole, in the given order, into the next version of ``target`` (read one
+    with :func:`libroflow.plans.maintenance.read_current`) and return ``table_name, row_count`` as
+    read back from what was written. Readers switch to all new tables at once, when the last is
+    written; after a stopped run they keep the old ones. Earlier versions stay until their owner
+    removes them.
 
     A ``target`` starting with ``jdbc:`` is a database URL: each table replaces the database
     table of the same name (truncated, so its definition and grants stay), with
     ``jdbc_properties`` (user, password, driver) passed to the connection."""
     counts = []
     props = dict(jdbc_properties or {})
+    database = target.startswith("jdbc:")
+    version = "" if database else next_version(spark, target)
     for name, df in tables:
-        if target.startswith("jdbc:"):
+        if database:
             df.write.option("truncate", "true").jdbc(target, name, mode="overwrite", properties=props)
             counts.append((name, spark.read.jdbc(target, name, properties=props).count()))
             continue
-        written = write_new_version(df, f"{target.rstrip('/')}/{name}")
-        counts.append((name, written.count()))
+        df.write.parquet(f"{version}/{name}")
+        counts.append((name, spark.read.parquet(f"{version}/{name}").count()))
+    if not database:
+        commit_version(spark, version)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -81,38 +86,40 @@ class Library:
         pool_size: int | None = None,
         open_rate: float = DEFAULT_OPEN_RATE,
         pfp_url: str = DEFAULT_PFP_URL,
+        add_languages: bool = True,
     ):
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
         self.as_of_year = int(as_of[:4])
         self.pfp_url = pfp_url
+        self.add_languages = add_languages
         self.inputs = TableFolder(spark, folder)
         self.cat = catalogue_job(spark, folder, as_of=as_of, seed=seed)
         self.lend = lending_job(spark, folder, catalogue=self.cat, pool_size=pool_size, open_rate=open_rate)
 
     @cached_property
     def lang(self) -> DataFrame:
-        """The language table, plus one inferred row (name = code, no speakers) for every code
-        a work uses that the language list lacks: unknown codes pass language normalisation
-        unchanged, and the work table's foreign key must still resolve."""
-        listed = reports.language_table(self.inputs.language_list, self.inputs.language_speakers, self.as_of)
+        """The listed languages."""
+        return reports.language_table(self.inputs.language_list, self.inputs.language_speakers, self.as_of)
+
+    @cached_property
+    def unlisted_languages(self) -> DataFrame:
+        """A row (name = code, no speakers) for every code that works use and the language list lacks."""
         used = self.cat.work_table.where(F.col("language_id").isNotNull()).select("language_id").distinct()
-        inferred = used.join(listed.select("language_id"), "language_id", "left_anti").select(
+        return used.join(self.lang.select("language_id"), "language_id", "left_anti").select(
             "language_id",
             F.col("language_id").alias("lang_name"),
             F.lit(0).cast("long").alias("speakers"),
             F.lit(self.as_of).cast("timestamp_ntz").alias("modified_at"),
         )
-        return listed.unionByName(inferred)
 
     @cached_property
     def work(self) -> DataFrame:
         """The work table with the medium moved from its copies."""
-        return self.cat.work_table.join(self.lend.work_medium, "work_id").select(
-            "work_id", "publisher_id", "isbn", "language_id", "title", "pages", "weight", "release_year",
-            "medium", "modified_at",
-        )
+        works = self.cat.work_table
+        build = works.join(self.lend.work_medium, "work_id").select(*works.columns[:-1], "medium", "modified_at")
+        return self.lend.stages.get("work_with_medium", lambda: build)
 
     def tables(self) -> dict[str, DataFrame]:
         users = self.lend.reader_table
@@ -133,6 +140,11 @@ class Library:
             "loan_return": self.lend.loan_return_table,
         }
 
+    def published_tables(self) -> dict[str, DataFrame]:
+        """:meth:`tables`, with the unlisted languages among the others if they are to be added."""
+        tables = self.tables()
+        return tables | {"lang": tables["lang"].unionByName(self.unlisted_languages)} if self.add_languages else tables
+
     def row_checks(self) -> DataFrame:
         return integrity.row_checks(self.tables(), self.as_of_year)
 
@@ -180,14 +192,18 @@ class Library:
 
     def publish(self, target: str) -> DataFrame:
         """Validate, then replace the fourteen tables under ``target`` parents first. Rows that break a
-        rule are all written beside the checkpoints, and the error names the folder."""
+        rule are all written beside the checkpoints, and the error names the folder. Languages that
+        works use and the list lacks are no problem when they are to be added."""
         folder = f"{default_target(self.spark, 'problems')}/{uuid.uuid4().hex}"
+        problems = {}
         for name, found in (("row_checks", self.row_checks()), ("key_checks", self.key_checks())):
+            if name == "key_checks" and self.add_languages:
+                found = found.where("not (table_name = 'work' and column_name = 'language_id' and problem = 'orphan')")
             found.write.parquet(f"{folder}/{name}")
-            problems = self.spark.read.parquet(f"{folder}/{name}")
-            if n := problems.count():
-                raise ValidationError(f"{n} rows break rules, listed in {folder}/{name}; no table was written", problems)
-        tables = self.tables()
+            problems[name] = self.spark.read.parquet(f"{folder}/{name}")
+        if n := sum(found.count() for found in problems.values()):
+            raise ValidationError(f"{n} rows break rules, listed in {folder}; no table was written", problems)
+        tables = self.published_tables()
         return write_tables(self.spark, [(name, tables[name]) for name in TABLE_ORDER], target)
 
     def refresh(self, target: str) -> DataFrame:
@@ -203,7 +219,7 @@ class Library:
         published = self.publish(f"{base}/tables")
 
         def read(name: str) -> DataFrame:
-            return read_current(self.spark, f"{base}/tables/{name}")
+            return read_current(self.spark, f"{base}/tables", name)
 
         summaries = write_tables(
             self.spark,

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from libroflow.operators.joins import hot_key_join
+
 
 def work_rating_summary(ratings: DataFrame) -> DataFrame:
     """Per rated work: ``n_ratings, avg_score, min_score, max_score, n_five``."""
@@ -157,3 +159,62 @@ def overdue_loans(loans: DataFrame, returns: DataFrame, as_of: str, max_days: in
         .select("loan_id", "user_id", "item_id", "loaned_at", "returned_at", F.round(days, 4).alias("days_out"))
         .where(F.col("days_out") > max_days)
     )
+
+
+def subject_use(subjects: DataFrame, classified: DataFrame, matched_checkouts: DataFrame) -> DataFrame:
+    """Per subject: ``subject_id, subject_name, n_works, total_checkouts`` and ``use_ratio``, its share of
+    checkouts over its share of works. Above 1, a subject is borrowed more than its size suggests.
+
+    ``classified`` (``work_id, subject_id``) may put a work under several subjects: it counts in full
+    under each, but once in the totals."""
+    loans = matched_checkouts.groupBy("work_id").agg(F.sum("checkouts").alias("n"))
+    works = classified.select("work_id").distinct().join(loans, "work_id", "left")
+    totals = works.agg(F.struct(F.count("*").alias("works"), F.coalesce(F.sum("n"), F.lit(0)).alias("checkouts"))).scalar()
+    per_subject = classified.join(loans, "work_id", "left").groupBy("subject_id").agg(
+        F.count("*").alias("n_works"), F.sum("n").alias("total_checkouts")
+    )
+    rows = subjects.join(per_subject, "subject_id", "left").select(
+        "subject_id", "subject_name",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_works", "total_checkouts")], totals.alias("all"),
+    )
+    share = F.try_divide(F.col("total_checkouts"), F.col("all.checkouts"))
+    return rows.withColumn("use_ratio", F.try_divide(share, F.col("n_works") / F.col("all.works"))).drop("all")
+
+
+def work_documents(
+    works: DataFrame,
+    languages: DataFrame,
+    publishers: DataFrame,
+    authors: DataFrame,
+    work_authors: DataFrame,
+    subjects: DataFrame,
+    work_subjects: DataFrame,
+    ratings: DataFrame,
+    listings: DataFrame,
+    available: DataFrame,
+) -> DataFrame:
+    """One document per work for search and filters, with all that other tables say about it.
+
+    Each of them is reduced to one row per work before it is joined; names are sorted and distinct,
+    and lists are empty rather than null."""
+    def names(links: DataFrame, named: DataFrame, key: str, name: str, out: str) -> DataFrame:
+        return hot_key_join(links, named.select(key, name), key).groupBy("work_id").agg(F.array_sort(F.collect_set(name)).alias(out))
+
+    parts = [
+        names(work_authors.select("work_id", "author_id"), authors, "author_id", "full_name", "authors"),
+        names(work_subjects.select("work_id", "subject_id"), subjects, "subject_id", "subject_name", "subjects"),
+        ratings.groupBy("work_id").agg(F.count("*").alias("n_ratings"), F.avg("score").alias("avg_score")),
+        listings.groupBy("work_id").agg(F.count("*").alias("n_listings")),
+        available,
+    ]
+    rows = hot_key_join(works, publishers.select("publisher_id", "publisher_name"), "publisher_id", "left")
+    rows = rows.join(languages.select(F.col("lang_code").alias("language_id"), "lang_name"), "language_id", "left")
+    for part in parts:
+        rows = rows.join(part, "work_id", "left")
+    none = F.array().cast("array<string>")
+    return rows.select(
+        "work_id", "isbn", "title", F.coalesce("lang_name", "language_id").alias("language_name"), "publisher_name",
+        F.coalesce("authors", none).alias("authors"), F.coalesce("subjects", none).alias("subjects"), "medium",
+        F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"), "avg_score",
+        F.coalesce("n_listings", F.lit(0)).alias("n_listings"), F.coalesce("available", F.lit(0)).alias("available"),
+    )

@@ -21,7 +21,8 @@ _VALUE = T.StructType([T.StructField("value", T.StringType())])
 
 RECORD_SCHEMA = T.StructType(
     [
-        T.StructField("type", _KEY),
+        # Variants keep the difference between the text "5" and the number 5.
+        T.StructField("type", T.VariantType()),
         T.StructField("key", T.StringType()),
         T.StructField("works", T.ArrayType(_KEY)),
         T.StructField("title", T.StringType()),
@@ -35,15 +36,11 @@ RECORD_SCHEMA = T.StructType(
         T.StructField("number_of_pages", T.StringType()),
         T.StructField("publish_date", T.StringType()),
         T.StructField("weight", T.StringType()),
-        # ``author`` holds either a nested object (kept as raw JSON text) or a plain key.
-        T.StructField(
-            "authors",
-            T.ArrayType(
-                T.StructType([T.StructField("key", T.StringType()), T.StructField("author", T.StringType())])
-            ),
-        ),
+        # Elements have several shapes and are kept as JSON text; see :func:`author_key`.
+        T.StructField("authors", T.ArrayType(T.StringType())),
         T.StructField("subjects", T.ArrayType(T.StringType())),
         T.StructField("name", T.StringType()),
+        T.StructField("location", T.VariantType()),
         T.StructField("created", _VALUE),
         T.StructField("last_modified", _VALUE),
     ]
@@ -95,18 +92,35 @@ def only_object(text: Column, schema: T.StructType) -> Column:
     return F.when(F.size(found) == 1, F.get(found, 0))
 
 
+def text_in(variant: Column, path: str = "$") -> Column:
+    """The string at ``path`` of a JSON value; null where there is none or it is no string."""
+    found = F.try_variant_get(variant, path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(variant, path, "string"))
+
+
+def author_key(element: Column) -> Column:
+    """The key that an element of ``authors`` names: that of its ``author``, an object or a plain key,
+    or else its own. Null for elements of any other shape."""
+    author = F.get_json_object(element, "$.author")
+    return (
+        F.when(author.startswith("{"), F.get_json_object(author, "$.key"))
+        .when(author.isNotNull(), author)
+        .otherwise(F.get_json_object(element, "$.key"))
+    )
+
+
 def parse_dump_lines(lines: DataFrame) -> DataFrame:
-    """Parse every line: the input columns plus ``n_fields, rec`` and ``reason`` (null for
+    """Parse every line: the input columns plus ``n_fields, rec, type_key`` and ``reason`` (null for
     good lines, else 'too_few_fields' or 'bad_json')."""
     parts = _fields(F.col("line"))
     parsed = lines.select(
         "*",
         F.size(parts).cast("int").alias("n_fields"),
         only_object(F.get(parts, 4), RECORD_SCHEMA).alias("rec"),
-    )
+    ).withColumn("type_key", text_in(F.col("rec.type"), "$.key"))
     reason = (
         F.when(F.col("n_fields") < 5, F.lit("too_few_fields"))
-        .when(F.col("rec.type.key").isNull(), F.lit("bad_json"))
+        .when(F.col("type_key").isNull(), F.lit("bad_json"))
     )
     return parsed.withColumn("reason", reason)
 
@@ -123,11 +137,13 @@ def good_records(parsed: DataFrame) -> DataFrame:
             c = scrub_newlines(c)
         elif f.name in ("created", "last_modified"):
             c = c["value"]
+        elif f.name == "location":
+            c = text_in(c)
         rec_cols.append(c.alias(f.name))
     return parsed.where(F.col("reason").isNull()).select(
         "line_no",
         "n_fields",
-        F.substring_index(F.col("rec.type.key"), "/", -1).alias("record_type"),
+        F.substring_index(F.col("type_key"), "/", -1).alias("record_type"),
         *rec_cols,
     )
 
@@ -135,20 +151,3 @@ def good_records(parsed: DataFrame) -> DataFrame:
 def catalogue_rejects(parsed: DataFrame) -> DataFrame:
     """Lines that cannot be parsed: ``line_no, line, reason``."""
     return parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-
-
-def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw dump files (plain or gzip) as ``line_no, dump_file, line``.
-
-    ``line_no`` follows file name, then position within the file; it is dense across all
-    files. Each split's lines keep their order through (file, block start, row id)."""
-    from libroflow.operators.keys import number_rows_sorted
-
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("dump_file"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__row"),
-        F.col("value").alias("line"),
-    )
-    numbered = number_rows_sorted(raw, [F.col("dump_file"), F.col("__block"), F.col("__row")], "line_no", start=0)
-    return numbered.select("line_no", "dump_file", "line")

@@ -115,7 +115,7 @@ def catalogue_change_feed(
     parsed = parse_dump_lines(_lines(spark, source, DUMP_LINE_SCHEMA, files_per_batch))
     good = parsed.where(F.col("reason").isNull()).select(
         F.col("rec.key").alias("record_key"),
-        F.substring_index(F.col("rec.type.key"), "/", -1).alias("record_type"),
+        F.substring_index(F.col("type_key"), "/", -1).alias("record_type"),
         "dump_file",
         "line_no",
         F.when(F.get(F.split("line", "\t"), 2).rlike(r"^[+-]?\d+$"), F.get(F.split("line", "\t"), 2).try_cast("int")).alias("revision"),

@@ -115,3 +115,5 @@ def test_entity_decoding(spark):
     got = one(spark, text.clean_text(F.col("s")), "rock &apos;n&#x27; roll", "caf&eacute; &lt;b&gt;", "plain", None)
     # The trailing ">" is punctuation and is trimmed like any other.
     assert got == ["rock 'n' roll", "café <b", "plain", None]
+    got = one(spark, text.clean_text(F.col("s")), "a&comma; b", "salt &amp stone", "a&#150;b", "a&#9999999;b")
+    assert got == ["a, b", "salt & stone", "a\u2013b", "a\ufffdb"]

@@ -78,7 +78,10 @@ def test_peak_demand_example(spark):
 def test_published_tables_validate(spark, folder):
     lib = Library(spark, folder)
     assert lib.row_checks().count() == 0
-    assert lib.key_checks().count() == 0
+    # Works may use codes that the language list lacks; publishing adds them.
+    unlisted = {r.language_id for r in lib.unlisted_languages.collect()}
+    assert {(r.table_name, r.column_name, r.key_value, r.problem) for r in lib.key_checks().collect()} == {
+        ("work", "language_id", code, "orphan") for code in unlisted}
 
 
 def test_publish_refuses_broken_tables(spark, sf001, scratch):
@@ -216,8 +219,8 @@ def test_rebuild_replaces_outputs(spark, sf001, scratch):
     first = {r.table_name: r.row_count for r in jobs.catalogue_build(spark, sf001, target=scratch).collect()}
     again = {r.table_name: r.row_count for r in jobs.catalogue_build(spark, sf001, target=scratch).collect()}
     assert first == again and len(first) == 7
-    assert maintenance.committed_versions(spark, scratch + "/work_table") == [1, 2]
-    assert maintenance.read_current(spark, scratch + "/work_table").count() == library.work_table(spark, sf001).count()
+    assert maintenance.committed_versions(spark, scratch) == [1, 2]
+    assert maintenance.read_current(spark, scratch, "work_table").count() == library.work_table(spark, sf001).count()
 
 
 def test_uncommitted_version_is_skipped(spark, sf001, scratch):
@@ -226,7 +229,7 @@ def test_uncommitted_version_is_skipped(spark, sf001, scratch):
     root = scratch + "/avail2"
     maintenance.write_new_version(jobs.available_copies(spark, sf001), root)
     # A made-up folder of a write that died before committing.
-    os.makedirs(root + "/v=2")
+    os.makedirs(root + "/version-2")
     new = maintenance.write_new_version(jobs.available_copies(spark, sf001).limit(2), root)
     assert maintenance.committed_versions(spark, root) == [1, 3]
     assert maintenance.read_current(spark, root).count() == new.count() == 2

@@ -4,7 +4,8 @@ import gzip
 import json
 import os
 
-from libroflow.sources.catalogue import catalogue_rejects, good_records, latest_dump_lines, parse_dump_lines, read_dump_files
+from libroflow.sources.catalogue import catalogue_rejects, good_records, latest_dump_lines, parse_dump_lines
+from libroflow.sources.raw_files import read_dump_files
 
 
 def _line(kind, key, payload):
