@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from libroflow.llm import bpe
 from libroflow.llm.columns import column_function, with_result
+from libroflow.llm.tables import saved
 
 LENGTHS_PER_BLOCK = 1024
 
@@ -30,8 +31,9 @@ def limits_report(histogram: DataFrame) -> DataFrame:
     """For every length that occurs, taken as a context limit: ``n_docs`` of just that length,
     ``docs_within`` and ``tokens_within`` the limit, ``docs_longer``, ``truncated_tokens`` (the
     corpus total if longer texts are cut at the limit) and ``quantile`` (the share of texts within)."""
-    # Lengths are summed in blocks, then within each block, so that no task gets all of them.
-    rows = histogram.withColumn("block", F.floor(F.col("n_tokens") / LENGTHS_PER_BLOCK))
+    # Lengths are summed in blocks, then within each block, so that no task gets all of them. Both
+    # steps read the histogram, which is written first, so that texts are encoded once.
+    rows = saved(histogram).withColumn("block", F.floor(F.col("n_tokens") / LENGTHS_PER_BLOCK))
     tokens = F.col("n_tokens") * F.col("n_docs")
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
