@@ -34,6 +34,8 @@ SPACE = re.compile(r"[ \t\n\r\f\v\xa0]+")
 
 # Elements whose text is not shown as text.
 RAW = {"script", "style", "noscript", "template", "iframe", "svg", "textarea", "title", "object", "canvas"}
+# What ends each of them; nothing before it is markup.
+RAW_END = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*+(?:>|\Z)", re.I) for name in RAW}
 # Elements that hold something other than the main text.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 MAIN = {"article", "main"}
@@ -65,7 +67,6 @@ def page_blocks(page: str | None) -> list[dict]:
     parts: list[str] = []
     main = 0
     aside: list[str] = []  # open elements since the outermost that is boilerplate
-    raw = ""
 
     def close_block() -> None:
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
@@ -74,18 +75,12 @@ def page_blocks(page: str | None) -> list[dict]:
             blocks.append({"text": text, "main": main > 0, "aside": bool(aside)})
 
     at, page = 0, page or ""
-    for m in TOKEN.finditer(page):
-        if m.start() < at:
-            continue
-        if not raw:
-            parts.append(page[at:m.start()])
+    while m := TOKEN.search(page, at):
+        parts.append(page[at:m.start()])
         at = m.end()
         if m.group(2) is None:
             continue
         closing, name = m.group(1) == "/", m.group(2).lower()
-        if raw:
-            raw = "" if closing and name == raw else raw
-            continue
         if name in BLOCK or name in RAW or name in ASIDE:
             close_block()
         elif name == "br":
@@ -99,7 +94,8 @@ def page_blocks(page: str | None) -> list[dict]:
             elif name in MAIN and not aside:
                 main = max(0, main - 1)
         elif name in RAW:
-            raw = name
+            end = RAW_END[name].search(page, at)
+            at = end.end() if end else len(page)
         elif aside:
             if name == "p" and aside[-1] == "p":
                 aside.pop()  # a paragraph ends where the next begins
@@ -109,8 +105,7 @@ def page_blocks(page: str | None) -> list[dict]:
             aside.append(name)
         elif name in MAIN:
             main += 1
-    if not raw:
-        parts.append(page[at:])
+    parts.append(page[at:])
     close_block()
     return blocks
 

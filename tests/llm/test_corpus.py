@@ -246,6 +246,16 @@ def test_page_text(spark):
         (4, "All rights reserved by us since 1990"), (5, ""), (6, ""), (6, "plain & simple")]
 
 
+def shown(page):
+    """Text of the blocks that the markup does not name as boilerplate."""
+    return [b["text"] for b in html.page_blocks(page) if not b["aside"]]
+
+
+def test_scripts_are_not_markup():
+    assert shown("<script>for(i=0;i<n;i++){}</script><article>One</article><style>a<b{}</STYLE ><p>Two") == ["One", "Two"]
+    assert shown("<p>One<script>x = '</scripts>' < y") == ["One"]
+
+
 def test_digests_of_whole_documents(spark, data_root):
     from libroflow.llm import queries
 
