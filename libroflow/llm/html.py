@@ -28,7 +28,7 @@ PAGES_PER_SHARD = 5000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.S)
-ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+ATTRIBUTE = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # White space that HTML collapses.
 SPACE = re.compile(r"[ \t\n\r\f\v\xa0]+")
 
@@ -45,28 +45,50 @@ BLOCK = {
     "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "nav", "ol", "p", "pre",
     "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul", "aside", "menu", "dialog",
 }
-# Words in a class, id or role that name such parts.
+# Elements that are never boilerplate because of a name.
+CONTENT = MAIN | {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6"}
+# Classes, ids and roles of such parts.
 ASIDE_NAMES = {
-    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
-    "popup", "promo", "promoted", "recommended", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
-    "subscribe", "toolbar", "widget",
+    "ad", "ads", "ad-banner", "ad-container", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs",
+    "comment", "comments", "comment-list", "comments-area", "complementary", "consent", "contentinfo", "cookie", "cookies", "cookie-banner",
+    "cookie-consent", "cookie-notice", "disqus", "disqus_thread", "footer", "main-menu", "main-nav", "menu", "modal", "nav", "navbar", "navigation",
+    "newsletter", "newsletter-signup", "notice", "notices", "page-footer", "popup", "promo", "promoted", "recommended", "related", "related-articles",
+    "related-posts", "replies", "share", "share-buttons", "sharing", "sidebar", "site-footer", "site-nav", "social", "social-links", "social-share",
+    "sponsor", "sponsored", "subscribe", "toolbar", "widget", "widget-area",
 }
 
 
-def names_aside(attributes: str) -> bool:
-    """Whether the class, id or role of an element names boilerplate."""
-    return any(
-        not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", "".join(m.groups("")).lower())) for m in ATTRIBUTE.finditer(attributes))
+def names_aside(name: str, attributes: str) -> bool:
+    """Whether a class, id or role of an element names boilerplate."""
+    return name not in CONTENT and any(
+        not ASIDE_NAMES.isdisjoint("".join(m.groups("")).lower().split()) for m in ATTRIBUTE.finditer(attributes))
 
 
 def page_blocks(page: str | None) -> list[dict]:
     """The blocks of text of a page in order: ``text``, ``main`` (in the article) and ``aside`` (in
-    markup that names boilerplate). Scripts, styles and comments give none; a null page has none."""
+    markup that names boilerplate). Scripts, styles and comments give none; a null page has none.
+
+    Where all articles lie in such markup, as in a form around the page, and hold more text than
+    there is outside of it, the markup around them is not boilerplate."""
+    blocks, around = read_blocks(page or "", set())
+    outside = sum(len(b["text"]) for b in blocks if not b["aside"])
+    # First only the outermost: an article within may have others in boilerplate beside it.
+    for spared in ({start for start, depth in around.items() if not depth}, set(around)) if around and not any(b["main"] for b in blocks) else ():
+        inner, _ = read_blocks(page or "", spared)
+        if sum(len(b["text"]) for b in inner if b["main"] and not b["aside"]) > outside:
+            return inner
+    return blocks
+
+
+def read_blocks(page: str, spared: set[int]) -> tuple[list[dict], dict[int, int]]:
+    """The blocks of a page, and where the boilerplate elements around articles start, each with the number of those around it. Elements that
+    start at one of ``spared`` are not boilerplate."""
     blocks: list[dict] = []
+    around: dict[int, int] = {}
     parts: list[str] = []
     main = 0
     aside: list[str] = []  # open elements since the outermost that is boilerplate
+    named: list[tuple[int, int]] = []  # those of them that are boilerplate themselves: place in ``aside``, start in the page
 
     def close_block() -> None:
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
@@ -74,7 +96,7 @@ def page_blocks(page: str | None) -> list[dict]:
         if text:
             blocks.append({"text": text, "main": main > 0, "aside": bool(aside)})
 
-    at, page = 0, page or ""
+    at = 0
     while m := TOKEN.search(page, at):
         parts.append(page[at:m.start()])
         at = m.end()
@@ -91,23 +113,33 @@ def page_blocks(page: str | None) -> list[dict]:
             if name in aside:
                 while aside.pop() != name:
                     pass
+                while named and named[-1][0] >= len(aside):
+                    named.pop()
             elif name in MAIN and not aside:
                 main = max(0, main - 1)
         elif name in RAW:
             end = RAW_END[name].search(page, at)
             at = end.end() if end else len(page)
-        elif aside:
-            if name == "p" and aside[-1] == "p":
+        else:
+            if aside and name == "p" and aside[-1] == "p":
                 aside.pop()  # a paragraph ends where the next begins
-            if aside or names_aside(m.group(3)):
+                while named and named[-1][0] >= len(aside):
+                    named.pop()
+            if m.start() not in spared and (name in ASIDE or name == "header" and not main or names_aside(name, m.group(3))):
+                named.append((len(aside), m.start()))
                 aside.append(name)
-        elif name in ASIDE or name == "header" and not main or names_aside(m.group(3)):
-            aside.append(name)
-        elif name in MAIN:
-            main += 1
+            elif aside:
+                aside.append(name)
+                if name in MAIN:
+                    for depth in reversed(range(len(named))):
+                        if named[depth][1] in around:
+                            break  # and so are those around it
+                        around[named[depth][1]] = depth
+            elif name in MAIN:
+                main += 1
     parts.append(page[at:])
     close_block()
-    return blocks
+    return blocks, around
 
 
 def repeated_on_pages(texts: list[str], pages: np.ndarray, min_run: int = MIN_RUN) -> list[list[bool]]:

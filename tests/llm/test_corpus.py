@@ -256,6 +256,14 @@ def test_scripts_are_not_markup():
     assert shown("<p>One<script>x = '</scripts>' < y") == ["One"]
 
 
+def test_names_of_boilerplate():
+    article = "<article class='post comments ad'><h2 id=related>Work</h2><p class='ad-hoc no-sidebar' data-id=ad>One</p><p class='wide AD'>Buy</p></article>"
+    for page in (article, f"<body class='sidebar'>{article}", f"<form><nav>Menu</nav><div class=widget>{article}</div></form>",
+                 f"<form>{article}<aside><article>Another</article></aside></form>"):
+        assert shown(page) == ["Work", "One"]
+    assert shown("<p>The text of the page<div class=related><article>Another</article></div>") == ["The text of the page"]
+
+
 def test_digests_of_whole_documents(spark, data_root):
     from libroflow.llm import queries
 
