@@ -1,15 +1,18 @@
 """The main text of web pages, found by what the pages of a host have in common.
 
-A page is cut into blocks of text. Where the markup has an article, its blocks are the main text.
-Elsewhere, menus, notices, adverts and footers are told from the text by their repetition: the words outside
-articles are put in a row, host by host, and a suffix array shows every long run that occurs on more
-than one page. Such runs are dropped and unique ones kept, unless the markup names them as
-boilerplate. Text inside an article is never dropped for being repeated: two pages may rightly
-carry the same passage.
+A page is cut into blocks of text. Menus, notices, adverts and footers are told from the text by their repetition: suffix
+arrays show every run of words and every whole block that recurs on a fair share of a host's pages. Copies of a page
+under several URLs count as one page. What recurs is dropped, and so is what the markup names as boilerplate or, where
+it has an article, leaves outside. Text within an article is
+never dropped for being repeated: two pages may rightly carry the same passage.
+
+A host may have more text than fits one suffix array. Every run has an anchor, and equal runs have the same. Only anchors that
+recur on enough pages are looked at, and equal runs of a host meet in one array, however many there are.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 
@@ -21,10 +24,17 @@ from pyspark.sql import functions as F
 from libroflow.llm.columns import column_function, with_result
 from libroflow.llm.suffixes import common_prefixes, repeat_groups, suffix_array
 from libroflow.llm.tables import saved
-from libroflow.llm.words import covered, find_words
+from libroflow.llm.windows import anchor_runs, span_keys
+from libroflow.llm.words import covered, find_words, mix, window_keys
 
-MIN_RUN = 5  # words
-PAGES_PER_SHARD = 5000
+MIN_BLOCK = 5  # words; shorter blocks, such as headings, recur in real text
+LONG_RUN = 15  # words
+SEED = 4
+# Boilerplate recurs on one page of a host in so many, and on so many pages at least.
+ONE_IN, LEAST = 10, 2
+ARTICLE_ONE_IN, ARTICLE_LEAST = 2, 3
+SHARD_WORDS = 1 << 20
+PAGES_AT_ONCE = 200
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.S)
@@ -142,56 +152,135 @@ def read_blocks(page: str, spared: set[int]) -> tuple[list[dict], dict[int, int]
     return blocks, around
 
 
-def repeated_on_pages(texts: list[str], pages: np.ndarray, min_run: int = MIN_RUN) -> list[list[bool]]:
-    """For each text, which of its words lie in a run of ``min_run`` or more words that also
-    occurs on another page."""
+def main_blocks(blocks: list[dict]) -> list[dict]:
+    """The blocks that the markup lets pass as main text."""
+    article = any(b["main"] for b in blocks)
+    return [b for b in blocks if not b["aside"] and b["main"] == article]
+
+
+def items_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the words of each text, and where the texts begin and end in them. A text of less than ``LONG_RUN``
+    words has its own key that many times instead, so that it only equals the same whole text; one of less
+    than ``MIN_BLOCK`` has none."""
     words = find_words([t.encode() for t in texts])
-    n, bounds = len(words.keys), words.bounds
-    codes = np.unique(words.keys, return_inverse=True)[1]
-    room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(n)
-    order, rank = suffix_array(codes, min_run)
-    groups = repeat_groups(common_prefixes(codes, order, rank, min_run), min_run)
-    page = np.repeat(np.unique(pages, return_inverse=True)[1], np.diff(bounds))[order]
-    # Groups of runs whose first and last page differ.
-    size = int(groups[-1]) + 1 if n else 0
-    low, high = np.full(size, n), np.full(size, -1)
-    np.minimum.at(low, groups, page)
-    np.maximum.at(high, groups, page)
-    hit = covered(order[(low < high)[groups] & (room[order] >= min_run)], min_run, n)
-    return [hit[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
-
-
-def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", pages_per_shard: int = PAGES_PER_SHARD) -> DataFrame:
+    length = np.diff(words.bounds)
+    size = np.where(length >= LONG_RUN, length, np.where(length >= MIN_BLOCK, LONG_RUN, 0))
+    bounds = np.append(0, np.cumsum(size))
+    text = np.repeat(np.arange(len(texts)), size)
+    place = words.bounds[text] + np.minimum(np.arange(len(text)) - bounds[text], length[text] - 1)
+    whole = span_keys(words.keys, words.bounds[:-1], words.bounds[1:]).view(np.uint64)
+    return np.where(length[text] < LONG_RUN, whole[text], words.keys[place]), bounds
+
+
+def anchors_of(pages: list[str | None]) -> list:
+    """Per page: a key of its main text, which copies share, and the anchors of all its blocks."""
+    keys, anchors = [], []
+    for at in range(0, len(pages), PAGES_AT_ONCE):
+        cut = [page_blocks(p) for p in pages[at:at + PAGES_AT_ONCE]]
+        keys += [page_key(blocks) for blocks in cut]
+        items, bounds = items_of([b["text"] for blocks in cut for b in blocks])
+        runs = anchor_runs(items, bounds, LONG_RUN, SEED)
+        ends = np.searchsorted(runs.first, bounds[np.cumsum([0, *map(len, cut)])])
+        anchors += [np.unique(runs.anchor[a:b]) for a, b in zip(ends, ends[1:])]
+    return [keys, anchors]
+
+
+def page_key(blocks: list[dict]) -> int:
+    text = "\n".join(b["text"] for b in main_blocks(blocks))
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def stretches_of(rows: list[dict]) -> list[list]:
+    """Per page: its key, and the words that the runs at each of ``anchors`` cover."""
+    keys, found = [], []
+    for row in rows:
+        blocks = page_blocks(row["page"])
+        keys.append(page_key(blocks))
+        items, bounds = items_of([b["text"] for b in blocks])
+        runs = anchor_runs(items, bounds, LONG_RUN, SEED)
+        at = np.flatnonzero(np.isin(runs.anchor, row["anchors"]))
+        found.append([
+            {"anchor": anchor, "items": items[a:a + n + LONG_RUN - 1].view(np.int64)}
+            for anchor, a, n in zip(runs.anchor[at].tolist(), runs.first[at].tolist(), runs.count[at].tolist(), strict=True)])
+    return [keys, found]
+
+
+def pages_of_runs(shard: pa.Table) -> pa.Table:
+    """On how many pages of its host each run of ``LONG_RUN`` words occurs, for stretches of words (``items``) and the
+    ``pages`` that hold them."""
+    stretches, pages = shard["items"].combine_chunks(), shard["pages"].to_pylist()
+    size = stretches.value_lengths().to_numpy(zero_copy_only=False)
+    items = stretches.flatten().to_numpy().view(np.uint64)
+    host = shard["host"].to_numpy()
+    n, stretch = len(items), np.repeat(np.arange(len(size)), size)
+    room = np.cumsum(size)[stretch] - np.arange(n)
+    # Words of two hosts never equal each other.
+    codes = np.unique(items ^ mix(host.view(np.uint64))[stretch], return_inverse=True)[1]
+    order, rank = suffix_array(codes, LONG_RUN)
+    groups = repeat_groups(common_prefixes(codes, order, rank, LONG_RUN), LONG_RUN)
+    whole = room[order] >= LONG_RUN
+    order, groups = order[whole], groups[whole]
+    first = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+    counts = []
+    for a, b in zip(first, np.append(first[1:], len(order))):
+        holders = set(stretch[order[a:b]].tolist())
+        counts.append(len(pages[holders.pop()]) if len(holders) == 1 else len(set().union(*[pages[i] for i in holders])))
+    runs = window_keys(items, LONG_RUN)[order[first]].view(np.int64)
+    return pa.table({"host": host[stretch[order[first]]], "run": runs, "found": pa.array(counts, pa.int64())})
+
+
+def main_text(page: str | None, often: list[int], mostly: list[int]) -> str:
+    """The main text of a page without the runs that its host repeats ``often``; an article stays whole."""
+    blocks = main_blocks(page_blocks(page))
+    texts = [b["text"] for b in blocks]
+    if not often or not blocks:
+        return "\n".join(texts)
+    items, bounds = items_of(texts)
+    article = blocks[0]["main"]
+    room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(items))
+    runs = window_keys(items, LONG_RUN).view(np.int64)
+    known = np.flatnonzero(np.isin(runs, [] if article else often) & (room[:len(runs)] >= LONG_RUN))
+    hit = covered(known, LONG_RUN, len(items))
+    left = []
+    for text, a, b in zip(texts, bounds, bounds[1:]):
+        gone = hit[a:b]
+        if b > a and gone.all():
+            continue
+        if gone.any() and not article:
+            text = b" ".join(w for w, g in zip(text.encode().split(), gone.tolist(), strict=True) if not g).decode()
+        left.append(text)
+    return "\n".join(left)
+
+
+def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", shard_words: int = SHARD_WORDS) -> DataFrame:
     """``id_col, url_col`` and ``text``, one row for each row of ``pages``: the blocks of its main text,
     one a line. White space within a block is one space. A page without main text has an empty one.
     Other columns are ignored.
 
-    A host with more than ``pages_per_shard`` pages is read in shards; what thousands of its pages
-    share recurs in each."""
-    cut = column_function(lambda texts: [[page_blocks(t) for t in texts]], "blocks array<struct<text: string, main: boolean, aside: boolean>>")
-    found, name = with_result(pages.select(id_col, url_col, html_col), cut, html_col)
-    rows = saved(found.select(
-        F.expr("uuid()").alias("row"), F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(name)["blocks"].alias("blocks")))
-
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
-    outside = rows.where(F.exists("blocks", lambda b: ~b["main"])).select(
-        "row", host.alias("host"), F.expr("filter(transform(blocks, (b, i) -> struct(i as place, b.text as text, b.main as main)), b -> not b.main)").alias("blocks"))
-    shards = outside.groupBy("host").agg(F.ceil(F.count("*") / pages_per_shard).alias("shards"))
-    shard = F.pmod(F.xxhash64("row"), F.col("shards"))
-    streams = outside.join(shards, "host").select("host", shard.alias("shard"), "row", F.inline("blocks")).drop("main")
-
-    def unique_runs(table: pa.Table) -> pa.Table:
-        texts = table["text"].to_pylist()
-        repeated = repeated_on_pages(texts, np.array(table["row"].to_pylist(), object).astype(str))
-        left = [" ".join(w for w, r in zip(re.findall(r"[^ \t-\r]+", t), hit, strict=True) if not r) for t, hit in zip(texts, repeated, strict=True)]
-        return pa.table({"row": table["row"], "place": table["place"], "left": pa.array(left, pa.string())})
-
-    kept = streams.groupBy("host", "shard").applyInArrow(unique_runs, "row string, place int, left string").where("left != ''")
-    kept = kept.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("place", "left"))).alias("kept"))
-    text = F.expr("""array_join(filter(transform(blocks, (b, i) -> case
-        when b.main and not b.aside then b.text
-        when not b.aside and not exists(blocks, c -> c.main) then kept[i] end), t -> t is not null), '\\n')""")
-    # Pages with an article need nothing from the others and stay where they are.
-    article = F.exists("blocks", lambda b: b["main"])
-    with_article = rows.where(article).withColumn("kept", F.lit(None).cast("map<int, string>"))
-    return with_article.unionByName(rows.where(~article).join(kept, "row", "left")).select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
+    Suffix arrays hold about ``shard_words`` words each; the result does not depend on it."""
+    name = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.xxhash64(name).alias("host"), F.col(html_col).alias("page"))
+
+    found, name = with_result(rows.select("host", "page"), column_function(anchors_of, "key long, anchors array<long>"), "page")
+    anchors = saved(found.select("host", f"{name}.*"))
+    hosts = anchors.groupBy("host").agg(F.count_distinct("key").alias("n"))
+    hosts = saved(hosts.select("host", *[
+        F.greatest(F.lit(least), F.lit(least)).alias(c)
+        for c, one_in, least in (("often", ONE_IN, LEAST), ("mostly", ARTICLE_ONE_IN, ARTICLE_LEAST))]))
+    common = anchors.select("host", F.explode("anchors").alias("anchor")).groupBy("host", "anchor").agg(F.count("*").alias("found")).where(f"found >= {LEAST}")
+    common = saved(common.join(hosts, "host").where("found >= often").groupBy("host").agg(F.collect_list("anchor").alias("anchors")))
+
+    opened = rows.join(common, "host").select("host", F.struct("page", "anchors").alias("row"))
+    opened, name = with_result(opened, column_function(stretches_of, "key long, stretches array<struct<anchor: long, items: array<long>>>"), "row")
+    stretches = opened.select("host", F.col(name)["key"].alias("key"), F.inline(F.col(name)["stretches"]))
+    stretches = saved(stretches.groupBy("host", "anchor", "items").agg(F.collect_set("key").alias("pages")))
+    shards = 1 + (stretches.agg(F.sum(F.size("items"))).first()[0] or 0) // shard_words
+    shard = F.pmod(F.xxhash64("host", "anchor"), F.lit(shards)).alias("shard")
+    runs = stretches.select("host", "items", "pages", shard).groupBy("shard").applyInArrow(pages_of_runs, "host long, run long, found long")
+    repeated = saved(runs.join(hosts, "host").where("found >= often").groupBy("host").agg(
+        F.collect_list("run").alias("often"), F.collect_list(F.when(F.col("found") >= F.col("mostly"), F.col("run"))).alias("mostly")))
+
+    judged = rows.join(repeated, "host", "left").select("id", "url", F.struct("page", "often", "mostly").alias("row"))
+    clean = column_function(lambda rows: [[main_text(r["page"], r["often"], r["mostly"]) for r in rows]], "text string")
+    judged, name = with_result(judged, clean, "row")
+    return judged.select(F.col("id").alias(id_col), F.col("url").alias(url_col), F.col(name)["text"].alias("text"))

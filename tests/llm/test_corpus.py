@@ -264,6 +264,19 @@ def test_names_of_boilerplate():
     assert shown("<p>The text of the page<div class=related><article>Another</article></div>") == ["The text of the page"]
 
 
+def page_texts(spark, pages, **options):
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string").repartition(3)
+    return [r["text"] for r in html.extract_text(rows, **options).orderBy("page_id").collect()]
+
+
+def test_repeats_meet_however_large_the_host(spark):
+    rng = random.Random(3)
+    notice, texts = prose(rng, 20), [prose(rng, 30) for _ in range(20)]
+    pages = [("http://a.org", f"<p>{t} {notice if i in (4, 17) else ''}</p><p>{t[:9]}</p>") for i, t in enumerate(texts)]
+    for words in (10, 1 << 20):
+        assert page_texts(spark, pages, shard_words=words) == [f"{t}\n{t[:9].strip()}" for t in texts]
+
+
 def test_digests_of_whole_documents(spark, data_root):
     from libroflow.llm import queries
 
