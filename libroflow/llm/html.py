@@ -265,7 +265,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     anchors = saved(found.select("host", f"{name}.*"))
     hosts = anchors.groupBy("host").agg(F.count_distinct("key").alias("n"))
     hosts = saved(hosts.select("host", *[
-        F.greatest(F.lit(least), F.lit(least)).alias(c)
+        F.greatest(F.lit(least), F.ceil(F.col("n") / one_in)).alias(c)
         for c, one_in, least in (("often", ONE_IN, LEAST), ("mostly", ARTICLE_ONE_IN, ARTICLE_LEAST))]))
     common = anchors.select("host", F.explode("anchors").alias("anchor")).groupBy("host", "anchor").agg(F.count("*").alias("found")).where(f"found >= {LEAST}")
     common = saved(common.join(hosts, "host").where("found >= often").groupBy("host").agg(F.collect_list("anchor").alias("anchors")))

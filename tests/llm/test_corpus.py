@@ -269,6 +269,15 @@ def page_texts(spark, pages, **options):
     return [r["text"] for r in html.extract_text(rows, **options).orderBy("page_id").collect()]
 
 
+def test_copies_and_phrases_are_no_boilerplate(spark):
+    rng = random.Random(2)
+    phrase, texts = prose(rng, 7), [prose(rng, 40) for _ in range(4)]
+    pages = [(f"http://a.org/{i}", f"<p>{t} {phrase} {t}</p>") for i, t in enumerate(texts)]
+    pages += [("http://a.org/0?utm_source=x", pages[0][1]), ("http://b.org/1", pages[0][1]), ("http://b.org/1?ref=y", pages[0][1])]
+    # Words that a text has twice are on one page all the same.
+    assert page_texts(spark, pages) == [f"{t} {phrase} {t}" for t in [*texts, texts[0], texts[0], texts[0]]]
+
+
 def test_repeats_meet_however_large_the_host(spark):
     rng = random.Random(3)
     notice, texts = prose(rng, 20), [prose(rng, 30) for _ in range(20)]
@@ -277,6 +286,13 @@ def test_repeats_meet_however_large_the_host(spark):
         assert page_texts(spark, pages, shard_words=words) == [f"{t}\n{t[:9].strip()}" for t in texts]
 
 
+def test_passage_on_few_pages_stays(spark):
+    rng = random.Random(4)
+    passage, texts = prose(rng, 20), [prose(rng, 10) for _ in range(21)]
+    pages = [("http://a.org", f"<p>{t}</p><p>{passage if i < 2 else t[::-1]}</p>") for i, t in enumerate(texts)]
+    assert page_texts(spark, pages) == [f"{t}\n{passage if i < 2 else t[::-1]}" for i, t in enumerate(texts)]
+
+
 def test_digests_of_whole_documents(spark, data_root):
     from libroflow.llm import queries
 
