@@ -3,8 +3,8 @@
 A page is cut into blocks of text. Menus, notices, adverts and footers are told from the text by their repetition: suffix
 arrays show every run of words and every whole block that recurs on a fair share of a host's pages. Copies of a page
 under several URLs count as one page. What recurs is dropped, and so is what the markup names as boilerplate or, where
-it has an article, leaves outside. Text within an article is
-never dropped for being repeated: two pages may rightly carry the same passage.
+it has an article, leaves outside. Within an article only whole blocks that recur on most pages are
+dropped: two pages may rightly carry the same passage.
 
 A host may have more text than fits one suffix array. Every run has an anchor, and equal runs have the same. Only anchors that
 recur on enough pages are looked at, and equal runs of a host meet in one array, however many there are.
@@ -230,7 +230,8 @@ def pages_of_runs(shard: pa.Table) -> pa.Table:
 
 
 def main_text(page: str | None, often: list[int], mostly: list[int]) -> str:
-    """The main text of a page without the runs that its host repeats ``often``; an article stays whole."""
+    """The main text of a page without the runs that its host repeats ``often`` and, in an article, without the
+    blocks that consist of what it has on most pages."""
     blocks = main_blocks(page_blocks(page))
     texts = [b["text"] for b in blocks]
     if not often or not blocks:
@@ -239,7 +240,7 @@ def main_text(page: str | None, often: list[int], mostly: list[int]) -> str:
     article = blocks[0]["main"]
     room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(items))
     runs = window_keys(items, LONG_RUN).view(np.int64)
-    known = np.flatnonzero(np.isin(runs, [] if article else often) & (room[:len(runs)] >= LONG_RUN))
+    known = np.flatnonzero(np.isin(runs, mostly if article else often) & (room[:len(runs)] >= LONG_RUN))
     hit = covered(known, LONG_RUN, len(items))
     left = []
     for text, a, b in zip(texts, bounds, bounds[1:]):

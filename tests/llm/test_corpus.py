@@ -269,6 +269,14 @@ def page_texts(spark, pages, **options):
     return [r["text"] for r in html.extract_text(rows, **options).orderBy("page_id").collect()]
 
 
+def test_notices_in_articles(spark):
+    rng = random.Random(1)
+    notice, texts = prose(rng, 8), [prose(rng, 40) for _ in range(6)]
+    shared = prose(rng, 30)  # on two pages only
+    pages = [("http://a.org", f"<article><p>{t}</p><div>{notice}</div><p>{shared if i < 2 else t[:50].strip()}</p></article>") for i, t in enumerate(texts)]
+    assert page_texts(spark, pages) == [f"{t}\n{shared if i < 2 else t[:50].strip()}" for i, t in enumerate(texts)]
+
+
 def test_copies_and_phrases_are_no_boilerplate(spark):
     rng = random.Random(2)
     phrase, texts = prose(rng, 7), [prose(rng, 40) for _ in range(4)]
