@@ -35,11 +35,16 @@ CONTEXT = {
     "local_phone": PHONE_WORDS,
     "iban": re.compile(r"\b(?:iban|bank|account|konto|compte|cuenta)\b", re.I),
 }
-# Length of an IBAN by country.
+# Length of an IBAN by country, for all of the IBAN registry.
 IBAN_LENGTHS = {
-    "AD": 24, "AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18,
-    "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IS": 26, "IT": 27, "LI": 21, "LT": 20, "LU": 20, "LV": 21,
-    "MC": 27, "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "TR": 26,
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29, "BY": 28,
+    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18,
+    "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HN": 28, "HR": 21, "HU": 28,
+    "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20,
+    "LU": 20, "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28,
+    "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24,
+    "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26,
+    "UA": 29, "VA": 22, "VG": 24, "XK": 20, "YE": 30,
 }
 
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -48,7 +53,9 @@ DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?[0-9]{2,5}\)?[ ./-]{1,2}[0-9]{3,4}[ -]?[0-9]{3,4}(?![\w-])")
-IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?: ?[A-Z0-9]){11,30}+")
+IBAN_HEAD = re.compile(r"([A-Z]{2})[0-9]{2}")
+IBAN_START = re.compile(rf"(?<![A-Za-z0-9]){IBAN_HEAD.pattern}")
+IBANS = {country: re.compile(rf"{country}[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}") for country, length in IBAN_LENGTHS.items()}
 DIGIT = re.compile(r"[0-9]")
 
 
@@ -105,12 +112,17 @@ def ips(text: str) -> list[tuple[int, int]]:
 
 
 def ibans(text: str) -> list[tuple[int, int]]:
-    found = []
-    for m in IBAN.finditer(text):
-        places = [i for i in range(m.start(), m.end()) if text[i] != " "]
-        length = IBAN_LENGTHS.get(m.group(1), 0)
-        if 0 < length <= len(places) and mod97("".join(text[i] for i in places[:length])):
-            found.append((m.start(), places[length - 1] + 1))
+    """Accounts with right check digits. Each possible start is tried on its own, since a code or another
+    account may stand right before one."""
+    found, head = [], IBAN_START.search(text)
+    while head:
+        form = IBANS.get(head.group(1))
+        account = form and form.match(text, head.start())
+        if account and mod97(account.group().replace(" ", "")):
+            found.append(account.span())
+            head = IBAN_HEAD.match(text, account.end()) or IBAN_START.search(text, account.end())
+        else:
+            head = IBAN_START.search(text, head.start() + 1)
     return found
 
 

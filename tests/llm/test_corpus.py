@@ -269,6 +269,16 @@ def page_texts(spark, pages, **options):
     return [r["text"] for r in html.extract_text(rows, **options).orderBy("page_id").collect()]
 
 
+def test_bank_accounts():
+    # Made up for the test.
+    accounts = [
+        "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "UA213223130000026007233566001", "RS35 2600 0560 1001 6113 79",
+        "IL62 0108 0000 0009 9999 999", "AE07 0331 2345 6789 0123 456", "SA03 8000 0000 6080 1016 7519", "BR18 0036 0305 0000 1000 9795 493C 1"]
+    for text in (" ".join(accounts), "".join(accounts), "AB12 DE12 " + " DE12 ".join(accounts)):
+        assert [text[a:b] for a, b in pii.ibans(text)] == accounts
+    assert not pii.ibans("DE88 3704 0044 0532 0130 00 " * 30_000)
+
+
 def test_notices_in_articles(spark):
     rng = random.Random(1)
     notice, texts = prose(rng, 8), [prose(rng, 40) for _ in range(6)]
