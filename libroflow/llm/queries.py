@@ -7,7 +7,20 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from libroflow.llm import bpe, html, knn, packing, pii, quality, simhash, substrings, suffix_dedup, token_counts
+from libroflow.llm import (
+    bpe,
+    filter_audit,
+    html,
+    knn,
+    language_id,
+    packing,
+    pii,
+    quality,
+    simhash,
+    substrings,
+    suffix_dedup,
+    token_counts,
+)
 from libroflow.llm.columns import column_function, with_result
 from libroflow.sources.tables import read_table
 
@@ -84,3 +97,22 @@ def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without strings of 100 or more bytes that occurred earlier."""
     found = suffix_dedup.remove_earlier(read_table(spark, folder, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in every order, with labelled documents lost."""
+    part = F.coalesce("source", F.lit(""))
+    rows = filter_audit.judged(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), part)
+    return filter_audit.order_report(filter_audit.survivors(rows))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them; ``held_out`` marks the others. ``certain`` is false
+    where the runner-up is close."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found, name = language_id.predict(docs, language_id.fit(docs.where(~held_out)))
+    result = F.col(name)
+    return found.select(
+        "doc_id", held_out.alias("held_out"), result["best"].alias("lang_pred"), result["score"].alias("score"),
+        (result["language"] == result["best"]).alias("certain"))
