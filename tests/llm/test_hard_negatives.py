@@ -53,7 +53,7 @@ def test_equals_direct_search(spark, clusters, window, monkeypatch):
 def test_bounds_exclude_blocks(spark, clusters, monkeypatch):
     """Among clusters, most blocks are out of reach of an anchor's windows."""
     monkeypatch.setattr(hard_negatives, "BLOCK", 16)
-    rows = spark.createDataFrame([(i, label, [int(256 * x) for x in v], i == 0) for i, v, label, *_ in clusters], "id long, label long, v array<long>, is_anchor boolean")
+    rows = spark.createDataFrame([(i, 0, [int(256 * x) for x in v], i == 0) for i, v, *_ in clusters], "id long, label long, v array<long>, is_anchor boolean")
     values = [int(256 * x) for _, v, *_ in clusters for x in v]
     blocks = hard_negatives.candidate_blocks(rows, 2, np.dtype(np.int16), min(values), max(values)).collect()
     low, high = (np.array([np.frombuffer(b[c], np.int16) for b in blocks]) for c in ("low", "high"))
