@@ -35,18 +35,20 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", ke
 
     Rows with a null text or label are ignored. The sample is bounded by the constants above, so what reaches
     Spark's driver is at most ``MAX_LANGUAGES * dictionary_bytes``, whatever the size of ``labelled``."""
-    text, n_bytes = F.col(f"`{text_col}`"), F.octet_length(F.col(f"`{text_col}`"))
+    text = F.col(f"`{text_col}`")
     rows = labelled.select(
-        F.col(f"`{label_col}`").alias("label"), text.alias("text"), n_bytes.alias("size"),
-        F.struct(F.xxhash64(F.col(f"`{key_col}`")), text).alias("place"))
+        F.col(f"`{label_col}`").alias("label"), text.alias("text"), F.octet_length(text).alias("size"),
+        F.struct(F.xxhash64(F.col(f"`{key_col}`")).alias("key"), F.xxhash64(text).alias("text")).alias("place"))
     rows = rows.where(F.col("label").isNotNull() & F.col("size").between(1, min(LONGEST_SAMPLE, dictionary_bytes - 1)))
     frequent = rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_LANGUAGES).select("label")
+    # Places and sizes are enough to choose; only the chosen texts are read after that.
     by_place = Window.partitionBy("label").orderBy("place")
-    sample = rows.withColumn("row", F.row_number().over(by_place)).where(F.col("row") <= SAMPLE_ROWS)
+    sample = rows.drop("text").withColumn("row", F.row_number().over(by_place)).where(F.col("row") <= SAMPLE_ROWS)
     total = F.sum(F.col("size") + 1).over(by_place.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     chosen = sample.withColumn("total", total).where(F.col("total") <= dictionary_bytes).join(F.broadcast(frequent), "label", "left_semi")
+    texts = rows.join(F.broadcast(chosen.select("label", "place").distinct()), ["label", "place"]).dropDuplicates(["label", "place"])
     found: dict[str, bytes] = {}
-    for r in chosen.select("label", "row", "text").orderBy("label", "row").collect():
+    for r in texts.select("label", "place", "text").orderBy("label", "place").collect():
         found[r["label"]] = found.get(r["label"], b"") + r["text"].encode() + b"\n"
     return found
 
