@@ -12,4 +12,4 @@ The package is organised by role:
 """
 
 __all__ = ["__version__"]
-__version__ = "0.2.0"
+__version__ = "0.3.0"

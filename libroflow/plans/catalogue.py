@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from libroflow.functions import isbn as isbn_fn
@@ -38,7 +38,7 @@ from libroflow.operators.chains import follow_chains
 from libroflow.operators.components import connected_components
 from libroflow.operators.joins import hot_key_join
 from libroflow.operators.keys import dense_ids, first_by, number_rows
-from libroflow.operators.langdetect import LanguageProfiles, detect_language, fit_language_profiles
+from libroflow.operators.langdetect import bucket_counts, detect_language, fit
 from libroflow.operators.stages import StageStore, fingerprint
 from libroflow.sources.catalogue import (
     DEFAULT_DUMP_PATTERN,
@@ -81,7 +81,6 @@ class CatalogueJob:
         max_publisher_len: int = 50,
         weight_cap: float = 1.0,
         weight_offset: float = 0.0,
-        detect_min_margin: float = 0.02,
         stages: StageStore | None = None,
     ):
         self.lines = lines
@@ -97,7 +96,6 @@ class CatalogueJob:
         self.max_publisher_len = max_publisher_len
         self.weight_cap = weight_cap
         self.weight_offset = weight_offset
-        self.detect_min_margin = detect_min_margin
         self._overrides: dict[str, DataFrame] = {}
         self.stages = stages
 
@@ -107,7 +105,6 @@ class CatalogueJob:
             "as_of": self.as_of, "seed": self.seed, "dump_pattern": self.dump_pattern,
             "stopwords": list(self.stopwords), "max_publisher_len": self.max_publisher_len,
             "weight_cap": self.weight_cap, "weight_offset": self.weight_offset,
-            "detect_min_margin": self.detect_min_margin,
         }
 
     def inputs(self) -> list[DataFrame | None]:
@@ -258,16 +255,16 @@ class CatalogueJob:
         ).where(F.col("label").isNotNull())
 
     @cached_property
-    def language_profiles(self) -> LanguageProfiles:
-        return fit_language_profiles(self.language_training, "title", "label")
+    def language_counts(self) -> DataFrame:
+        """How often titles in each language hold each bucket of n-grams."""
+        return self._get("language_counts", lambda: bucket_counts(self.language_training, "title", "label"))
 
     @cached_property
     def title_language_detect(self) -> DataFrame:
-        undeclared = self.editions.where(F.col("declared").isNull()).select("line_no", "title")
-        return self._get(
-            "title_language_detect",
-            lambda: detect_language(undeclared, "line_no", "title", self.language_profiles, self.detect_min_margin),
-        )
+        def build():
+            model = fit(self.language_training, "title", "label", self.language_counts)
+            return detect_language(self.editions.where(F.col("declared").isNull()), "line_no", "title", model)
+        return self._get("title_language_detect", build)
 
     # -- admission and candidate rows ---------------------------------------------------------------
     @cached_property
@@ -731,8 +728,6 @@ class CatalogueJob:
 
     @cached_property
     def language_profile_table(self) -> DataFrame:
-        """``label, gram, log_prob``: smoothed log-probability of each seen n-gram per label."""
-        p = self.language_profiles
-        return p.grams.join(p.labels, "label").select(
-            "label", "gram", (F.col("delta") + F.col("unseen")).alias("log_prob")
-        )
+        """``label, bucket, n, share``: each bucket's share of the n-grams in the titles of a language."""
+        profiles = self.language_counts.where(F.col("bucket") >= 0).groupBy("label", "bucket").agg(F.sum("n").alias("n"))
+        return profiles.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("label")))

@@ -93,9 +93,8 @@ def edition_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_profiles_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Character n-gram language profiles learnt from titles with a declared language:
-    ``label, gram, log_prob`` where ``log_prob`` is the smoothed log-probability of the n-gram
-    under that label."""
+    """Character n-gram language profiles learnt from titles with a declared language: ``label, bucket, n, share``
+    for each bucket that n-grams are hashed to."""
     return catalogue_job(spark, folder).language_profile_table
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from libroflow.functions.measures import parse_pages
 from libroflow.operators.components import connected_components
-from libroflow.operators.langdetect import detect_language, fit_language_profiles
+from libroflow.operators.langdetect import detect_language, fit
 from libroflow.sources.catalogue import parse_dump_lines
 from libroflow.sources.checkouts import checkout_reasons, parse_checkout_lines
 
@@ -40,6 +40,6 @@ def test_long_chain_is_one_component(spark):
 
 def test_language_with_ten_titles(spark):
     titles = [(f"the old house by the river {i}", "eng") for i in range(200)] + [(f"där går ån över ängen {i}", "swe") for i in range(10)]
-    model = fit_language_profiles(spark.createDataFrame(titles, "title string, label string"), "title", "label")
+    model = fit(spark.createDataFrame(titles, "title string, label string"), "title", "label")
     asked = spark.createDataFrame([(1, "ån går över ängen"), (2, "the river house")], "id long, title string")
     assert {r.id: r.language_id for r in detect_language(asked, "id", "title", model).collect()} == {1: "swe", 2: "eng"}
