@@ -39,6 +39,7 @@ from libroflow.operators.components import connected_components
 from libroflow.operators.joins import hot_key_join
 from libroflow.operators.keys import dense_ids, first_by, number_rows
 from libroflow.operators.langdetect import bucket_counts, detect_language, fit
+from libroflow.operators.neighbours import most_similar
 from libroflow.operators.stages import StageStore, fingerprint
 from libroflow.sources.catalogue import (
     DEFAULT_DUMP_PATTERN,
@@ -665,6 +666,23 @@ class CatalogueJob:
             return matched.unionByName(fallback)
         return self._get("work_subject_table", build)
 
+    @cached_property
+    def work_vectors(self) -> DataFrame:
+        """``id, v``: the direction in which the subjects of a work lie; works without a usable subject are absent."""
+        terms = self.work_subject_terms
+        known = self._phrase_vectors(terms.select("subject_term").distinct(), "subject_term")
+        known = known.select("subject_term", unit(F.col("vec")).alias("u")).where(F.col("u").isNotNull())
+        # Summed in the order of the terms, works with the same subjects have the same vector.
+        subjects = F.array_sort(F.collect_list(F.struct("subject_term", "u")))["u"]
+        vectors = hot_key_join(terms, known, "subject_term").groupBy(F.col("work_id").alias("id")).agg(subjects.alias("all"))
+        return vectors.select("id", unit(mean_of(F.col("all"))).alias("v")).where(F.col("v").isNotNull())
+
+    def similar_works(self, k: int = 10) -> DataFrame:
+        """The ``k`` works closest in subject matter to each work."""
+        def build():
+            return most_similar(self.work_vectors, k, seed=self.seed).withColumnRenamed("id", "work_id")
+        return self._get(f"similar_works_{k}", build)
+
     # -- redirects ----------------------------------------------------------------------------------
     @cached_property
     def redirect_targets(self) -> DataFrame:

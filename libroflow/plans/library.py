@@ -188,6 +188,11 @@ def work_subject_table(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue_job(spark, folder).work_subject_table
 
 
+def similar_works(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each work, the ``k`` works closest to it in subject matter."""
+    return catalogue_job(spark, folder).similar_works(k)
+
+
 def shared_isbn_work_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Works linked transitively by shared edition ISBNs."""
     return catalogue_job(spark, folder).shared_isbn_work_groups
