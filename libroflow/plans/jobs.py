@@ -289,16 +289,23 @@ def available_copies_refresh(spark: SparkSession, folder: str, root: str | None
     return maintenance.write_new_version(summary, root or default_target(spark, "available_copies"), view="available_copies")
 
 
+def warehouse_update(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Bring the warehouse in ``target`` up to date with the library by moving changed rows only; after a rebuild of the library
+    it is filled anew. Returns ``table_name, n_inserted, n_updated, n_deleted, n_rows``."""
+    lib = Library(spark, folder)
+    return warehouse.sync(spark, lib.published_tables(), target or default_target(spark, "warehouse"), lib.build)
+
+
 def warehouse_sync(spark: SparkSession, folder: str, target: str | None = None, edited_at: str = DEFAULT_EDITED_AT) -> DataFrame:
-    """Copy the library tables to an empty warehouse under ``target``, apply the edit batch to the library, and
+    """Copy the library tables to a new warehouse under ``target``, apply the edit batch to the library, and
     bring the warehouse up to date: ``table_name, n_loaded, n_inserted, n_updated, n_rows``."""
     lib = Library(spark, folder)
     cat, tables = lib.cat, lib.published_tables()
     base = f"{target or default_target(spark, 'warehouse')}/{uuid.uuid4().hex}"
-    first = warehouse.sync(spark, tables, base)
+    first = warehouse.sync(spark, tables, base, lib.build)
     edited = maintenance.apply_work_upserts(
         lib.work, cat.publisher_table, cat.author_table, cat.work_author_table, cat.work_subject_table,
         lib.inputs.work_upserts, edited_at,
     )
-    second = warehouse.sync(spark, tables | edited, base)
-    return first.select("table_name", F.col("n_rows").alias("n_loaded")).join(second, "table_name")
+    second = warehouse.sync(spark, tables | edited, base, lib.build)
+    return first.select("table_name", F.col("n_rows").alias("n_loaded")).join(second.drop("n_deleted"), "table_name")

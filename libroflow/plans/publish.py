@@ -98,6 +98,11 @@ class Library:
         self.cat = catalogue_job(spark, folder, as_of=as_of, seed=seed)
         self.lend = lending_job(spark, folder, catalogue=self.cat, pool_size=pool_size, open_rate=open_rate)
 
+    @property
+    def build(self) -> str:
+        """A name for this build, which follows from its inputs and parameters."""
+        return self.lend.stages.fp
+
     @cached_property
     def lang(self) -> DataFrame:
         """The listed languages."""

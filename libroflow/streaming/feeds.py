@@ -1,11 +1,11 @@
 """Incremental versions of the activity, circulation and catalogue jobs on Structured Streaming.
 
 Each job reads a folder of Parquet files with the raw line schema as they arrive, keeps its
-running result in Spark's state store under a checkpoint folder, and publishes the complete
-result after every micro-batch as a new committed version (see
-:func:`libroflow.plans.maintenance.write_new_version`). Progress and state live in the
-checkpoint, so a stopped stream restarted on the same checkpoint neither repeats nor skips a
-file; a micro-batch that is replayed after a failure publishes the same result again.
+running result in Spark's state store under a checkpoint folder, and merges the keys that a
+micro-batch changed, and no others, into a table (:mod:`libroflow.operators.keyed_tables`).
+Progress and state live in the checkpoint, so a stopped stream restarted on the same checkpoint
+neither repeats nor skips a file; a micro-batch that is replayed after a failure writes the same
+rows again.
 
 No watermark is set: late lines (earlier dates or months) are part of the result, never
 dropped, and the state holds one row per output key, which grows with the number of keys,
@@ -14,15 +14,18 @@ not with the number of lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from libroflow.operators.keyed_tables import KeyedTables
 from libroflow.plans.lending import STATUS_NAMES
-from libroflow.plans.maintenance import read_current, write_new_version
 from libroflow.sources.activity import READING_LOG, parse_activity_lines
 from libroflow.sources.catalogue import parse_dump_lines
 from libroflow.sources.checkouts import book_rows, checkout_reasons, parse_checkout_lines
 
+RESULT = "result"
 LINE_SCHEMA = "line_no long, line string"
 DUMP_LINE_SCHEMA = "line_no long, dump_file string, line string"
 
@@ -31,20 +34,16 @@ def _lines(spark: SparkSession, source: str, schema: str, files_per_batch: int)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def _publish_each_batch(result_root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch's complete result is the next version; a batch replayed after a
-        # failure writes the same rows again as a newer version, and nothing is overwritten.
-        write_new_version(batch, result_root)
-
-    return write
-
-
-def _run(query_builder, checkpoint: str, result_root: str, available_now: bool) -> None:
-    writer = query_builder.option("checkpointLocation", checkpoint).foreachBatch(_publish_each_batch(result_root))
-    q = (writer.trigger(availableNow=True) if available_now else writer).start()
+def _merge_changes(changes: DataFrame, keys: list[str], checkpoint: str, result_root: str, available_now: bool, order: Sequence[str] = ()) -> DataFrame:
+    """Run the stream of changed rows, one for each key at most, into the table at ``result_root``, and return its rows."""
+    table = KeyedTables(changes.sparkSession, result_root, {RESULT: keys}, order)
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, _: table.append({RESULT: batch}) and None)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
-        q.awaitTermination()
+        query.awaitTermination()
+    found = table.read(RESULT)
+    return found if found is not None else changes.sparkSession.createDataFrame([], changes.schema)
 
 
 def reading_status_counts_stream(
@@ -68,8 +67,7 @@ def reading_status_counts_stream(
     counts = usable.groupBy("work_id", F.try_element_at(status, F.col("value")).alias("reading_status")).agg(
         F.count(F.lit(1)).alias("n_listings")
     )
-    _run(counts.writeStream.outputMode("complete"), checkpoint, result_root, available_now)
-    return read_current(spark, result_root)
+    return _merge_changes(counts, ["work_id", "reading_status"], checkpoint, result_root, available_now)
 
 
 def monthly_checkouts_stream(
@@ -95,10 +93,10 @@ def monthly_checkouts_stream(
     totals = book_rows(checked).groupBy("year", "month", "medium").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("checkouts").cast("long").alias("total_checkouts")
     )
-    _run(totals.writeStream.outputMode("complete"), checkpoint, result_root, available_now)
+    result = _merge_changes(totals, ["year", "month", "medium"], checkpoint, result_root, available_now)
     if available_now:
         rq.awaitTermination()
-    return read_current(spark, result_root)
+    return result
 
 
 def catalogue_change_feed(
@@ -123,12 +121,6 @@ def catalogue_change_feed(
     newest = good.groupBy("record_key").agg(
         F.max_by(F.struct("record_type", "dump_file", "line_no", "revision"), F.struct("dump_file", "line_no")).alias("r")
     )
-    _run(newest.writeStream.outputMode("complete"), checkpoint, result_root, available_now)
-    return read_current(spark, result_root).where(F.col("r.record_type") != "delete").select(
-        "record_key",
-        F.col("r.record_type").alias("record_type"),
-        F.col("r.dump_file").alias("dump_file"),
-        F.col("r.line_no").alias("line_no"),
-        F.col("r.revision").alias("revision"),
-    )
-
+    # Deletes stay in the table, so that an older line of the key that is read again changes nothing.
+    records = _merge_changes(newest.select("record_key", "r.*"), ["record_key"], checkpoint, result_root, available_now, ("dump_file", "line_no"))
+    return records.where(F.col("record_type") != "delete")

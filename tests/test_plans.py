@@ -12,7 +12,7 @@ SKIP = {"catalogue_job", "lending_job", "trigram_search_titles", "search_names",
 WRITERS = {
     "catalogue_build", "activity_build", "circulation_build", "library_publish", "library_refresh",
     "work_upsert_apply", "cascade_delete_works", "available_copies_refresh", "language_table_build",
-    "work_csv_roundtrip", "warehouse_sync",
+    "work_csv_roundtrip", "warehouse_sync", "warehouse_update",
 }
 
 

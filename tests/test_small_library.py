@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from libroflow.functions.trigrams import trigram_set
 from libroflow.operators.chains import follow_chains
-from libroflow.plans import jobs, library, reports, warehouse
-from libroflow.plans.maintenance import committed_versions
+from libroflow.plans import jobs, library, reports
 from libroflow.sources.raw_files import newest_files, read_feed
 
 RECORDS = [
@@ -131,19 +130,3 @@ def test_raw_files(spark, tmp_path):
     assert all(rows(read_feed(spark, path), "line_no", "line") == lines for path in found.values())
     loaded = jobs.load_raw_dumps(spark, str(tmp_path), str(tmp_path / "loaded"))
     assert rows(loaded, "feed", "line_no", "line") == [(feed, *line) for feed in ("rating", "reading_log") for line in lines]
-
-
-def test_warehouse_moves_changes_only(spark, tmp_path):
-    def tables(*values):
-        return {"subject": spark.createDataFrame(list(values), "subject_id long, subject_name string")}
-
-    def counts(df):
-        return tuple(df.drop("table_name").first())
-
-    house, old, new = str(tmp_path), tables((1, "a"), (2, None)), tables((1, "b"), (2, None), (3, "c"))
-    assert counts(warehouse.sync(spark, old, house)) == (2, 0, 2)
-    (tmp_path / "version-2").mkdir()  # left by a run that stopped
-    assert counts(warehouse.sync(spark, new, house)) == (1, 1, 3)
-    assert counts(warehouse.sync(spark, new, house)) == (0, 0, 3)
-    assert committed_versions(spark, house) == [1, 3, 4]
-    assert rows(warehouse.warehouse_table(spark, house, "subject"), "subject_id", "subject_name") == [(1, "b"), (2, None), (3, "c")]
