@@ -8,7 +8,7 @@ cluster is shared storage.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from libroflow.functions.trigrams import trigram_set
 from libroflow.operators import sketches
 from libroflow.operators.similarity import jaccard_join
-from libroflow.plans import maintenance, reports, warehouse
-from libroflow.plans.catalogue import DEFAULT_AS_OF
+from libroflow.plans import deletion, maintenance, reports, warehouse
+from libroflow.plans.catalogue import DEFAULT_AS_OF, DEFAULT_SEED
+from libroflow.plans.integrity import BLOCKING, PRIMARY_KEYS
+from libroflow.plans.lending import DEFAULT_OPEN_RATE
 from libroflow.plans.library import catalogue_job, lending_job
 from libroflow.plans.publish import Library, default_target, write_tables
 from libroflow.sources.csv_io import read_table_csv, write_table_csv
@@ -238,9 +240,13 @@ def library_publish(spark: SparkSession, folder: str, target: str | None = None)
     return Library(spark, folder).publish(target or default_target(spark, "library"))
 
 
-def library_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Every table and summary of the library rebuilt from the raw dumps."""
-    return Library(spark, folder).refresh(target or default_target(spark, "refresh"))
+def library_refresh(
+    spark: SparkSession, folder: str, target: str | None = None, *, as_of: str = DEFAULT_AS_OF, seed: int = DEFAULT_SEED,
+    pool_size: int | None = None, open_rate: float = DEFAULT_OPEN_RATE,
+) -> DataFrame:
+    """Every table and summary of the library rebuilt from the raw dumps. ``pool_size`` is the number of readers that activity is
+    spread over (by default it follows the activity), and ``open_rate`` the share of loans that are not returned."""
+    return Library(spark, folder, as_of=as_of, seed=seed, pool_size=pool_size, open_rate=open_rate).refresh(target or default_target(spark, "refresh"))
 
 
 # -- maintenance --------------------------------------------------------------------------
@@ -282,6 +288,79 @@ def cascade_delete_works(
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
+def cascade_delete_catalogue(
+    spark: SparkSession, folder: str, keys: Mapping[str, Iterable] | None = None, target: str | None = None
+) -> DataFrame:
+    """What would go with each publisher, language, author and subject, and what copies block. With ``keys`` (table names to
+    ids), these are judged and then deleted with all that depends on them, one table after the other; new versions of
+    the changed tables are written, and blocked keys stay with everything."""
+    tables = Library(spark, folder).published_tables()
+    counts = {"n_works": "work", "n_author_links": "work_author", "n_subject_links": "work_subject", "n_ratings": "rating", "n_listings": "listing", "n_copies": "inventory_item"}
+    judgements, changed = [], {}
+    for name in keys or ("publisher", "lang", "author", "subject"):
+        (key,) = PRIMARY_KEYS[name]
+        judged = deletion.dependents(tables, name)
+        if keys:
+            judged = judged.where(F.col(key).isin(list(keys[name]))).checkpoint()
+            changed |= deletion.delete(tables, name, judged.where(deletion.blockers(judged) == 0).select(key))
+            tables = tables | changed
+        found = {column: F.col(f"n_{table}") if f"n_{table}" in judged.columns else F.lit(0) for column, table in counts.items()}
+        judgements.append(judged.select(
+            F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_key"), *[n.cast("long").alias(c) for c, n in found.items()],
+            (deletion.blockers(judged) == 0).alias("deletable")))
+    if changed:
+        write_tables(spark, list(changed.items()), target or f"{default_target(spark, 'deletes')}/{uuid.uuid4().hex}")
+    return reduce(DataFrame.unionByName, judgements)
+
+
+def reader_closure(
+    spark: SparkSession, folder: str, user_ids: Iterable[int] | None = None, with_returns: bool = False, target: str | None = None
+) -> DataFrame:
+    """Delete readers (all, if none are named) with their pictures, ratings, listings and loans; new versions of these tables are written.
+    A reader with returned loans stays with everything, unless returns are to go too."""
+    tables = Library(spark, folder).published_tables()
+    blocking = [t for t in BLOCKING if not (with_returns and t == "loan_return")]
+    judged = deletion.dependents(tables, "library_user", blocking)
+    if user_ids is not None:
+        judged = judged.where(F.col("user_id").isin(list(user_ids)))
+    judged = judged.withColumn("n_blocking", deletion.blockers(judged, blocking)).checkpoint()
+    free = F.col("n_blocking") == 0
+    changed = deletion.delete(tables, "library_user", judged.where(free).select("user_id"), blocking)
+    write_tables(spark, list(changed.items()), target or f"{default_target(spark, 'closures')}/{uuid.uuid4().hex}")
+    gone = [F.when(free, F.col(f"n_{table}")).otherwise(0).cast("long").alias(f"n_{table}s") for table in ("rating", "listing", "loan")]
+    return judged.select("user_id", free.alias("deleted"), *gone, "n_blocking")
+
+
+def name_tables_update(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, edited_at: str = DEFAULT_EDITED_AT, target: str | None = None
+) -> DataFrame:
+    """Apply the edit batch and the delivered lists to languages, subjects, publishers and authors. Rows that they name are dated
+    ``edited_at``; ``table_name, entry, status, modified_at`` tells what happened to each row of the new versions."""
+    cat, t = catalogue_job(spark, folder, as_of=as_of), TableFolder(spark, folder)
+    speakers = t.language_speakers.groupBy(F.col("lang_code").alias("language_id")).agg(F.max_by("speakers", "pos").cast("long").alias("speakers"))
+    themes, batch = t.subject_themes.select(F.col("subject").alias("subject_name")).distinct(), t.work_upserts
+    merged = {
+        "lang": maintenance.merge_rows(reports.language_table(t.language_list, t.language_speakers, as_of), "language_id", speakers, edited_at),
+        "subject": maintenance.merge_rows(cat.subject_table, "subject_name", themes, edited_at),
+        "publisher": maintenance.merge_names(cat.publisher_table, "publisher_id", "publisher_name", batch, "publisher_name", "batch_seq", edited_at),
+        "author": maintenance.merge_names(cat.author_table, "author_id", "full_name", batch, "author_name", "batch_seq", edited_at)}
+    merged = {name: rows.checkpoint() for name, rows in merged.items()}
+    write_tables(spark, [(name, rows.drop("status")) for name, rows in merged.items()], target or f"{default_target(spark, 'names')}/{uuid.uuid4().hex}")
+    entry = {"lang": "language_id", "subject": "subject_name", "publisher": "publisher_name", "author": "full_name"}
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("table_name"), F.col(entry[name]).alias("entry"), "status", "modified_at") for name, rows in merged.items()])
+
+
+def sign_up_readers(spark: SparkSession, folder: str, sign_ups: DataFrame, order_col: str, edited_at: str = DEFAULT_EDITED_AT, target: str | None = None) -> DataFrame:
+    """Add the ``sign_ups`` to the readers. The new readers and their pictures are written as one version, so that no reader is
+    ever without a picture; ``order_col, email, status, user_id`` is returned."""
+    lib = Library(spark, folder)
+    tables = lib.tables()
+    report, new = maintenance.sign_up(tables["library_user"], tables["pfp"], sign_ups, order_col, edited_at, lib.pfp_url)
+    write_tables(spark, list(new.items()), target or f"{default_target(spark, 'sign-ups')}/{uuid.uuid4().hex}")
+    return report
+
+
 def available_copies_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuild the available-copies summary as a new version beside the current one and
     switch readers (and the session view ``available_copies``) to it."""

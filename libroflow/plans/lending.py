@@ -44,6 +44,7 @@ DEFAULT_EMAIL_DOMAIN = "example.org"
 GENDER_SHARES = (("f", 4.0 / 9.0), ("m", 8.0 / 9.0), ("n", 1.0))
 _US_PER_DAY = 86_400_000_000
 LOANS_PER_BLOCK = 10_000
+ROWS_PER_SUMMARY = 4096
 
 
 def default_pool_size(n_facts: int) -> int:
@@ -71,6 +72,34 @@ def reader_emails(names: DataFrame, domain: str = DEFAULT_EMAIL_DOMAIN) -> DataF
     return based.select(email.alias("email"), "gender", "first_name", "last_name")
 
 
+def running_peaks(rows: DataFrame, width: int = ROWS_PER_SUMMARY) -> DataFrame:
+    """``work_id, peak, medium, n_rows, total_checkouts`` for ``rows`` (``work_id, seq, medium, checkouts``).
+
+    A stretch of a work's rows is summed up by whether the peak was reset in it and the peak since then. Summaries of
+    neighbouring stretches combine to one, ``width`` at a time, until each work has one: no task
+    ever holds more of a work than that, however popular it is."""
+    book, count = F.col("medium") == "BOOK", F.col("checkouts").cast("long")
+    summary = F.struct(F.col("seq").alias("at"), (~book).alias("reset"), F.when(book, count).otherwise(1).alias("peak"), "medium", F.lit(1).cast("long").alias("n"), count.alias("total"))
+    last = rows.agg(F.max("seq")).first()[0] or 0
+    start = F.struct(
+        F.lit(0).cast("long").alias("at"), F.lit(False).alias("reset"), F.lit(0).cast("long").alias("peak"), F.lit("").alias("medium"),
+        F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("total"))
+
+    def combine(a: Column, b: Column) -> Column:
+        return F.struct(
+            F.floor(b["at"] / width).alias("at"), (a["reset"] | b["reset"]).alias("reset"),
+            F.when(b["reset"], b["peak"]).otherwise(F.greatest(a["peak"], b["peak"])).alias("peak"),
+            b["medium"].alias("medium"), (a["n"] + b["n"]).alias("n"), (a["total"] + b["total"]).alias("total"))
+
+    found = rows.select("work_id", summary.alias("s"))
+    while True:
+        stretches = found.groupBy("work_id", F.floor(F.col("s.at") / width).alias("stretch")).agg(F.array_sort(F.collect_list("s")).alias("all"))
+        found, last = stretches.select("work_id", F.aggregate("all", start, combine).alias("s")), last // width
+        if not last:
+            return found.select(
+                "work_id", F.col("s.peak").cast("int").alias("peak"), "s.medium", F.col("s.n").alias("n_rows"), F.col("s.total").alias("total_checkouts"))
+
+
 class LendingJob:
     """Activity and circulation tables on top of a :class:`CatalogueJob`."""
 
@@ -220,29 +249,8 @@ class LendingJob:
 
     @cached_property
     def peak_demand(self) -> DataFrame:
-        """Running peak per work in ``seq`` order, as two aggregates and a join: the last
-        non-BOOK row resets the peak to 1, so the peak is the largest BOOK count after it."""
-        def build():
-            m = self.checkout_work_match
-            stats = m.groupBy("work_id").agg(
-                F.max(F.when(F.col("medium") != "BOOK", F.col("seq"))).alias("last_reset"),
-                F.max_by("medium", "seq").alias("medium"),
-                F.count(F.lit(1)).alias("n_rows"),
-                F.sum("checkouts").cast("long").alias("total_checkouts"),
-            )
-            after = (
-                m.join(stats.select("work_id", "last_reset"), "work_id")
-                .where((F.col("medium") == "BOOK") & (F.col("last_reset").isNull() | (F.col("seq") > F.col("last_reset"))))
-                .groupBy("work_id")
-                .agg(F.max("checkouts").alias("max_after"))
-            )
-            peak = F.when(
-                F.col("last_reset").isNull(), F.coalesce(F.col("max_after"), F.lit(0))
-            ).otherwise(F.greatest(F.lit(1), F.coalesce(F.col("max_after"), F.lit(1))))
-            return stats.join(after, "work_id", "left").select(
-                "work_id", peak.cast("int").alias("peak"), "medium", "n_rows", "total_checkouts"
-            )
-        return self._get("peak_demand", build)
+        """Running peak per work in ``seq`` order: a BOOK row raises it to its count, any other resets it to 1."""
+        return self._get("peak_demand", lambda: running_peaks(self.checkout_work_match))
 
     @cached_property
     def copies_per_work(self) -> DataFrame:

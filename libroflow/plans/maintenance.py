@@ -34,6 +34,46 @@ def get_or_create(
     )
 
 
+def merge_rows(existing: DataFrame, key: str, edits: DataFrame, edited_at: str, new_rows: DataFrame | None = None) -> DataFrame:
+    """``existing`` after a merge, with the ``status`` of every row. A row whose ``key`` is in ``edits`` (one row a key) is
+    'updated' and dated ``edited_at``, even if no value changes; columns that ``edits`` has take its values. ``new_rows`` are
+    'inserted', and all others 'kept' as they are. What depends on new or changed rows follows from the status."""
+    ts, values = F.lit(edited_at).cast("timestamp_ntz"), [c for c in edits.columns if c != key]
+    named = edits.select(key, *[F.col(c).alias(f"__{c}") for c in values], F.lit(True).alias("__named"))
+    found, hit = existing.join(named, key, "left"), F.col("__named").isNotNull()
+    merged = {c: F.when(hit, F.col(f"__{c}")).otherwise(F.col(c)) for c in values} | {"modified_at": F.when(hit, ts).otherwise(F.col("modified_at"))}
+    status = F.when(hit, "updated").otherwise("kept").alias("status")
+    rows = found.select(*[merged[c].alias(c) if c in merged else F.col(c) for c in existing.columns], status)
+    return rows if new_rows is None else rows.unionByName(new_rows.withColumn("modified_at", ts).withColumn("status", F.lit("inserted")))
+
+
+def merge_names(existing: DataFrame, id_col: str, name_col: str, wanted: DataFrame, wanted_col: str, order_col: str, edited_at: str) -> DataFrame:
+    """:func:`merge_rows` for the names in ``wanted``: those that ``existing`` has are updated, and the others inserted as by
+    :func:`get_or_create`."""
+    names = wanted.where(F.col(wanted_col).isNotNull()).select(F.col(wanted_col).alias(name_col)).distinct()
+    return merge_rows(existing, name_col, names, edited_at, get_or_create(existing, id_col, name_col, wanted, wanted_col, order_col, edited_at))
+
+
+def sign_up(readers: DataFrame, pictures: DataFrame, sign_ups: DataFrame, order_col: str, edited_at: str, picture_url: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Add new readers, each with a picture. Returns ``order_col, email, status, user_id`` for every sign-up, and the new tables.
+
+    ``sign_ups`` has a unique integer ``order_col`` and the columns of a reader but the id and date. An address that a reader or
+    an earlier sign-up has, in whatever case, is 'known' and changes nothing; sign-ups without one are ignored."""
+    asked = sign_ups.where(F.col("email").isNotNull()).withColumn("__address", F.lower("email"))
+    firsts = asked.groupBy("__address").agg(F.min(order_col).alias(order_col))
+    held = readers.where(F.col("email").isNotNull()).groupBy(F.lower("email").alias("__address")).agg(F.min("user_id").alias("user_id"))
+    new = next_ids(readers, "user_id", firsts.join(held, "__address", "left_anti"), order_col, "user_id")
+    ids = held.withColumn(order_col, F.lit(None).cast("long")).unionByName(new.select("__address", "user_id", F.col(order_col).cast("long").alias(order_col)))
+    ids = ids.withColumnRenamed(order_col, "__first")
+    status = F.when(F.col("__first") == F.col(order_col), "inserted").otherwise("known")
+    report = asked.join(ids, "__address").select(order_col, "email", status.alias("status"), "user_id")
+    people = asked.join(new.select(order_col, "user_id"), order_col).withColumn("modified_at", F.lit(edited_at).cast("timestamp_ntz"))
+    tables = {
+        "library_user": readers.unionByName(people.select(*readers.columns)),
+        "pfp": pictures.unionByName(people.select("user_id", F.lit(picture_url).alias("pfp_url")))}
+    return report, tables
+
+
 def apply_work_upserts(
     works: DataFrame,
     publishers: DataFrame,
