@@ -1,63 +1,88 @@
-"""Exact set-similarity search with prefix filtering.
+"""Exact set-similarity search with a stored index.
 
 Joining on every shared trigram would pair each query with every title sharing a common
 trigram such as "  t" or "the": close to all pairs. Prefix filtering (Chaudhuri, Ganti and
-Kaushik, ICDE 2006; Bayardo, Ma and Srikant, WWW 2007) is exact for a Jaccard threshold
-``t``: order all tokens by document frequency, rarest first; two sets with Jaccard at least
-``t`` must share a token among the first ``|x| - ceil(t * |x|) + 1`` tokens of each. Only
-those prefix tokens are joined, which keeps frequent tokens out of the join, and every
-candidate pair is then verified on its full sets. Of these pairs, most are ruled out before that by
-their sizes and by where the shared token stands: what follows it is all they can still share.
+Kaushik, ICDE 2006; Bayardo, Ma and Srikant, WWW 2007) is exact for a Jaccard threshold: order all
+tokens by frequency, rarest first; two sets that share at least ``m`` tokens share one among the
+first ``n - m + 1`` of each, ``n`` being its size. How many they must share follows from both sizes, so the
+index lists the sets of each token by size, and a query looks up fewer tokens among larger sets. Every
+candidate pair is verified on its full sets. An index is built once and answers any number of queries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BAND = 4  # neighbouring sizes that are looked up together
+_EPSILON = 1e-9  # keeps 0.3 * 10 from rounding up to 4 in binary floating point
 
-def _prefixes(sets: DataFrame, id_col: str, freq: DataFrame, threshold: float) -> DataFrame:
-    """``id_col, token`` for the prefix tokens of every set, with its size as ``n`` and the number of its
-    tokens from this one on as ``left``."""
-    n = F.size("tokens")
-    # The small epsilon keeps 0.3 * 10 from rounding up to 4 in binary floating point.
-    keep = n - F.ceil(F.lit(threshold) * n - F.lit(1e-9)) + 1
-    toks = sets.select(id_col, n.alias("n"), keep.alias("__keep"), F.explode("tokens").alias("token")).join(freq, "token")
-    rank = F.row_number().over(Window.partitionBy(id_col).orderBy("__df", "token"))
-    return toks.withColumn("__rn", rank).where(F.col("__rn") <= F.col("__keep")).select(
-        id_col, "token", "n", (F.col("n") - F.col("__rn") + 1).alias("left")
-    )
 
+class SetIndex(NamedTuple):
+    """``sets`` (the id column and ``keys``, a 64-bit hash of each token), ``frequencies`` (``token, df``) and ``postings`` (``token, band, n``, the id column and
+    ``left``, the number of the set's tokens from this one on). It answers queries at ``threshold`` or above."""
 
-def jaccard_join(left: DataFrame, left_id: str, right: DataFrame, right_id: str, threshold: float) -> DataFrame:
-    """``left_id, right_id, similarity`` for every pair of token sets (``tokens`` array
-    columns of distinct values) with Jaccard similarity at least ``threshold`` (> 0)."""
+    sets: DataFrame
+    frequencies: DataFrame
+    postings: DataFrame
+    id_col: str
+    threshold: float
+
+
+def _keys() -> Column:
+    """Tokens as numbers, which are compared faster. Two tokens of a pair of sets share one with odds of about 2^-54."""
+    return F.transform("tokens", lambda t: F.xxhash64(t)).alias("keys")
+
+
+def _ranked(sets: DataFrame, id_col: str, frequencies: DataFrame) -> DataFrame:
+    """``id_col, token, n, left`` for every token of every set. Tokens that the index lacks come first."""
+    tokens = sets.select(id_col, F.size("tokens").alias("n"), F.explode("tokens").alias("token")).join(frequencies, "token", "left")
+    rank = F.row_number().over(Window.partitionBy(id_col).orderBy(F.coalesce("df", F.lit(0)), "token"))
+    return tokens.select(id_col, "token", "n", (F.col("n") - rank + 1).alias("left"))
+
+
+def build_index(sets: DataFrame, id_col: str, threshold: float) -> SetIndex:
+    """An index of ``sets`` (``id_col``, unique, and ``tokens``, distinct values; empty sets are like nothing)."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
-    lsets = left.select(F.col(left_id), F.col("tokens")).where(F.size("tokens") > 0)
-    rsets = right.select(F.col(right_id), F.col("tokens")).where(F.size("tokens") > 0)
-    freq = (
-        lsets.select(F.explode("tokens").alias("token"))
-        .unionByName(rsets.select(F.explode("tokens").alias("token")))
-        .groupBy("token")
-        .agg(F.count(F.lit(1)).alias("__df"))
-    )
-    # Similar sets share at least this many tokens, all of them from their first shared one on.
-    needed = F.lit(threshold / (1 + threshold)) * (F.col("l.n") + F.col("r.n")) - F.lit(1e-9)
-    cand = (
-        _prefixes(lsets, left_id, freq, threshold).alias("l")
-        .join(_prefixes(rsets, right_id, freq, threshold).alias("r"), "token")
-        .where(F.least("l.left", "r.left") >= needed)
-        .select(left_id, right_id)
-        .distinct()
-    )
-    a = F.col("__l")
-    b = F.col("__r")
+    sets = sets.select(id_col, "tokens").where(F.size("tokens") > 0)
+    frequencies = sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("df"))
+    ranked = _ranked(sets, id_col, frequencies).where(F.col("left") >= threshold * F.col("n") - _EPSILON)
+    return SetIndex(sets.select(id_col, _keys()), frequencies, ranked.withColumn("band", F.floor(F.col("n") / BAND)), id_col, threshold)
+
+
+def search(index: SetIndex, queries: DataFrame, query_col: str, threshold: float | None = None) -> DataFrame:
+    """``query_col``, the index's id column and ``similarity`` for every query (``query_col``, unique, and ``tokens``) and set with
+    a Jaccard similarity of at least ``threshold``, by default the index's."""
+    threshold, set_id = threshold or index.threshold, index.id_col
+    if threshold < index.threshold:
+        raise ValueError(f"this index answers thresholds from {index.threshold}")
+    queries = queries.select(query_col, "tokens").where(F.size("tokens") > 0)
+
+    def shared(n: Column) -> Column:
+        """How many tokens a query shares at least with a similar set of ``n``."""
+        return threshold / (1 + threshold) * (F.col("q.n") + n) - _EPSILON
+
+    smallest, largest = F.ceil(threshold * F.col("n") - _EPSILON), F.floor(F.col("n") / threshold + _EPSILON)
+    asked = _ranked(queries, query_col, index.frequencies).withColumn("band", F.explode(F.sequence(F.floor(smallest / BAND), F.floor(largest / BAND))))
+    asked = asked.alias("q").where(F.col("q.left") >= shared(F.col("q.band") * BAND))
+    candidates = (
+        asked.join(index.postings.alias("s"), ["token", "band"])
+        .where(F.least("q.left", "s.left") >= shared(F.col("s.n")))
+        .select(query_col, set_id).distinct())
+    a, b = F.col("__a"), F.col("__b")
     common = F.size(F.array_intersect(a, b))
-    sim = common / (F.size(a) + F.size(b) - common)
+    similarity = common / (F.size(a) + F.size(b) - common)
     return (
-        cand.join(lsets.withColumnRenamed("tokens", "__l"), left_id)
-        .join(rsets.withColumnRenamed("tokens", "__r"), right_id)
-        .select(left_id, right_id, sim.cast("double").alias("similarity"))
-        .where(F.col("similarity") >= F.lit(threshold))
-    )
+        candidates.join(queries.select(query_col, _keys().alias("__a")), query_col)
+        .join(index.sets.withColumnRenamed("keys", "__b"), set_id)
+        .select(query_col, set_id, similarity.cast("double").alias("similarity"))
+        .where(F.col("similarity") >= F.lit(threshold)))
+
+
+def jaccard_join(left: DataFrame, left_id: str, right: DataFrame, right_id: str, threshold: float) -> DataFrame:
+    """``left_id, right_id, similarity`` for every pair of token sets (``tokens`` array
+    columns of distinct values) with Jaccard similarity at least ``threshold`` (> 0)."""
+    return search(build_index(right, right_id, threshold), left, left_id)

@@ -33,6 +33,7 @@ from libroflow.functions.text import (
     normalize_phrase,
     strip_brackets,
 )
+from libroflow.functions.trigrams import trigram_set
 from libroflow.functions.vectors import cosine, mean_of, unit
 from libroflow.operators.chains import follow_chains
 from libroflow.operators.components import connected_components
@@ -40,6 +41,7 @@ from libroflow.operators.joins import hot_key_join
 from libroflow.operators.keys import dense_ids, first_by, number_rows
 from libroflow.operators.langdetect import bucket_counts, detect_language, fit
 from libroflow.operators.neighbours import most_similar
+from libroflow.operators.similarity import SetIndex, build_index
 from libroflow.operators.stages import StageStore, fingerprint
 from libroflow.sources.catalogue import (
     DEFAULT_DUMP_PATTERN,
@@ -474,7 +476,7 @@ class CatalogueJob:
             ).select("publisher_name", "publisher_id")
             # Every candidate's publisher name is one of the mapped names, so the join always
             # finds its merged publisher ('Other' included).
-            w = self.work_candidates.join(name_to_id, "publisher_name")
+            w = hot_key_join(self.work_candidates, name_to_id, "publisher_name")
             return w.select(
                 "work_id",
                 F.col("publisher_id"),
@@ -565,7 +567,7 @@ class CatalogueJob:
         def build():
             surviving = self.work_table.select("work_id")
             return (
-                self.author_refs.join(self.author_key_map, "author_key")
+                hot_key_join(self.author_refs, self.author_key_map, "author_key")
                 .join(surviving, "work_id", "left_semi")
                 .select("work_id", "author_id")
                 .distinct()
@@ -683,6 +685,12 @@ class CatalogueJob:
             return most_similar(self.work_vectors, k, seed=self.seed).withColumnRenamed("id", "work_id")
         return self._get(f"similar_works_{k}", build)
 
+    def title_index(self, threshold: float) -> SetIndex:
+        """An index of the trigrams of all titles, written once for any number of searches."""
+        built = build_index(self.work_table.select("work_id", trigram_set(F.col("title")).alias("tokens")), "work_id", threshold)
+        stored = [self._get(f"title_index_{threshold}_{part}", lambda part=part: getattr(built, part)) for part in ("sets", "frequencies", "postings")]
+        return SetIndex(*stored, "work_id", threshold)
+
     # -- redirects ----------------------------------------------------------------------------------
     @cached_property
     def redirect_targets(self) -> DataFrame:

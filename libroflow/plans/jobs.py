@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from libroflow.functions.trigrams import trigram_set
 from libroflow.operators import sketches
-from libroflow.operators.similarity import jaccard_join
+from libroflow.operators.similarity import jaccard_join, search
 from libroflow.plans import deletion, maintenance, reports, warehouse
-from libroflow.plans.catalogue import DEFAULT_AS_OF, DEFAULT_SEED
+from libroflow.plans.catalogue import DEFAULT_AS_OF, DEFAULT_SEED, CatalogueJob
 from libroflow.plans.integrity import BLOCKING, PRIMARY_KEYS
 from libroflow.plans.lending import DEFAULT_OPEN_RATE
 from libroflow.plans.library import catalogue_job, lending_job
@@ -148,22 +148,19 @@ def heavy_hitter_works(spark: SparkSession, folder: str, share: float = 0.01) ->
 
 # -- search and export ----------------------------------------------------------------------
 
-def trigram_search_titles(works: DataFrame, queries: DataFrame, threshold: float = 0.3) -> DataFrame:
+def search_titles(cat: CatalogueJob, queries: DataFrame, threshold: float = 0.3) -> DataFrame:
     """``query, work_id, title, similarity`` for every (query, work) pair whose title trigram
-    sets have Jaccard similarity at least ``threshold``."""
-    q = queries.select(F.col("query")).where(F.col("query").isNotNull()).distinct().select(
-        "query", trigram_set(F.col("query")).alias("tokens")
-    )
-    w = works.select("work_id", trigram_set(F.col("title")).alias("tokens"))
-    hits = jaccard_join(q, "query", w, "work_id", threshold)
-    return hits.join(works.select("work_id", "title"), "work_id").select("query", "work_id", "title", "similarity")
+    sets have Jaccard similarity at least ``threshold``. The index of titles is stored by the first search."""
+    asked = queries.select(F.col("query")).where(F.col("query").isNotNull()).distinct().select("query", trigram_set(F.col("query")).alias("tokens"))
+    hits = search(cat.title_index(min(threshold, 0.3)), asked, "query", threshold)
+    return hits.join(cat.work_table.select("work_id", "title"), "work_id").select("query", "work_id", "title", "similarity")
 
 
 def trigram_search(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
     """Catalogue works whose titles resemble the titles of the pending catalogue edits: the
     fuzzy lookup an editor runs before creating a work that may already exist."""
     edits = TableFolder(spark, folder).work_upserts.select(F.col("title").alias("query"))
-    return trigram_search_titles(catalogue_job(spark, folder).work_table, edits, threshold)
+    return search_titles(catalogue_job(spark, folder), edits, threshold)
 
 
 def search_names(entries: DataFrame, queries: DataFrame, threshold: float = 0.3) -> DataFrame:

@@ -7,12 +7,13 @@ import pytest
 
 from libroflow.plans import jobs, library
 
-SKIP = {"catalogue_job", "lending_job", "trigram_search_titles", "search_names", "load_raw_dumps", "newest_files", "read_feed", "Library", "default_target", "write_tables"}
+SKIP = {"catalogue_job", "lending_job", "search_titles", "sign_up_readers", "search_names", "load_raw_dumps", "newest_files", "read_feed", "Library", "default_target", "write_tables"}
 # Jobs that write tables or run streams; their plans are the tables checked here.
 WRITERS = {
     "catalogue_build", "activity_build", "circulation_build", "library_publish", "library_refresh",
     "work_upsert_apply", "cascade_delete_works", "available_copies_refresh", "language_table_build",
     "work_csv_roundtrip", "warehouse_sync", "warehouse_update",
+    "cascade_delete_catalogue", "reader_closure", "name_tables_update",
 }
 
 
