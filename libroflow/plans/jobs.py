@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from libroflow.functions.trigrams import trigram_set
 from libroflow.operators import sketches
 from libroflow.operators.similarity import jaccard_join, search
-from libroflow.plans import deletion, maintenance, reports, warehouse
+from libroflow.plans import deletion, duplicates, maintenance, reports, rollover, warehouse
 from libroflow.plans.catalogue import DEFAULT_AS_OF, DEFAULT_SEED, CatalogueJob
 from libroflow.plans.integrity import BLOCKING, PRIMARY_KEYS
 from libroflow.plans.lending import DEFAULT_OPEN_RATE
 from libroflow.plans.library import catalogue_job, lending_job
 from libroflow.plans.publish import Library, default_target, write_tables
+from libroflow.sources.catalogue import latest_dump_file
 from libroflow.sources.csv_io import read_table_csv, write_table_csv
 from libroflow.sources.raw_files import newest_files, read_feed
 from libroflow.sources.tables import TableFolder
@@ -358,6 +359,33 @@ def sign_up_readers(spark: SparkSession, folder: str, sign_ups: DataFrame, order
     return report
 
 
+def catalogue_rollover(spark: SparkSession, folder: str, target: str | None = None, earlier: DataFrame | None = None) -> DataFrame:
+    """Build the catalogue tables of the newest dump under the ids of the one before, and save the ids with them:
+    ``kind, source_key, id, status, current_id``. ``earlier`` has the ids that the last rollover saved; without it, the
+    ids follow from the dump before the newest."""
+    cat, lines = catalogue_job(spark, folder), TableFolder(spark, folder).catalogue_lines
+    root = f"{default_target(spark, 'rollover')}/{uuid.uuid4().hex}"
+    if earlier is None:
+        newest = latest_dump_file(lines, cat.dump_pattern)
+        before = CatalogueJob(lines.where(F.col("dump_file") < newest), *cat.inputs()[1:], as_of=cat.as_of, seed=cat.seed).with_stages(f"{root}/before")
+        earlier = before.key_ids
+    ids = rollover.carry_ids(earlier, cat.key_ids, cat.redirect_targets).checkpoint()
+    new = rollover.under_ids(cat, ids, f"{root}/after")
+    names = ("publisher_table", "author_table", "subject_table", "work_table", "work_author_table", "work_subject_table")
+    target = target or f"{root}/tables"
+    write_tables(spark, [("ids", ids.drop("first_line_no")), *[(name, getattr(new, name)) for name in names]], target)
+    return maintenance.read_current(spark, target, "ids")
+
+
+def merge_duplicate_works(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge works that share ISBNs and move all that points at them; the new tables are written, and every work that stays is
+    returned with ``merged_ids, n_ratings, n_listings, total_checkouts, n_authors``."""
+    lib = Library(spark, folder)
+    report, tables = duplicates.merge_duplicates(lib.lend, lib.work)
+    write_tables(spark, list(tables.items()), target or f"{default_target(spark, 'merges')}/{uuid.uuid4().hex}")
+    return report
+
+
 def available_copies_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuild the available-copies summary as a new version beside the current one and
     switch readers (and the session view ``available_copies``) to it."""

@@ -341,9 +341,13 @@ class LendingJob:
 
     @cached_property
     def rating_table(self) -> DataFrame:
+        return self.as_ratings(self.ratings_base)
+
+    def as_ratings(self, base: DataFrame) -> DataFrame:
+        """Rows of the rating table for ``base`` (``rating_id, work_id, value, date``), each with a reader and a time of day."""
         rid = F.col("rating_id")
         secs = uniform_int(self.seed, "rated_at", 0, 86399, rid)
-        return self.ratings_base.select(
+        return base.select(
             "rating_id",
             self._reader("rating_user", rid).alias("user_id"),
             "work_id",
@@ -353,10 +357,14 @@ class LendingJob:
 
     @cached_property
     def listing_table(self) -> DataFrame:
+        return self.as_listings(self.listings_base)
+
+    def as_listings(self, base: DataFrame) -> DataFrame:
+        """Rows of the listing table for ``base`` (``listing_id, work_id, value, date``), each with a reader and a time of day."""
         lid = F.col("listing_id")
         secs = uniform_int(self.seed, "listed_at", 0, 86399, lid)
         status = F.create_map(*[x for k, v in STATUS_NAMES.items() for x in (F.lit(k), F.lit(v))])
-        return self.listings_base.select(
+        return base.select(
             "listing_id",
             self._reader("listing_user", lid).alias("user_id"),
             "work_id",
