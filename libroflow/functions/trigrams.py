@@ -6,11 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def words_of(col: Column) -> Column:
+    """The runs of letters and digits in a text, lower-cased."""
+    return F.regexp_extract_all(F.lower(col), F.lit(r"([\p{L}\p{N}]+)"), 1)
+
+
 def trigram_set(col: Column) -> Column:
     """Distinct trigrams of a text: lower-case, words of letters and digits, each padded
     with two spaces before and one after, every 3-character substring."""
-    words = F.regexp_extract_all(F.lower(col), F.lit(r"([\p{L}\p{N}]+)"), 1)
-    padded = F.transform(words, lambda w: F.concat(F.lit("  "), w, F.lit(" ")))
+    padded = F.transform(words_of(col), lambda w: F.concat(F.lit("  "), w, F.lit(" ")))
     grams = F.transform(
         padded,
         lambda p: F.transform(

@@ -19,6 +19,7 @@ from libroflow.operators import sketches
 from libroflow.operators.similarity import jaccard_join, search
 from libroflow.plans import deletion, duplicates, maintenance, reports, rollover, warehouse
 from libroflow.plans.catalogue import DEFAULT_AS_OF, DEFAULT_SEED, CatalogueJob
+from libroflow.plans.forecast import forecast_checkouts
 from libroflow.plans.integrity import BLOCKING, PRIMARY_KEYS
 from libroflow.plans.lending import DEFAULT_OPEN_RATE
 from libroflow.plans.library import catalogue_job, lending_job
@@ -92,6 +93,11 @@ def overdue_loans(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
     return reports.overdue_loans(lend.loan_table, lend.loan_return_table, as_of, max_days)
 
 
+def checkout_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected checkouts of each work in each of the coming twelve months."""
+    return forecast_checkouts(lending_job(spark, folder).checkout_work_match)
+
+
 def redirect_targets(spark: SparkSession, folder: str) -> DataFrame:
     """The record that each merged record's redirects lead to."""
     return catalogue_job(spark, folder).redirect_targets

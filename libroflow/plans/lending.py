@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from libroflow.functions.hashing import uniform, uniform_int
+from libroflow.functions.trigrams import words_of
 from libroflow.operators.joins import hot_key_join
 from libroflow.operators.keys import number_rows, number_rows_sorted
 from libroflow.operators.stages import StageStore, fingerprint
 from libroflow.plans.catalogue import CatalogueJob
 from libroflow.sources.activity import RATING, READING_LOG, parse_activity_lines
-from libroflow.sources.checkouts import book_rows, checkout_reasons, parse_checkout_lines
+from libroflow.sources.checkouts import book_rows, checkout_reasons, media_rows, parse_checkout_lines
 from libroflow.sources.tables import spread
 
 # Reading-log statuses and their enum names.
@@ -247,6 +248,25 @@ class LendingJob:
             )
         return self._get("checkout_work_match", build)
 
+    @cached_property
+    def checkout_title_match(self) -> DataFrame:
+        """Rows that no ISBN leads to a work, with the work that has their title and an author of that name, if there is only one."""
+        def build():
+            def key(title: Column, name: Column) -> Column:
+                title_words, name_words = words_of(title), F.array_sort(F.array_distinct(words_of(name)))
+                return F.when((F.size(title_words) > 0) & (F.size(name_words) > 0), F.concat_ws("\t", F.array_join(title_words, " "), F.array_join(name_words, " ")))
+
+            named = self.cat.work_author_table.join(self.cat.author_table, "author_id")
+            known = hot_key_join(named.select("work_id", "full_name"), self.cat.work_table.select("work_id", "title"), "work_id")
+            known = known.select(key(F.col("title"), F.col("full_name")).alias("key"), "work_id").where(F.col("key").isNotNull()).distinct()
+            fits = known.groupBy("key").agg(F.count("*").alias("n_works"), F.min("work_id").alias("work_id"))
+            left = media_rows(self.checkout_checked).join(self.checkout_work_match.select("line_no"), "line_no", "left_anti")
+            left = left.withColumn("key", key(F.substring_index("title", " / ", 1), F.col("creator")))
+            return hot_key_join(left, fits, "key", "left").select(
+                "line_no", F.coalesce("n_works", F.lit(0)).cast("long").alias("n_works"), F.when(F.col("n_works") == 1, F.col("work_id")).alias("work_id"),
+                "medium", "year", "month", "checkouts")
+        return self._get("checkout_title_match", build)
+
     @cached_property
     def peak_demand(self) -> DataFrame:
         """Running peak per work in ``seq`` order: a BOOK row raises it to its count, any other resets it to 1."""

@@ -242,6 +242,11 @@ def checkout_work_match(spark: SparkSession, folder: str) -> DataFrame:
     return lending_job(spark, folder).checkout_work_match
 
 
+def checkout_title_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Book checkout rows without a known ISBN, matched to works by title and author."""
+    return lending_job(spark, folder).checkout_title_match
+
+
 def peak_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Peak monthly demand and medium per work."""
     return lending_job(spark, folder).peak_demand

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from libroflow.functions.isbn import split_isbn_list
 from libroflow.sources.catalogue import only_object
 
-CHECKOUT_FIELDS = ("materialtype", "checkoutyear", "checkoutmonth", "checkouts", "title", "isbn")
+CHECKOUT_FIELDS = ("materialtype", "checkoutyear", "checkoutmonth", "checkouts", "title", "isbn", "creator")
 
 _SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in CHECKOUT_FIELDS])
 
@@ -28,7 +28,7 @@ def _element_text(line: Column) -> Column:
 
 
 def parse_checkout_lines(lines: DataFrame) -> DataFrame:
-    """``line_no``, the six string fields and ``parsed`` (whether the element is a JSON
+    """``line_no``, the string fields and ``parsed`` (whether the element is a JSON
     object)."""
     text = _element_text(F.col("line"))
     rec = only_object(text, _SCHEMA)
@@ -58,23 +58,18 @@ def checkout_reasons(parsed: DataFrame) -> DataFrame:
     return parsed.select("*", year.alias("year"), month.alias("month"), count.alias("checkouts_n"), reason.alias("reason"))
 
 
-def book_rows(checked: DataFrame) -> DataFrame:
-    """Usable book, e-book and audiobook rows with an ISBN field: ``line_no, medium, year,
-    month, checkouts, title, isbn, isbns``."""
+def media_rows(checked: DataFrame) -> DataFrame:
+    """Usable book, e-book and audiobook rows: ``line_no, medium, year, month, checkouts, title, isbn, creator``."""
     upper = F.upper(F.col("materialtype"))
     medium = F.when(upper == "BOOK, ER", F.lit("BOOK")).otherwise(upper)
-    return checked.where(
-        F.col("reason").isNull() & F.col("isbn").isNotNull() & upper.isin(*BOOK_MEDIA)
-    ).select(
-        "line_no",
-        medium.alias("medium"),
-        "year",
-        "month",
-        F.col("checkouts_n").alias("checkouts"),
-        "title",
-        "isbn",
-        split_isbn_list(F.col("isbn")).alias("isbns"),
-    )
+    return checked.where(F.col("reason").isNull() & upper.isin(*BOOK_MEDIA)).select(
+        "line_no", medium.alias("medium"), "year", "month", F.col("checkouts_n").alias("checkouts"), "title", "isbn", "creator")
+
+
+def book_rows(checked: DataFrame) -> DataFrame:
+    """The rows of :func:`media_rows` with an ISBN field: ``line_no, medium, year,
+    month, checkouts, title, isbn, isbns``."""
+    return media_rows(checked).where(F.col("isbn").isNotNull()).drop("creator").withColumn("isbns", split_isbn_list(F.col("isbn")))
 
 
 def order_checkouts(rows: DataFrame, limit: int | None = None) -> DataFrame:

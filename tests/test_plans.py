@@ -7,7 +7,7 @@ import pytest
 
 from libroflow.plans import jobs, library
 
-SKIP = {"catalogue_job", "lending_job", "search_titles", "latest_dump_file", "sign_up_readers", "search_names", "load_raw_dumps", "newest_files", "read_feed", "Library", "default_target", "write_tables"}
+SKIP = {"catalogue_job", "lending_job", "search_titles", "forecast_checkouts", "latest_dump_file", "sign_up_readers", "search_names", "load_raw_dumps", "newest_files", "read_feed", "Library", "default_target", "write_tables"}
 # Jobs that write tables or run streams; their plans are the tables checked here.
 WRITERS = {
     "catalogue_build", "activity_build", "circulation_build", "library_publish", "library_refresh",
