@@ -47,11 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_root(spark: SparkSession) -> str:
-    """:func:`checkpoint_root`, or, on a session that names no checkpoint folder (a local
-    session or a test), a new temporary folder set as the context's checkpoint directory.
-    Clusters must set ``spark.checkpoint.dir`` to shared storage."""
+    """:func:`checkpoint_root`, or, on a local session that names no checkpoint folder, a new temporary folder set as
+    the context's checkpoint directory. On a cluster the setting is required: its machines share no temporary folder."""
     try:
         return checkpoint_root(spark)
     except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="libroflow-"))
         return checkpoint_root(spark)
