@@ -213,15 +213,19 @@ def test_packing(docs, texts):
     assert sum(seen.values()) > 0.98 * capacity * len(places)
 
 
-def test_vector_search(spark):
+@pytest.mark.parametrize(("clusters", "part"), [(0, 90), (0, 3), (12, 10**5)])
+def test_vector_search(spark, clusters, part):
+    """Spread out and in clusters, with cells whole and in parts."""
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(400, 8)) * rng.uniform(0.1, 3, size=(400, 1))
+    if clusters:
+        vectors = 3 * rng.normal(size=(clusters, 8))[np.arange(400) % clusters] + 0.05 * vectors
     vectors[50:60] = vectors[50]
     rows = [(i, [float(x) for x in v], "x") for i, v in enumerate(vectors)]
     rows += [(400, None, "x"), (500, [1.0] * 7 + [float("nan")], "x"), (600, [1.0] * 7 + [None], "x"), rows[3]]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank string")
     got = collections.defaultdict(list)
-    for r in knn.top_products(table, F.col("vec_id") % 10 == 0, 5, chunk=90).orderBy("query_id", "rank").collect():
+    for r in knn.top_products(table, F.col("vec_id") % 10 == 0, 5, part=part).orderBy("query_id", "rank").collect():
         got[r["query_id"]].append((r["vec_id"], r["score"]))
     whole = np.floor(1024 * vectors).astype(np.int64)
     assert set(got) == set(range(0, 400, 10))
@@ -230,6 +234,19 @@ def test_vector_search(spark):
         assert found == [(i, scores[i]) for i in sorted((i for i in range(400) if i != q), key=lambda i: (-scores[i], i))[:5]]
 
 
+def test_queries_reach_few_cells_among_clusters(spark):
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(20, 16))
+    centres *= 1000 / np.linalg.norm(centres, axis=1)[:, None]
+    vectors = (centres[np.arange(2000) % 20] + rng.normal(size=(2000, 16)) * 10).astype(int)
+    data = spark.createDataFrame([(i, v.tolist(), i % 100 < 20) for i, v in enumerate(vectors)], "id long, v array<long>, is_query boolean")
+    pivots = data.where("id < 100").collect()
+    longest = float((vectors**2).sum(axis=1).max())
+    rows = knn.placed(data, pivots, longest, 5).checkpoint()
+    cells = knn.summaries(rows, 5, 1000)
+    assert knn.needed_cells(rows, cells, len(pivots), 0.001).count() < 0.1 * 400 * cells.count()
+
+
 def test_page_text(spark):
     menu = "<nav><a href='/a'>Home page</a> <a>Our best offers today here</a></nav>"
     pages = [
