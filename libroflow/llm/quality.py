@@ -20,9 +20,11 @@ from libroflow.llm.words import SPACES, blocks, covered, find_words, mix, window
 
 LEVEL = 3
 CHUNK = 4096
-# From so many bytes on, the least and the largest compressed size of a text as a share of its own.
-BANDS = ((0, 0.50, 1.80), (64, 0.45, 1.40), (128, 0.40, 1.10), (256, 0.35, 0.95), (512, 0.32, 0.85), (1024, 0.30, 0.75), (4096, 0.25, 0.70))
-MAX_BAD_CHUNKS = 0.5  # share of the chunks
+# From so many bytes on, the least and the largest compressed size of a text as a share of its own. The limits lie between
+# prose (from 128 bytes on 0.60-1.00, 0.54-0.84, 0.47-0.73, 0.38-0.60, 0.35-0.53, 0.34-0.49) and encoded random bytes (1.07, 0.95,
+# 0.84, 0.80, 0.77, 0.76) or a repeated phrase (0.40 and less), with room for scripts that take several bytes a letter.
+BANDS = ((0, 0.50, 1.80), (64, 0.45, 1.40), (128, 0.45, 1.04), (256, 0.40, 0.92), (512, 0.36, 0.82), (1024, 0.30, 0.75), (2048, 0.28, 0.72), (4096, 0.25, 0.68))
+MAX_BAD_CHUNKS = 0.5  # share of the text that they hold
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
@@ -62,8 +64,12 @@ def quality(bands: Sequence[tuple[int, float, float]] = BANDS, chunk: int = CHUN
 
     ``kept`` is false for texts with fewer than 10 words or more than 20 % of words in repeated
     runs, for those whose compressed share (``ratio``) leaves its band, and for those with more
-    than ``max_bad_chunks`` of their whole chunks outside it. A null text counts as empty, has the
-    ratio 0 and is not kept."""
+    than ``max_bad_chunks`` of their bytes in chunks outside the band for a chunk's length; the last chunk may
+    be shorter than the others. A null text counts as empty, has the ratio 0 and is not kept."""
+
+    def fits(part: bytes, ratio: float) -> bool:
+        low, high = band_of(len(part), bands)
+        return low <= ratio <= high
 
     def run(texts: list[str | None]) -> list[list]:
         compress = zstandard.ZstdCompressor(level=level).compress
@@ -71,19 +77,17 @@ def quality(bands: Sequence[tuple[int, float, float]] = BANDS, chunk: int = CHUN
         n_words, repeated = repeated_words(data)
         chars = [len(t or "") - len(b) + len(b.translate(None, SPACES)) for t, b in zip(texts, data, strict=True)]
         symbols = [len(b) - len(b.translate(None, SYMBOLS)) for b in data]
-        dups, ratios, bad = [], [], []
+        dups, ratios, bad, passed = [], [], [], []
         for b in data:
             lines = [line for line in b.split(b"\n") if line.strip()]
             dups.append(len(lines) - len(set(lines)))
             ratios.append(len(compress(b)) / len(b) if b else 0.0)
-            low, high = band_of(chunk, bands)
-            parts = [len(compress(b[i:i + chunk])) / chunk for i in range(0, len(b) - chunk + 1, chunk)]
-            bad.append(sum(not low <= r <= high for r in parts))
+            chunks = (b[i:i + chunk] for i in range(0, len(b), chunk))
+            wrong = [len(c) for c in chunks if not fits(c, len(compress(c)) / len(c))]
+            bad.append(len(wrong))
+            passed.append(fits(b, ratios[-1]) and sum(wrong) <= max_bad_chunks * len(b))
         failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
-        limits = [band_of(len(b), bands) for b in data]
-        kept = [
-            not f and low <= r <= high and wrong <= max_bad_chunks * (len(b) // chunk)
-            for f, (low, high), r, wrong, b in zip(failed.tolist(), limits, ratios, bad, data, strict=True)]
+        kept = [p and not f for p, f in zip(passed, failed.tolist(), strict=True)]
         return [n_words, chars, symbols, dups, repeated, failed, ratios, bad, kept]
 
     return column_function(run, SCHEMA)

@@ -1,5 +1,6 @@
 """Corpus operators against direct computations, on small made-up rows with odd ones among them."""
 
+import base64
 import collections
 import hashlib
 import os
@@ -77,6 +78,36 @@ def test_compression_bands(spark):
     assert quality.keep_good(rows).columns == rows.columns
 
 
+def wordy(rng, size):
+    """Text that compresses like prose: some words are common, most are rare."""
+    words = ["".join(rng.choices("etaoinshrdlu", [12, 9, 8, 8, 7, 7, 6, 6, 6, 4, 4, 3], k=rng.randint(2, 8))) for _ in range(400)]
+    return " ".join(rng.choices(words, [1 / (i + 3) for i in range(400)], k=size))[:size]
+
+
+def encoded(rng, size):
+    """Random bytes in base 64, made up for the test."""
+    code = base64.b64encode(rng.randbytes(size)).decode()
+    return " ".join(code[i:i + 12] for i in range(0, size, 12))[:size]
+
+
+@pytest.mark.parametrize("size", [least for least, *_ in quality.BANDS if least >= 128] + [3 * quality.CHUNK])
+def test_each_band(spark, size):
+    """Prose passes; encoded random bytes and a few words in turn don't."""
+    rng = random.Random(size)
+    phrases = " ".join(" ".join(rng.sample(["alpha", "river", "stone"], 3)) for _ in range(size))[:size]
+    rows = spark.createDataFrame(list(enumerate([wordy(rng, size), encoded(rng, size), phrases])), "doc_id long, text string")
+    ratio = by_id(quality.quality_report(rows), "ratio")
+    low, high = quality.band_of(size)
+    assert ratio[2][0] < low <= ratio[0][0] <= high < ratio[1][0]
+
+
+def test_last_chunk_counts(spark):
+    rng = random.Random(8)
+    good, bad = wordy(rng, quality.CHUNK), encoded(rng, quality.CHUNK + 600)
+    rows = spark.createDataFrame([(0, good + bad[:-600]), (1, good + bad), (2, good + good[::-1] + bad[:600])], "doc_id long, text string")
+    assert by_id(quality.quality_report(rows), "base_failed", "n_bad_chunks", "kept") == {0: (False, 1, True), 1: (False, 2, False), 2: (False, 1, True)}
+
+
 def test_personal_data(spark):
     # Made up for the test.
     text = "Mail é.b+c@d-e.org.uk, ip 10.0.0.255 or 1.2.3.999, card 4111 1111 1111 1111, +49 (30) 1234-5678; IBAN DE89 3704 0044 0532 0130 00. Tel 030 123 4567"
