@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from libroflow.llm.columns import column_function, with_result
-from libroflow.llm.tables import saved
+from libroflow.llm.tables import balanced_join, saved
 from libroflow.llm.windows import anchor_runs, lists, span_keys
 from libroflow.llm.words import blocks, find_words, window_keys
 
@@ -81,8 +81,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     runs = found.select("k1", "k2", F.inline(F.arrays_zip(*[F.col(name)[c].alias(c) for c in ("anchor", "span", "first", "count")])))
 
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("places"), F.min("span").alias("low"), F.max("span").alias("high"))
-    anchors = anchors.where("places > 1").select("anchor", (F.col("low") == F.col("high")).alias("alike"))
-    candidates = saved(runs.drop("span").join(anchors, "anchor"))
+    anchors = saved(anchors.where("places > 1").select("anchor", "places", (F.col("low") == F.col("high")).alias("alike")))
+    candidates = saved(balanced_join(runs.drop("span"), anchors, ["anchor"], "places").drop("places"))
     whole = candidates.where("alike").select("k1", "k2", "first", (F.col("first") + F.col("count") + length - 1).alias("stop"))
 
     parts = candidates.where("not alike").groupBy("k1", "k2").agg(F.collect_list(F.struct("first", "count", "anchor")).alias("runs"))
@@ -93,8 +93,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         opened.select("k1", "k2", F.inline(F.arrays_zip("runs", F.col(name)["keys"].alias("keys"))))
         .select("k1", "k2", "runs.anchor", "runs.first", F.posexplode("keys").alias("step", "window"))
         .select("k1", "k2", "anchor", "window", (F.col("first") + F.col("step")).alias("first")))
-    twice = windows.groupBy("anchor", "window").agg(F.count("*").alias("places")).where("places > 1").drop("places")
-    single = windows.join(twice, ["anchor", "window"]).select("k1", "k2", "first", (F.col("first") + length).alias("stop"))
+    twice = saved(windows.groupBy("anchor", "window").agg(F.count("*").alias("places")).where("places > 1"))
+    single = balanced_join(windows, twice, ["anchor", "window"], "places").select("k1", "k2", "first", (F.col("first") + length).alias("stop"))
 
     repeats = whole.unionByName(single).groupBy("k1", "k2").agg(F.collect_set(F.struct("first", "stop")).alias("repeats"))
     joined = texts.join(repeats.hint("shuffle_hash"), ["k1", "k2"], "left")

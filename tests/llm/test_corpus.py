@@ -13,7 +13,7 @@ import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
-from libroflow.llm import bpe, html, knn, packing, pii, quality, simhash, substrings, suffix_dedup, token_counts
+from libroflow.llm import bpe, html, knn, packing, pii, quality, simhash, substrings, suffix_dedup, tables, token_counts
 
 DOCS = "doc_id long, text string, row string, lang string"
 
@@ -172,6 +172,23 @@ def test_near_duplicates_keep_one(docs, texts):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, (c,) in found.items() if i == c}
 
 
+def test_large_groups_are_dealt_to_several_tasks(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, null, if(id % 3 = 1, 7, id)) key", "if(id % 2 = 0, null, id) other")
+    groups = tables.saved(rows.where("key is not null").groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last")).where("key < 2000"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = tables.balanced_join(rows, groups, ["key"], "n", most=0.1)
+        assert got.columns == ["key", "id", "other", "n", "last"]
+        assert sorted(got.collect()) == sorted(rows.join(groups, "key").collect())
+        assert got.where("key = 7").select(F.spark_partition_id()).distinct().count() > 3
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_repeated_passages(docs, texts):
     length = 35
     words = [(t or "").encode().split() for t in texts]
