@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from libroflow.llm.columns import column_function, with_result
+from libroflow.llm.tables import balanced_join, saved
 from libroflow.operators.components import connected_components
 from libroflow.session import ensure_checkpoint_root
 
@@ -94,13 +95,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ensure_checkpoint_root(docs.sparkSession)
     # Both branches below read the same fingerprints, computed once.
     own = fingerprints(docs, id_col, text_col, shingle).select(F.col(id_col).alias("id"), F.col("fingerprint").alias("fp")).checkpoint()
-    groups = own.groupBy("fp").agg(F.min("id").alias("first"))
+    groups = own.groupBy("fp").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     parts = connected_components(links(groups.select("fp")).checkpoint()).withColumnRenamed("node", "fp")
-    linked = groups.join(parts, "fp").checkpoint()
+    linked = groups.drop("n").join(parts, "fp").checkpoint()
     smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
     labels = groups.join(linked.join(smallest, "component").select("fp", "smallest"), "fp", "left")
-    labels = labels.select("fp", F.coalesce("smallest", "first").alias("component_id"))
-    return own.join(labels, "fp").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
+    labels = saved(labels.select("fp", "n", F.coalesce("smallest", "first").alias("component_id")))
+    return balanced_join(own, labels, ["fp"], "n").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
