@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from libroflow.llm.columns import column_function, with_result
 from libroflow.llm.suffixes import common_prefixes, repeat_groups, suffix_array
-from libroflow.llm.tables import saved
+from libroflow.llm.tables import balanced_join, saved
 from libroflow.llm.windows import anchor_runs, lists, span_keys
 from libroflow.llm.words import blocks, byte_keys, window_keys
 
@@ -172,8 +172,8 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str, length: int, shard
     keys = ["id", "version"]  # the second only matters where an id repeats
 
     whole = texts.where(F.octet_length("text") >= length).select(*keys, F.md5(F.col("text").cast("binary")).alias("digest"))
-    firsts = whole.groupBy("digest").agg(F.min(F.struct(*keys)).alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = whole.join(firsts, "digest").where(F.struct(*keys) > F.col("first")).select(*keys).distinct()
+    firsts = saved(whole.groupBy("digest").agg(F.min(F.struct(*keys)).alias("first"), F.count("*").alias("n")).where("n > 1"))
+    copies = balanced_join(whole, firsts, ["digest"], "n").where(F.struct(*keys) > F.col("first")).select(*keys).distinct()
     copies = saved(copies)
 
     find = column_function(lambda t: stretches_of(t, length), "anchor array<long>, span array<long>, start array<int>, count array<int>")
@@ -181,13 +181,14 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str, length: int, shard
     runs = found.select(*keys, F.inline(F.arrays_zip(*[F.col(name)[c].alias(c) for c in ("anchor", "span", "start", "count")])))
     anchors, only = with_result(texts.select("text"), column_function(lambda t: anchors_of(t, length), "anchor array<long>"), "text")
     anchors = anchors.select(F.explode(F.col(only)["anchor"]).alias("anchor"))
-    frequent = anchors.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
-    likely = saved(runs.join(frequent, "anchor").withColumn("stop", F.expr(f"start + count + {length - 1}")).drop("count").join(copies, keys, "left_anti"))
+    frequent = saved(anchors.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1"))
+    likely = balanced_join(runs, frequent, ["anchor"], "places").drop("places")
+    likely = saved(likely.withColumn("stop", F.expr(f"start + count + {length - 1}")).drop("count").join(copies, keys, "left_anti"))
 
     # Of equal stretches, the earliest is searched, and the others are repeats.
     place = F.struct(*keys, "start")
     readings = saved(likely.groupBy("anchor", "span").agg(F.min(F.struct(*keys, "start", "stop")).alias("lead"), F.count("*").alias("n")))
-    again = likely.join(readings.where("n > 1"), ["anchor", "span"]).where(place > F.struct("lead.id", "lead.version", "lead.start")).select(*keys, "start", "stop")
+    again = balanced_join(likely, readings.where("n > 1"), ["anchor", "span"], "n").where(place > F.struct("lead.id", "lead.version", "lead.start")).select(*keys, "start", "stop")
 
     # Anchors with several readings; one whose readings fill more than a shard is split.
     stretch = 3 * length // 2
