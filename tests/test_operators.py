@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from libroflow.functions.trigrams import trigram_set
 from libroflow.operators.components import connected_components
 from libroflow.operators.keys import dense_ids, first_by, number_rows, number_rows_sorted
+from libroflow.operators import similarity
 from libroflow.operators.similarity import jaccard_join
 from libroflow.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
 from libroflow.plans import library
@@ -65,6 +66,22 @@ def test_jaccard_join_matches_brute_force(spark):
     assert all(math.isclose(got[k], want[k]) for k in want)
 
 
+def test_similar_sets_are_found_in_every_block(spark, monkeypatch):
+    for name, value in (("LARGEST_BLOCK", 16), ("BATCH", 5)):
+        monkeypatch.setattr(similarity, name, value)
+    rng = random.Random(8)
+    left, right = ({i: rng.sample("abcdefghij", rng.randint(0, 6)) for i in range(n)} for n in (40, 70))
+    a = spark.createDataFrame(list(left.items()), "a long, tokens array<string>")
+    b = spark.createDataFrame(list(right.items()), "b long, tokens array<string>")
+    found = jaccard_join(a, "a", b, "b", 0.4)
+    want = {(i, j): len({*x} & {*y}) / len({*x, *y}) for i, x in left.items() for j, y in right.items() if x and y}
+    got = [(r.a, r.b, r.similarity) for r in found.collect()]
+    assert sorted(got) == sorted((*pair, s) for pair, s in want.items() if s >= 0.4)
+    # Pairs are not shuffled: what compares the blocks stands above every exchange.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("FlatMapGroupsInArrow") < plan.index("Repartition")
+
+
 def test_number_rows_is_dense_and_partition_independent(spark):
     df = spark.range(0, 5000, 3).select((F.col("id") * 7).alias("o"))
     a = number_rows(df, "o", "n", bucket_width=64).collect()
