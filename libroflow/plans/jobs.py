@@ -159,8 +159,7 @@ def search_titles(cat: CatalogueJob, queries: DataFrame, threshold: float = 0.3)
     """``query, work_id, title, similarity`` for every (query, work) pair whose title trigram
     sets have Jaccard similarity at least ``threshold``. The index of titles is stored by the first search."""
     asked = queries.select(F.col("query")).where(F.col("query").isNotNull()).distinct().select("query", trigram_set(F.col("query")).alias("tokens"))
-    hits = search(cat.title_index(min(threshold, 0.3)), asked, "query", threshold)
-    return hits.join(cat.work_table.select("work_id", "title"), "work_id").select("query", "work_id", "title", "similarity")
+    return search(cat.title_index(min(threshold, 0.3)), asked, "query", threshold)
 
 
 def trigram_search(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:

@@ -126,6 +126,15 @@ def test_every_row_rule_finds_its_broken_row(spark):
         assert named == Counter(column for column, _ in broken[name]), name
 
 
+def test_found_titles_come_from_the_index(spark, sf001):
+    cat = library.catalogue_job(spark, sf001)
+    found = jobs.search_titles(cat, spark.createDataFrame([("stone river",)], "query string"))
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    titles = {r.work_id: r.title for r in cat.work_table.select("work_id", "title").collect()}
+    got = found.collect()
+    assert got and all(titles[r.work_id] == r.title for r in got)
+
+
 def test_title_index_answers_many_searches(spark, sf001, lend):
     cat = library.catalogue_job(spark, sf001)
     index = cat.title_index(0.3)
