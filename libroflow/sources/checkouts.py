@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from libroflow.functions.isbn import split_isbn_list
-from libroflow.sources.catalogue import only_object
+from libroflow.sources.catalogue import objects_in, only_one
 
 CHECKOUT_FIELDS = ("materialtype", "checkoutyear", "checkoutmonth", "checkouts", "title", "isbn", "creator")
 
@@ -31,9 +31,10 @@ def parse_checkout_lines(lines: DataFrame) -> DataFrame:
     """``line_no``, the string fields and ``parsed`` (whether the element is a JSON
     object)."""
     text = _element_text(F.col("line"))
-    rec = only_object(text, _SCHEMA)
-    parsed = lines.select("line_no", text.alias("__text"), rec.alias("__rec"))
-    ok = F.col("__text").startswith("{") & F.col("__rec").isNotNull()
+    # A generated row is not taken apart again: columns and filters above it read the parsed record, instead of each parsing the line.
+    read = F.explode_outer(F.array(F.struct(text.alias("text"), objects_in(text, _SCHEMA).alias("found"))))
+    parsed = lines.select("line_no", read.alias("__read")).select("line_no", "__read.text", only_one(F.col("__read.found")).alias("__rec"))
+    ok = F.col("text").startswith("{") & F.col("__rec").isNotNull()
     return parsed.select(
         "line_no", *[F.col("__rec")[f].alias(f) for f in CHECKOUT_FIELDS], ok.alias("parsed")
     )

@@ -5,6 +5,7 @@ import json
 import os
 
 from libroflow.sources.catalogue import catalogue_rejects, good_records, latest_dump_lines, parse_dump_lines
+from libroflow.sources.checkouts import book_rows, checkout_reasons, parse_checkout_lines
 from libroflow.sources.raw_files import read_dump_files
 
 
@@ -29,3 +30,15 @@ def test_read_dump_files_orders_lines_across_files(spark, scratch):
     parsed = parse_dump_lines(latest)
     assert good_records(parsed).count() == 3000
     assert [(r.line, r.reason) for r in catalogue_rejects(parsed).collect()] == [("broken\tline", "too_few_fields")]
+
+
+def test_a_checkout_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([
+        (1, '[{"materialtype": "BOOK", "checkoutyear": "2020", "checkoutmonth": "5", "checkouts": "3", "isbn": "1"}'),
+        (2, ',{"materialtype": "BOOK"} {}'), (3, ""), (4, None)], "line_no long, line string")
+    checked = checkout_reasons(parse_checkout_lines(lines))
+    assert [(r.line_no, r.reason) for r in checked.orderBy("line_no").collect()] == [(1, None), (2, "bad_json"), (3, "bad_json"), (4, "bad_json")]
+    books = book_rows(checked)
+    assert [(r.year, r.month, r.checkouts) for r in books.collect()] == [(2020, 5, 3)]
+    plan = books._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
