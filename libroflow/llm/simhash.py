@@ -7,7 +7,8 @@ and fingerprints up to two bits apart have a vector within one step of both: the
 cell when each visits its own cell and the neighbouring ones. Where several fingerprints meet, the match is
 verified exactly and still without pairs: fingerprints are two or fewer bits apart when one
 value is at most one bit from both, so those that share such a value are linked to the smallest
-of them. Copies share a fingerprint and take part as one.
+of them. Copies share a fingerprint and take part as one. What grows with the texts is joined by merging, never
+broadcast, as a broadcast table has to fit into the memory of Spark's driver.
 """
 
 from __future__ import annotations
@@ -82,10 +83,10 @@ def links(distinct: DataFrame) -> DataFrame:
     flipped = F.expr(f"""filter(transform(sequence(0, {SEGMENT - 1}), i -> fp ^ shiftleft(1L, {SEGMENT} * segment + i)),
         m -> (bit_count(m) > bit_count(fp)) = (bit = 1))""")
     near = (
-        visits.join(shared, "cell")
+        visits.join(shared.hint("merge"), "cell")
         .select("fp", F.explode(F.when(F.col("segment") < 0, F.array("fp")).otherwise(flipped)).alias("middle")))
     smallest = near.groupBy("middle").agg(F.min("fp").alias("dst"), F.max("fp").alias("top")).where("dst != top")
-    return near.join(smallest, "middle").where("fp != dst").select(F.col("fp").alias("src"), "dst").distinct()
+    return near.join(smallest.hint("merge"), "middle").where("fp != dst").select(F.col("fp").alias("src"), "dst").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE) -> DataFrame:
@@ -97,9 +98,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     own = fingerprints(docs, id_col, text_col, shingle).select(F.col(id_col).alias("id"), F.col("fingerprint").alias("fp")).checkpoint()
     groups = own.groupBy("fp").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     parts = connected_components(links(groups.select("fp")).checkpoint()).withColumnRenamed("node", "fp")
-    linked = groups.drop("n").join(parts, "fp").checkpoint()
+    linked = groups.drop("n").join(parts.hint("merge"), "fp").checkpoint()
     smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
-    labels = groups.join(linked.join(smallest, "component").select("fp", "smallest"), "fp", "left")
+    labels = groups.join(linked.join(smallest.hint("merge"), "component").select("fp", "smallest").hint("merge"), "fp", "left")
     labels = saved(labels.select("fp", "n", F.coalesce("smallest", "first").alias("component_id")))
     return balanced_join(own, labels, ["fp"], "n").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
 

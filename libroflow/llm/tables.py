@@ -25,7 +25,7 @@ def balanced_join(rows: DataFrame, groups: DataFrame, keys: list[str], size: str
     says how many of ``rows`` have that key.
 
     The rows of a key with more than the share ``most`` of them all are dealt to several tasks. There are at most
-    ``1 / most`` such keys, so their list is broadcast."""
+    ``1 / most`` such keys, so their list is broadcast; ``groups`` itself, which grows with ``rows``, never is."""
     parts, part = free_name(rows), free_name(rows)
     limit = max(1.0, most * (groups.agg(F.sum(size)).first()[0] or 0))
     dealt = groups.withColumn(parts, F.ceil(F.col(size) / limit).cast("int"))
@@ -33,4 +33,4 @@ def balanced_join(rows: DataFrame, groups: DataFrame, keys: list[str], size: str
     own = F.pmod(F.xxhash64(*rows.columns), F.coalesce(parts, F.lit(1))).cast("int")
     left = rows.join(large, keys, "left").withColumn(part, own).drop(parts)
     right = dealt.withColumn(part, F.explode(F.sequence(F.lit(0), F.col(parts) - 1))).drop(parts)
-    return left.join(right, [*keys, part]).drop(part)
+    return left.join(right.hint("merge"), [*keys, part]).drop(part)

@@ -6,9 +6,11 @@ import random
 from pyspark.sql import functions as F
 
 from libroflow.functions.trigrams import trigram_set
+from libroflow.llm import simhash
+from libroflow.llm.tables import balanced_join, saved
+from libroflow.operators import components, similarity
 from libroflow.operators.components import connected_components
 from libroflow.operators.keys import dense_ids, first_by, number_rows, number_rows_sorted
-from libroflow.operators import similarity
 from libroflow.operators.similarity import jaccard_join
 from libroflow.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
 from libroflow.plans import library
@@ -41,6 +43,16 @@ def test_components_match_union_find(spark):
     assert got == union_find(edges)
 
 
+def test_graph_tables_are_not_broadcast(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(50)], "src long, dst long")
+    values = spark.createDataFrame([(i,) for i in range(50)], "fp long")
+    for found in (components._large_star(edges), components._small_star(edges), connected_components(edges), simhash.links(values)):
+        assert found.collect()
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    joined = balanced_join(values, saved(values.withColumn("n", F.lit(1))), ["fp"], "n")
+    assert joined.count() == 50 and "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_jaccard_join_matches_brute_force(spark):
     words = ["salt", "stone", "river", "stones", "sea", "the", "of", "rivers", "salty", "tone"]
     rng = random.Random(5)
