@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from libroflow.plans import jobs, library, maintenance
+from libroflow.plans import integrity, jobs, library, maintenance
 from libroflow.plans.publish import Library, ValidationError
 from libroflow.sources.tables import TableFolder
 from libroflow.streaming import feeds
@@ -84,6 +84,20 @@ def test_published_tables_validate(spark, folder):
         ("work", "language_id", code, "orphan") for code in unlisted}
 
 
+def test_keys_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "KEYS_PER_TASK", 10)
+    # Made-up loans: number 7 twice, 100 to 102 returned but never made, and copy 3 unknown.
+    tables = {
+        "loan": spark.range(1, 96).union(spark.range(7, 8)).select(F.col("id").alias("loan_id"), (F.col("id") % 4).alias("item_id")),
+        "loan_return": spark.range(90, 103).where("id not between 96 and 99").select(F.col("id").alias("loan_id")),
+        "inventory_item": spark.range(3).select(F.col("id").alias("item_id"), F.lit(None).cast("long").alias("work_id"))}
+    found = integrity.key_checks(tables)
+    assert {tuple(r) for r in found.collect()} == {
+        ("loan", "loan_id", "7", "duplicate", 2), ("loan", "item_id", "3", "orphan", 25),
+        *[("loan_return", "loan_id", str(i), "orphan", 1) for i in (100, 101, 102)]}
+    assert "hashpartitioning(key_value" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 10), REPARTITION_BY_NUM" in plan
+
+
 def test_publish_refuses_broken_tables(spark, sf001, scratch):
     lib = Library(spark, sf001)
     broken = lib.tables()
