@@ -42,3 +42,14 @@ def test_a_checkout_line_is_parsed_once(spark):
     assert [(r.year, r.month, r.checkouts) for r in books.collect()] == [(2020, 5, 3)]
     plan = books._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_dump_lines_are_parsed_once(spark):
+    # Made-up lines: a good one, one with text after its object, one with too few fields.
+    good = _line("work", "/works/OL1W", {"title": "A", "subjects": ["b"]})
+    lines = spark.createDataFrame([(0, good), (1, good + "{}"), (2, "a\tb")], "line_no long, line string")
+    parsed = parse_dump_lines(lines)
+    records = good_records(parsed)
+    assert [(r.line_no, r.record_type, r.title, r.n_fields) for r in records.collect()] == [(0, "work", "A", 5)]
+    assert {(r.line_no, r.reason) for r in catalogue_rejects(parsed).collect()} == {(1, "bad_json"), (2, "too_few_fields")}
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
