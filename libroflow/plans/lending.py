@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from libroflow.functions.hashing import uniform, uniform_int
+from libroflow.functions.isbn import split_isbn_list
 from libroflow.functions.trigrams import words_of
 from libroflow.operators.joins import hot_key_join
 from libroflow.operators.keys import number_rows, number_rows_sorted
@@ -219,10 +220,11 @@ class LendingJob:
     @cached_property
     def book_checkouts(self) -> DataFrame:
         def build():
-            rows = book_rows(self.checkout_checked)
+            # ISBNs are taken apart after the rows are numbered: sorting reads the rows twice and would do it each time.
+            rows = book_rows(self.checkout_checked).drop("isbns")
             order = [F.col("title").desc_nulls_last(), F.col("isbn").desc_nulls_last(), F.col("line_no").asc()]
             return number_rows_sorted(rows, order, "seq").select(
-                "line_no", "seq", "medium", "year", "month", "checkouts", "title", "isbns"
+                "line_no", "seq", "medium", "year", "month", "checkouts", "title", split_isbn_list(F.col("isbn")).alias("isbns")
             )
         return self._get("book_checkouts", build)
 

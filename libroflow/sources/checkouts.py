@@ -30,10 +30,11 @@ def _element_text(line: Column) -> Column:
 def parse_checkout_lines(lines: DataFrame) -> DataFrame:
     """``line_no``, the string fields and ``parsed`` (whether the element is a JSON
     object)."""
-    text = _element_text(F.col("line"))
-    # A generated row is not taken apart again: columns and filters above it read the parsed record, instead of each parsing the line.
-    read = F.explode_outer(F.array(F.struct(text.alias("text"), objects_in(text, _SCHEMA).alias("found"))))
-    parsed = lines.select("line_no", read.alias("__read")).select("line_no", "__read.text", only_one(F.col("__read.found")).alias("__rec"))
+    texts = lines.select("line_no", _element_text(F.col("line")).alias("text"))
+    # A generated row is not taken apart again: columns and filters above it read the parsed record, instead of each parsing the
+    # line. What goes into it is a column already, so that the text is trimmed once.
+    read = F.explode_outer(F.array(objects_in(F.col("text"), _SCHEMA)))
+    parsed = texts.select("line_no", "text", read.alias("__found")).select("line_no", "text", only_one(F.col("__found")).alias("__rec"))
     ok = F.col("text").startswith("{") & F.col("__rec").isNotNull()
     return parsed.select(
         "line_no", *[F.col("__rec")[f].alias(f) for f in CHECKOUT_FIELDS], ok.alias("parsed")

@@ -42,6 +42,7 @@ def test_a_checkout_line_is_parsed_once(spark):
     assert [(r.year, r.month, r.checkouts) for r in books.collect()] == [(2020, 5, 3)]
     plan = books._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+    assert plan.count(r"^[\[,]") == 1
 
 
 def test_dump_lines_are_parsed_once(spark):
