@@ -15,7 +15,9 @@ READING_LOG = "reading_log"
 
 def parse_activity_lines(lines: DataFrame, source: str) -> DataFrame:
     """``source, line_no, n_fields, work_key, edition_key, value, date_text, date``."""
-    parts = F.split(F.col("line"), "\t")
+    # A generated row is not taken apart again: filters on the fields read the parts, instead of each splitting the line.
+    lines = lines.select("line_no", F.explode_outer(F.array(F.split(F.col("line"), "\t"))).alias("__parts"))
+    parts = F.col("__parts")
     n = F.size(parts)
     four = n == 4
     three = n == 3

@@ -4,6 +4,7 @@ import gzip
 import json
 import os
 
+from libroflow.sources.activity import RATING, parse_activity_lines
 from libroflow.sources.catalogue import catalogue_rejects, good_records, latest_dump_lines, parse_dump_lines
 from libroflow.sources.checkouts import book_rows, checkout_reasons, parse_checkout_lines
 from libroflow.sources.raw_files import read_dump_files
@@ -45,6 +46,14 @@ def test_a_checkout_line_is_parsed_once(spark):
     assert plan.count(r"^[\[,]") == 1
 
 
+def test_an_activity_line_is_split_once(spark):
+    lines = spark.createDataFrame([(1, "/works/OL1W\t\t4\t2020-01-02"), (2, "/works/OL2W\t5\t2020-01-03"), (3, "x"), (4, None)], "line_no long, line string")
+    parsed = parse_activity_lines(lines, RATING)
+    assert [(r.line_no, r.work_key, r.value) for r in parsed.where("work_key != ''").orderBy("line_no").collect()] == [(1, "/works/OL1W", "4"), (2, "/works/OL2W", "5")]
+    assert [r.line_no for r in parsed.where("work_key is null").orderBy("line_no").collect()] == [3, 4]
+    assert parsed.where("work_key != ''")._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_dump_lines_are_parsed_once(spark):
     # Made-up lines: a good one, one with text after its object, one with too few fields.
     good = _line("work", "/works/OL1W", {"title": "A", "subjects": ["b"]})
