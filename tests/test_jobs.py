@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from libroflow.plans import integrity, jobs, library, maintenance
+from libroflow.plans import integrity, jobs, library, maintenance, reports
 from libroflow.plans.publish import Library, ValidationError
 from libroflow.sources.tables import TableFolder
 from libroflow.streaming import feeds
@@ -98,6 +98,23 @@ def test_keys_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     assert "hashpartitioning(key_value" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 10), REPARTITION_BY_NUM" in plan
 
 
+def test_loans_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    n = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(reports, "LOANS_PER_TASK", 3)
+    # Made-up loans: copy 1 has two at its latest time, both returned; the last of copy 2 is open; those of copy 3 have
+    # no time; copies 4 and None were never loaned; copy 5 has many loans, and its last was returned twice.
+    times = {1: (1, "2025-01-01"), 2: (1, "2025-02-01"), 3: (1, "2025-02-01"), 4: (2, "2025-01-01"), 5: (2, "2025-03-01"), 6: (3, None)}
+    times |= {i: (5, f"2025-{1 + i % 12:02d}-01") for i in range(7, 3 * n)} | {3 * n: (5, "2025-12-31")}
+    loans = spark.createDataFrame([(k, *v) for k, v in times.items()], "loan_id long, item_id long, loaned_at string").withColumn(
+        "loaned_at", F.col("loaned_at").cast("timestamp_ntz"))
+    returns = spark.createDataFrame([(i,) for i in (2, 3, 4, 6, 3 * n, 3 * n)], "loan_id long")
+    items = spark.createDataFrame([(i, 10 * (i or 6)) for i in (1, 2, 3, 4, 5, None)], "item_id long, work_id long")
+    found = reports.available_copies(items, loans, returns)
+    assert {r.work_id: r.available for r in found.collect()} == {10: 2, 40: 1, 50: 1, 60: 1}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(loan_id" in plan and f", {n}), REPARTITION_BY_NUM" in plan
+
+
 def test_publish_refuses_broken_tables(spark, sf001, scratch):
     lib = Library(spark, sf001)
     broken = lib.tables()
